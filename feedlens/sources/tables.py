@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for tables and checkpoints (``spark.checkpoint.dir``)."""
+    """The shared folder for tables and checkpoints.
+
+    Taken from ``spark.checkpoint.dir``, or else from the checkpoint folder set
+    on the running context; there is no local fallback.
+    """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        try:
-            root = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            root = None
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for job tables and checkpoints")
     return root.rstrip("/") + "/feedlens"
