@@ -63,8 +63,9 @@ def batch_clean_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_archived_feed(topic_messages(spark, data_dir), "user", new_run_dir(spark, "batch_clean_authors"))
 
 
-# Reference SQL (DuckDB dialect) for the labelled answers of the daily batch.
-BATCH_ARCHIVE_ANSWERS_SQL = ARCHIVED_FEEDS_SQL + """
+# Reference SQL (DuckDB dialect) for the labelled answers, appended to the clean
+# feed CTEs of either transport.
+NINE_ANSWERS_SQL = """
 , c1 AS (SELECT country, category, count(DISTINCT unique_id) AS n FROM pin_geo GROUP BY ALL),
 c2 AS (SELECT "year", category, count(DISTINCT unique_id) AS n FROM pin_geo GROUP BY ALL),
 c4 AS (SELECT age_groups, category, count(DISTINCT unique_id) AS n FROM user_pin GROUP BY ALL),
@@ -102,3 +103,5 @@ UNION ALL
 SELECT 'q8', NULL, NULL, post_year, age_groups, NULL, NULL, NULL, NULL, CAST(quantile_disc(follower_count, 0.5) AS INTEGER)
 FROM user_pin GROUP BY age_groups, post_year
 """
+
+BATCH_ARCHIVE_ANSWERS_SQL = ARCHIVED_FEEDS_SQL + NINE_ANSWERS_SQL

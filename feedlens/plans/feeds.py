@@ -28,16 +28,31 @@ def archived_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {feed: topic_feed_clean(messages, feed) for feed in FEEDS}
 
 
-# Reference SQL (DuckDB dialect) for the clean archived feeds, used by tests as
-# an independent statement of the cleaning rules. It defines the CTEs pin, geo
-# and users over the table topic_messages; queries append their own SELECT.
-ARCHIVED_FEEDS_SQL = r"""
+# Reference SQL (DuckDB dialect) for the clean feeds, used by tests as an
+# independent statement of the cleaning rules. A transport part defines the CTE
+# msg (topic, partition, offset, msg_ts, v0) over topic messages or stream
+# records; the shared part defines pin, geo, users and the joined pin_geo and
+# user_pin. Queries append their own SELECT.
+TOPIC_RECORDS_SQL = r"""
 WITH msg AS (
     SELECT topic, "partition", "offset", "timestamp" AS msg_ts,
            CASE WHEN json_valid(value) THEN value END AS v0
     FROM topic_messages
     WHERE topic IN ('studio.pin', 'studio.geo', 'studio.user')
 ),
+"""
+
+STREAM_RECORDS_SQL = r"""
+WITH msg AS (
+    SELECT replace(stream, 'feeds-studio-', 'studio.') AS topic, CAST(NULL AS INTEGER) AS "partition",
+           CAST(NULL AS BIGINT) AS "offset", approximate_arrival_timestamp AS msg_ts,
+           CASE WHEN json_valid(t) THEN t END AS v0
+    FROM (SELECT *, coalesce(try(decode(data)), CAST(data AS VARCHAR)) AS t FROM stream_records)
+    WHERE stream IN ('feeds-studio-pin', 'feeds-studio-geo', 'feeds-studio-user')
+),
+"""
+
+FEEDS_FROM_RECORDS_SQL = r"""
 rec AS (
     SELECT topic, "partition", "offset", msg_ts,
            CASE WHEN json_type(v0) = 'OBJECT' THEN v0 END AS v
@@ -132,3 +147,6 @@ user_pin AS (
     FROM users u JOIN pin p ON u.ind = p.ind
 )
 """
+
+ARCHIVED_FEEDS_SQL = TOPIC_RECORDS_SQL + FEEDS_FROM_RECORDS_SQL
+STREAMED_FEEDS_SQL = STREAM_RECORDS_SQL + FEEDS_FROM_RECORDS_SQL

@@ -45,12 +45,12 @@ def write_table(df: DataFrame, name: str, path: str, fmt: str = "parquet", parti
     writer = df.write.mode("overwrite").format(fmt).option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    _forget_table(spark, name)
+    forget_table(spark, name)
     writer.saveAsTable(name)
     return spark.table(f"`{name}`")
 
 
-def _forget_table(spark: SparkSession, name: str) -> None:
+def forget_table(spark: SparkSession, name: str) -> None:
     """Drop the catalog entry of an external table; refuse to touch a managed one."""
     if not spark.catalog.tableExists(name):
         return
