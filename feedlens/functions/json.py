@@ -26,10 +26,10 @@ def parse_json_records(
     keep = keep or {}
     carried = [(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in keep.items()]
     parsed = F.from_json(F.col(column), schema, options or {})
-    return df.select(*carried, parsed.alias("_record")).select(
-        *[F.col(k) for k in keep],
-        *[F.col("_record." + f.name).alias(f.name) for f in schema.fields],
-    )
+    # The record's fields come out of a one-element generator rather than a
+    # projection, so filters on them (such as the not-NULL key filter a join
+    # infers) stay above it instead of being rewritten into a second parse.
+    return df.select(*carried, F.inline(F.array(parsed)))
 
 
 def format_wall_clock(c: Column) -> Column:

@@ -4,6 +4,13 @@ Inputs are clean DataFrames (``pin``, ``geo``, ``user``) with every delivered
 copy kept. Joins are inner equi-joins on ``ind``: a post with ``a`` copies on
 one side and ``b`` on the other gives ``a * b`` joined rows, which distinct
 counts ignore and medians weigh, as the questions define them.
+
+None of the questions materialises those ``a * b`` rows. Distinct counts and
+maxima first collapse each side to distinct rows per post; medians fold copies
+into counts per post and multiply them after the join. These reductions are
+aggregations that combine inside each task before shuffling, so a post id (or
+a country, or a poster) holding a large share of all rows is shrunk before it
+reaches a single task.
 """
 
 from __future__ import annotations
@@ -17,8 +24,10 @@ from feedlens.operators.relational import (
     asc_nulls_last_key,
     count_distinct_by,
     desc_nulls_last_key,
+    distinct_per_post,
     join_pin_geo,
     join_user_pin,
+    per_post,
     top_k,
     top_one,
     top_with_ties,
@@ -30,15 +39,15 @@ from feedlens.operators.relational import (
 
 def distinct_posts_by_country_category(pin: DataFrame, geo: DataFrame) -> DataFrame:
     """Distinct ``unique_id`` per (country, category) over joined rows."""
-    joined = join_pin_geo(pin.select("ind", "category", "unique_id"), geo.select("ind", "country"))
+    joined = join_pin_geo(distinct_per_post(pin, ["category", "unique_id"]), distinct_per_post(geo, ["country"]))
     return count_distinct_by(joined, ["country", "category"], "unique_id", "category_count")
 
 
 def distinct_posts_by_year_category(pin: DataFrame, geo: DataFrame) -> DataFrame:
     """Distinct ``unique_id`` per (year of posting, category) over joined rows."""
     joined = join_pin_geo(
-        pin.select("ind", "category", "unique_id"),
-        geo.select("ind", extract_year("timestamp").alias("year")),
+        distinct_per_post(pin, ["category", "unique_id"]),
+        distinct_per_post(geo.withColumn("year", extract_year("timestamp")), ["year"]),
     )
     return count_distinct_by(joined, ["year", "category"], "unique_id", "category_count").select(
         "year", "category", "category_count"
@@ -52,7 +61,7 @@ def approx_distinct_posts_by_country_category(pin: DataFrame, geo: DataFrame, rs
     extra aggregation on (group, unique_id). ``rsd`` is the relative standard
     error; small counts are exact.
     """
-    joined = join_pin_geo(pin.select("ind", "category", "unique_id"), geo.select("ind", "country"))
+    joined = join_pin_geo(distinct_per_post(pin, ["category", "unique_id"]), distinct_per_post(geo, ["country"]))
     return joined.groupBy("country", "category").agg(
         F.approx_count_distinct("unique_id", rsd).alias("approx_count")
     )
@@ -82,11 +91,15 @@ def top_poster_by_country(pin: DataFrame, geo: DataFrame) -> DataFrame:
     """Per country, the one joined row with the most followers.
 
     NULL counts rank lowest; ties go to the lowest ``poster_name`` (code-point
-    order, NULL last), so the answer is deterministic.
+    order, NULL last), so the answer is deterministic. The best row of a
+    country is the best of its posts' best rows, so each post is first reduced
+    to its own best row.
     """
-    joined = join_pin_geo(pin.select("ind", "follower_count", "poster_name"), geo.select("ind", "country"))
     key = desc_nulls_last_key("follower_count") + asc_nulls_last_key("poster_name")
-    best = top_one(joined, ["country"], key, ["follower_count", "poster_name"])
+    values = ["follower_count", "poster_name"]
+    best_per_post = top_one(per_post(pin, values), ["ind"], key, values)
+    joined = join_pin_geo(best_per_post, distinct_per_post(geo, ["country"]))
+    best = top_one(joined, ["country"], key, values)
     return best.select("country", "follower_count", "poster_name").orderBy(F.desc_nulls_last("follower_count"))
 
 
@@ -116,18 +129,19 @@ def top_k_posters_by_followers(pin: DataFrame, k: int = 10) -> DataFrame:
 # --- authors and posts -----------------------------------------------------
 
 
-def _authors_posts(user: DataFrame, pin: DataFrame) -> DataFrame:
-    u = user.select(
+def _author_groups(user: DataFrame) -> DataFrame:
+    return user.select(
         "ind",
         age_group("age").alias("age_groups"),
         extract_year("date_joined").alias("post_year"),
     )
-    return join_user_pin(u, pin.select("ind", "category", "unique_id", "follower_count"))
 
 
 def top_category_by_age_group(pin: DataFrame, user: DataFrame) -> DataFrame:
     """Per age group, every category with the most distinct posts."""
-    joined = _authors_posts(user, pin)
+    joined = join_user_pin(
+        distinct_per_post(_author_groups(user), ["age_groups"]), distinct_per_post(pin, ["category", "unique_id"])
+    )
     counts = count_distinct_by(joined, ["age_groups", "category"], "unique_id", "category_count")
     return (
         top_with_ties(counts, ["age_groups"], "category_count")
@@ -136,9 +150,14 @@ def top_category_by_age_group(pin: DataFrame, user: DataFrame) -> DataFrame:
     )
 
 
-def median_followers_by_age_group(pin: DataFrame, user: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """Approximate lower median of follower counts per age group (joined rows)."""
-    return approx_median_by(_authors_posts(user, pin), ["age_groups"], "follower_count", "median_follower_count", accuracy)
+def median_followers_by_age_group(pin: DataFrame, user: DataFrame) -> DataFrame:
+    """Lower median of follower counts per age group over joined rows.
+
+    Computed exactly from copy counts (see :func:`_weighted_authors_posts`),
+    which is within any rank error a sketch would be allowed and never builds
+    the joined rows.
+    """
+    return exact_median_followers_by_age_group(pin, user)
 
 
 def users_joined_by_year(user: DataFrame) -> DataFrame:
@@ -148,21 +167,14 @@ def users_joined_by_year(user: DataFrame) -> DataFrame:
     )
 
 
-def median_followers_by_join_year(pin: DataFrame, user: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """Approximate lower median of follower counts per sign-up year."""
-    return approx_median_by(_authors_posts(user, pin), ["post_year"], "follower_count", "median_follower_count", accuracy)
+def median_followers_by_join_year(pin: DataFrame, user: DataFrame) -> DataFrame:
+    """Lower median of follower counts per sign-up year over joined rows (exact)."""
+    return exact_median_followers_by_join_year(pin, user)
 
 
-def median_followers_by_age_group_and_join_year(
-    pin: DataFrame, user: DataFrame, accuracy: int = DEFAULT_ACCURACY
-) -> DataFrame:
-    """Approximate lower median per (age group, sign-up year), sorted for reading."""
-    m = approx_median_by(
-        _authors_posts(user, pin), ["age_groups", "post_year"], "follower_count", "median_follower_count", accuracy
-    )
-    return m.select("age_groups", "post_year", "median_follower_count").orderBy(
-        F.asc_nulls_first("age_groups"), F.desc("post_year")
-    )
+def median_followers_by_age_group_and_join_year(pin: DataFrame, user: DataFrame) -> DataFrame:
+    """Lower median per (age group, sign-up year) over joined rows (exact), sorted."""
+    return exact_median_followers_by_age_group_and_join_year(pin, user)
 
 
 def approx_median_followers_by_category(pin: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
@@ -179,23 +191,14 @@ def _weighted_authors_posts(user: DataFrame, pin: DataFrame) -> DataFrame:
     Each side is first reduced to one row per (ind, attributes) with its copy
     count; the join then multiplies the counts. This gives the same multiset as
     the plain join but never materialises ``a * b`` rows for a post delivered
-    many times. Both sides are hash-partitioned by ``ind`` once, so the
-    reductions and the join share that partitioning.
+    many times, and the counts are combined inside each task before shuffling.
     """
     u = (
-        user.select("ind", age_group("age").alias("age_groups"), extract_year("date_joined").alias("post_year"))
-        .where(F.col("ind").isNotNull())
-        .repartition("ind")
+        per_post(_author_groups(user), ["age_groups", "post_year"])
         .groupBy("ind", "age_groups", "post_year")
         .agg(F.count(F.lit(1)).alias("_cu"))
     )
-    p = (
-        pin.select("ind", "follower_count")
-        .where(F.col("ind").isNotNull())
-        .repartition("ind")
-        .groupBy("ind", "follower_count")
-        .agg(F.count(F.lit(1)).alias("_cp"))
-    )
+    p = per_post(pin, ["follower_count"]).groupBy("ind", "follower_count").agg(F.count(F.lit(1)).alias("_cp"))
     return u.join(p, "ind").withColumn("_weight", F.col("_cu") * F.col("_cp"))
 
 
@@ -223,9 +226,11 @@ def dedup_median_followers_by_age_group(
 ) -> DataFrame:
     """Median followers per age group with each post counted once.
 
-    Inputs hold one row per ``ind`` (see :func:`feedlens.operators.dedup.latest_per_key`).
+    Inputs hold one row per ``ind`` (see :func:`feedlens.operators.dedup.latest_per_key`),
+    so the join is one-to-one and a mergeable quantile sketch suffices.
     """
-    return median_followers_by_age_group(pin_latest, user_latest, accuracy)
+    joined = join_user_pin(_author_groups(user_latest), pin_latest.select("ind", "follower_count"))
+    return approx_median_by(joined, ["age_groups"], "follower_count", "median_follower_count", accuracy)
 
 
 # --- the nine answers as one table -----------------------------------------
@@ -244,7 +249,7 @@ ANSWER_COLUMNS = [
 ]
 
 
-def nine_answers(pin: DataFrame, geo: DataFrame, user: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> dict:
+def nine_answers(pin: DataFrame, geo: DataFrame, user: DataFrame) -> dict:
     """The nine answers, keyed q1, q2, q3a, q3b, q4 ... q8."""
     q3a = top_poster_by_country(pin, geo)
     return {
@@ -253,10 +258,10 @@ def nine_answers(pin: DataFrame, geo: DataFrame, user: DataFrame, accuracy: int
         "q3a": q3a,
         "q3b": country_of_top_poster(q3a),
         "q4": top_category_by_age_group(pin, user),
-        "q5": median_followers_by_age_group(pin, user, accuracy),
+        "q5": median_followers_by_age_group(pin, user),
         "q6": users_joined_by_year(user),
-        "q7": median_followers_by_join_year(pin, user, accuracy),
-        "q8": median_followers_by_age_group_and_join_year(pin, user, accuracy),
+        "q7": median_followers_by_join_year(pin, user),
+        "q8": median_followers_by_age_group_and_join_year(pin, user),
     }
 
 

@@ -10,12 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.operators.relational import null_safe_join
 
 DEFAULT_ACCURACY = 10000
 
 # Values are split into coarse buckets of 2**16 consecutive integers, so a
-# group never holds more than 2**15 buckets (32-bit values) nor more than 2**16
+# group never holds more than 2**16 buckets (32-bit values) nor more than 2**16
 # distinct values inside the chosen bucket.
 _BUCKET_BITS = 16
 
@@ -36,13 +35,16 @@ def exact_lower_median_by(
     """Exact lower median of an integer column per group, optionally weighted.
 
     ``weight`` (a non-negative integer column, default 1) says how many times a
-    row counts, which lets callers pre-aggregate duplicates before a join.
+    row counts, which lets callers fold duplicates before a join instead of
+    materialising them.
 
+    The group is carried as one struct column, so NULL group values match in
+    joins and the window and joins below share a single hash partitioning.
     Steps, none of which gathers an unbounded group into one task:
 
     1. histogram: total weight per (group, value), combined before shuffling;
     2. coarse pass: totals per (group, value >> 16) and a running sum over at
-       most 2**15 buckets per group find the bucket holding rank ceil(n/2);
+       most 2**16 buckets per group find the bucket holding rank ceil(n/2);
     3. fine pass: inside that bucket (at most 2**16 values) a running sum finds
        the value itself.
 
@@ -50,33 +52,30 @@ def exact_lower_median_by(
     """
     keys = list(keys)
     w = F.lit(1).cast("long") if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
-    base = df.select(*keys, F.col(column).cast("long").alias("_v"), w.cast("long").alias("_w"))
+    base = df.select(F.struct(*keys).alias("_g"), F.col(column).cast("long").alias("_v"), w.cast("long").alias("_w"))
 
-    groups = base.groupBy(*keys).agg(F.sum(F.when(F.col("_v").isNotNull(), F.col("_w"))).alias("_n"))
-
-    hist = (
-        base.where(F.col("_v").isNotNull() & (F.col("_w") > 0))
-        .groupBy(*keys, "_v")
-        .agg(F.sum("_w").alias("_c"))
-        .withColumn("_b", F.shiftright(F.col("_v"), _BUCKET_BITS))
+    # NULL values stay in the histogram so that every group keeps a row.
+    hist = base.groupBy("_g", "_v").agg(F.sum("_w").alias("_c"))
+    values = hist.where(F.col("_v").isNotNull() & (F.col("_c") > 0)).withColumn(
+        "_b", F.shiftright(F.col("_v"), _BUCKET_BITS)
     )
 
-    coarse = hist.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
-    by_group = Window.partitionBy(*keys)
+    coarse = values.groupBy("_g", "_b").agg(F.sum("_c").alias("_bc"))
+    by_group = Window.partitionBy("_g")
     running = by_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    coarse = (
+    chosen = (
         coarse.withColumn("_cum", F.sum("_bc").over(running))
         .withColumn("_target", F.floor((F.sum("_bc").over(by_group) + 1) / 2))
         .where((F.col("_cum") - F.col("_bc") < F.col("_target")) & (F.col("_target") <= F.col("_cum")))
-        .select(*keys, "_b", (F.col("_cum") - F.col("_bc")).alias("_before"), "_target")
+        .select("_g", "_b", (F.col("_cum") - F.col("_bc")).alias("_before"), "_target")
     )
 
-    fine = null_safe_join(hist, coarse, keys + ["_b"])
-    in_bucket = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    fine = fine.withColumn("_cum", F.col("_before") + F.sum("_c").over(in_bucket))
+    in_bucket = Window.partitionBy("_g").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    fine = values.join(chosen, ["_g", "_b"]).withColumn("_cum", F.col("_before") + F.sum("_c").over(in_bucket))
     medians = fine.where(
         (F.col("_cum") - F.col("_c") < F.col("_target")) & (F.col("_target") <= F.col("_cum"))
-    ).select(*keys, F.col("_v").alias("_median"))
+    ).select("_g", F.col("_v").alias("_median"))
 
-    out = null_safe_join(groups.select(*keys), medians, keys, "left")
-    return out.select(*keys, F.col("_median").cast("int").alias(alias))
+    groups = hist.select("_g").distinct()
+    out = groups.join(medians, "_g", "left")
+    return out.select(*[F.col("_g")[k].alias(k) for k in keys], F.col("_median").cast("int").alias(alias))

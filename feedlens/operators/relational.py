@@ -26,6 +26,22 @@ def join_user_pin(user: DataFrame, pin: DataFrame) -> DataFrame:
     return user.join(pin, "ind", "inner")
 
 
+def per_post(df: DataFrame, columns) -> DataFrame:
+    """``ind`` and ``columns`` of the rows that have a post id."""
+    return df.select("ind", *columns).where(F.col("ind").isNotNull())
+
+
+def distinct_per_post(df: DataFrame, columns) -> DataFrame:
+    """Distinct (ind, columns) rows: repeated copies of a post collapse to one.
+
+    Used before joins whose answer ignores repeats (distinct counts, maxima),
+    so a post delivered many times never multiplies into ``a * b`` joined rows.
+    The de-duplication combines within each task before its shuffle, so even
+    a post id that holds a large share of all rows is reduced before it moves.
+    """
+    return per_post(df, columns).dropDuplicates(["ind", *columns])
+
+
 def count_distinct_by(df: DataFrame, keys, column: str, alias: str) -> DataFrame:
     """Exact number of distinct non-NULL values per group; NULL keys form a group.
 

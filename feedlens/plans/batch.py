@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.operators.cleaning import clean_feed
 from feedlens.operators.insights import label_answers, nine_answers
-from feedlens.operators.medians import DEFAULT_ACCURACY
 from feedlens.plans.feeds import ARCHIVED_FEEDS_SQL, topic_messages
 from feedlens.schemas import FEEDS
 from feedlens.sources.messages import topic_feed_raw
@@ -29,16 +28,14 @@ def clean_archived_feed(messages: DataFrame, feed: str, run_dir: str, table: str
     return clean
 
 
-def batch_pipeline(
-    spark: SparkSession, messages: DataFrame, run_dir: str, accuracy: int = DEFAULT_ACCURACY
-) -> tuple[dict[str, DataFrame], DataFrame]:
+def batch_pipeline(spark: SparkSession, messages: DataFrame, run_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
     """Clean all three feeds into tables and answer the nine questions.
 
     Returns the clean tables and the labelled answers, stored as table
     ``answers``.
     """
     clean = {feed: clean_archived_feed(messages, feed, run_dir) for feed in FEEDS}
-    answers = label_answers(nine_answers(clean["pin"], clean["geo"], clean["user"], accuracy))
+    answers = label_answers(nine_answers(clean["pin"], clean["geo"], clean["user"]))
     return clean, write_table(answers.coalesce(1), "answers", f"{run_dir}/answers")
 
 

@@ -25,11 +25,23 @@ def category_pairs(pin_records: DataFrame, geo_records: DataFrame) -> DataFrame:
     """Distinct (country, category, unique_id) of joined post and location records.
 
     A stream-stream inner join on ``ind`` buffers both sides, so a pair forms
-    whichever record arrives first. Duplicates of a triple are dropped with
-    state as well, so repeats and retries add nothing.
+    whichever record arrives first. Each side is de-duplicated per post before
+    the join, so the join state holds one row per distinct (post, attributes)
+    however often a post is re-sent, and duplicate triples are dropped after
+    it; repeats and retries add nothing.
     """
-    posts = stream_clean(pin_records, "pin").where(F.col("ind").isNotNull()).select("ind", "category", "unique_id")
-    places = stream_clean(geo_records, "geo").where(F.col("ind").isNotNull()).select("ind", "country")
+    posts = (
+        stream_clean(pin_records, "pin")
+        .where(F.col("ind").isNotNull())
+        .select("ind", "category", "unique_id")
+        .dropDuplicates(["ind", "category", "unique_id"])
+    )
+    places = (
+        stream_clean(geo_records, "geo")
+        .where(F.col("ind").isNotNull())
+        .select("ind", "country")
+        .dropDuplicates(["ind", "country"])
+    )
     pairs = posts.join(places, "ind").select("country", "category", "unique_id")
     return pairs.dropDuplicates(["country", "category", "unique_id"])
 
