@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import age_group, extract_year
-from feedlens.operators.medians import DEFAULT_ACCURACY, approx_median_by, exact_lower_median_by
+from feedlens.operators.medians import DEFAULT_ACCURACY, approx_median_by, lower_median_from_histogram
 from feedlens.operators.relational import (
     asc_nulls_last_key,
     count_distinct_by,
@@ -67,27 +67,27 @@ def approx_distinct_posts_by_country_category(pin: DataFrame, geo: DataFrame, rs
     )
 
 
-def top_category_by_country(pin: DataFrame, geo: DataFrame) -> DataFrame:
-    """Per country, every category with the most distinct posts (ties kept)."""
+def top_category_by_country(pin: DataFrame, geo: DataFrame, sort: bool = True) -> DataFrame:
+    """Per country, every category with the most distinct posts (ties kept).
+
+    Sorted by count, largest first, unless ``sort`` is False.
+    """
     counts = distinct_posts_by_country_category(pin, geo)
-    return (
-        top_with_ties(counts, ["country"], "category_count")
-        .select("country", "category", "category_count")
-        .orderBy(F.desc("category_count"))
-    )
+    top = top_with_ties(counts, ["country"], "category_count").select("country", "category", "category_count")
+    return top.orderBy(F.desc("category_count")) if sort else top
 
 
-def top_category_by_year(pin: DataFrame, geo: DataFrame) -> DataFrame:
-    """Per year of posting, every category with the most distinct posts."""
+def top_category_by_year(pin: DataFrame, geo: DataFrame, sort: bool = True) -> DataFrame:
+    """Per year of posting, every category with the most distinct posts.
+
+    Sorted by year, latest first and NULL last, unless ``sort`` is False.
+    """
     counts = distinct_posts_by_year_category(pin, geo)
-    return (
-        top_with_ties(counts, ["year"], "category_count")
-        .select("category", "category_count", "year")
-        .orderBy(F.desc_nulls_last("year"))
-    )
+    top = top_with_ties(counts, ["year"], "category_count").select("category", "category_count", "year")
+    return top.orderBy(F.desc_nulls_last("year")) if sort else top
 
 
-def top_poster_by_country(pin: DataFrame, geo: DataFrame) -> DataFrame:
+def top_poster_by_country(pin: DataFrame, geo: DataFrame, sort: bool = True) -> DataFrame:
     """Per country, the one joined row with the most followers.
 
     NULL counts rank lowest; ties go to the lowest ``poster_name`` (code-point
@@ -99,8 +99,8 @@ def top_poster_by_country(pin: DataFrame, geo: DataFrame) -> DataFrame:
     values = ["follower_count", "poster_name"]
     best_per_post = top_one(per_post(pin, values), ["ind"], key, values)
     joined = join_pin_geo(best_per_post, distinct_per_post(geo, ["country"]))
-    best = top_one(joined, ["country"], key, values)
-    return best.select("country", "follower_count", "poster_name").orderBy(F.desc_nulls_last("follower_count"))
+    best = top_one(joined, ["country"], key, values).select("country", "follower_count", "poster_name")
+    return best.orderBy(F.desc_nulls_last("follower_count")) if sort else best
 
 
 def country_of_top_poster(top_posters: DataFrame) -> DataFrame:
@@ -137,17 +137,17 @@ def _author_groups(user: DataFrame) -> DataFrame:
     )
 
 
-def top_category_by_age_group(pin: DataFrame, user: DataFrame) -> DataFrame:
-    """Per age group, every category with the most distinct posts."""
+def top_category_by_age_group(pin: DataFrame, user: DataFrame, sort: bool = True) -> DataFrame:
+    """Per age group, every category with the most distinct posts.
+
+    Sorted by count, largest first, unless ``sort`` is False.
+    """
     joined = join_user_pin(
         distinct_per_post(_author_groups(user), ["age_groups"]), distinct_per_post(pin, ["category", "unique_id"])
     )
     counts = count_distinct_by(joined, ["age_groups", "category"], "unique_id", "category_count")
-    return (
-        top_with_ties(counts, ["age_groups"], "category_count")
-        .select("category", "category_count", "age_groups")
-        .orderBy(F.desc("category_count"))
-    )
+    top = top_with_ties(counts, ["age_groups"], "category_count").select("category", "category_count", "age_groups")
+    return top.orderBy(F.desc("category_count")) if sort else top
 
 
 def median_followers_by_age_group(pin: DataFrame, user: DataFrame) -> DataFrame:
@@ -172,9 +172,9 @@ def median_followers_by_join_year(pin: DataFrame, user: DataFrame) -> DataFrame:
     return exact_median_followers_by_join_year(pin, user)
 
 
-def median_followers_by_age_group_and_join_year(pin: DataFrame, user: DataFrame) -> DataFrame:
+def median_followers_by_age_group_and_join_year(pin: DataFrame, user: DataFrame, sort: bool = True) -> DataFrame:
     """Lower median per (age group, sign-up year) over joined rows (exact), sorted."""
-    return exact_median_followers_by_age_group_and_join_year(pin, user)
+    return exact_median_followers_by_age_group_and_join_year(pin, user, sort)
 
 
 def approx_median_followers_by_category(pin: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
@@ -202,23 +202,38 @@ def _weighted_authors_posts(user: DataFrame, pin: DataFrame) -> DataFrame:
     return u.join(p, "ind").withColumn("_weight", F.col("_cu") * F.col("_cp"))
 
 
+def follower_histogram(pin: DataFrame, user: DataFrame) -> DataFrame:
+    """Joined-row weight per (age_groups, post_year, follower count).
+
+    One histogram serves every median over author and post records: coarser
+    groupings sum it, so the join and its aggregation run once.
+    """
+    j = _weighted_authors_posts(user, pin)
+    return j.groupBy("age_groups", "post_year", F.col("follower_count").cast("long").alias("_v")).agg(
+        F.sum("_weight").alias("_c")
+    )
+
+
 def exact_median_followers_by_age_group(pin: DataFrame, user: DataFrame) -> DataFrame:
     """Exact lower median of follower counts per age group (joined rows weigh)."""
-    j = _weighted_authors_posts(user, pin)
-    return exact_lower_median_by(j, ["age_groups"], "follower_count", "median_follower_count", "_weight")
+    return lower_median_from_histogram(follower_histogram(pin, user), ["age_groups"], "median_follower_count")
 
 
 def exact_median_followers_by_join_year(pin: DataFrame, user: DataFrame) -> DataFrame:
     """Exact lower median of follower counts per sign-up year."""
-    j = _weighted_authors_posts(user, pin)
-    return exact_lower_median_by(j, ["post_year"], "follower_count", "median_follower_count", "_weight")
+    return lower_median_from_histogram(follower_histogram(pin, user), ["post_year"], "median_follower_count")
 
 
-def exact_median_followers_by_age_group_and_join_year(pin: DataFrame, user: DataFrame) -> DataFrame:
-    """Exact lower median per (age group, sign-up year), sorted for reading."""
-    j = _weighted_authors_posts(user, pin)
-    m = exact_lower_median_by(j, ["age_groups", "post_year"], "follower_count", "median_follower_count", "_weight")
-    return m.orderBy(F.asc_nulls_first("age_groups"), F.desc("post_year"))
+def exact_median_followers_by_age_group_and_join_year(pin: DataFrame, user: DataFrame, sort: bool = True) -> DataFrame:
+    """Exact lower median per (age group, sign-up year).
+
+    Sorted by age group (NULL first), then latest year first, unless ``sort``
+    is False.
+    """
+    m = lower_median_from_histogram(
+        follower_histogram(pin, user), ["age_groups", "post_year"], "median_follower_count"
+    )
+    return m.orderBy(F.asc_nulls_first("age_groups"), F.desc("post_year")) if sort else m
 
 
 def dedup_median_followers_by_age_group(
@@ -249,19 +264,23 @@ ANSWER_COLUMNS = [
 ]
 
 
-def nine_answers(pin: DataFrame, geo: DataFrame, user: DataFrame) -> dict:
-    """The nine answers, keyed q1, q2, q3a, q3b, q4 ... q8."""
-    q3a = top_poster_by_country(pin, geo)
+def nine_answers(pin: DataFrame, geo: DataFrame, user: DataFrame, sort: bool = True) -> dict:
+    """The nine answers, keyed q1, q2, q3a, q3b, q4 ... q8.
+
+    With ``sort`` False the answers come unsorted, for callers that store or
+    combine them (a union keeps no order, so sorting there is wasted work).
+    """
+    q3a = top_poster_by_country(pin, geo, sort)
     return {
-        "q1": top_category_by_country(pin, geo),
-        "q2": top_category_by_year(pin, geo),
+        "q1": top_category_by_country(pin, geo, sort),
+        "q2": top_category_by_year(pin, geo, sort),
         "q3a": q3a,
         "q3b": country_of_top_poster(q3a),
-        "q4": top_category_by_age_group(pin, user),
+        "q4": top_category_by_age_group(pin, user, sort),
         "q5": median_followers_by_age_group(pin, user),
         "q6": users_joined_by_year(user),
         "q7": median_followers_by_join_year(pin, user),
-        "q8": median_followers_by_age_group_and_join_year(pin, user),
+        "q8": median_followers_by_age_group_and_join_year(pin, user, sort),
     }
 
 

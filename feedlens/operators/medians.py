@@ -36,46 +36,67 @@ def exact_lower_median_by(
 
     ``weight`` (a non-negative integer column, default 1) says how many times a
     row counts, which lets callers fold duplicates before a join instead of
-    materialising them.
+    materialising them. See :func:`lower_median_from_histogram` for the method.
+    """
+    keys = list(keys)
+    w = F.lit(1).cast("long") if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
+    hist = df.groupBy(*keys, F.col(column).cast("long").alias("_v")).agg(F.sum(w.cast("long")).alias("_c"))
+    return lower_median_from_histogram(hist, keys, alias)
+
 
-    The group is carried as one struct column, so NULL group values match in
-    joins and the window and joins below share a single hash partitioning.
-    Steps, none of which gathers an unbounded group into one task:
+def lower_median_from_histogram(hist: DataFrame, keys, alias: str) -> DataFrame:
+    """Exact lower median per group from a histogram ``(keys..., _v, _c)``.
 
-    1. histogram: total weight per (group, value), combined before shuffling;
+    ``_v`` is an integer value (NULL allowed, never counted) and ``_c`` its
+    total weight; rows of equal (keys, _v) may repeat, so a finer histogram can
+    be passed as is to get coarser groups. The group is carried as one struct
+    column, so NULL group values match in joins and the window and joins below
+    share a single hash partitioning. Steps, none of which gathers an
+    unbounded group into one task:
+
+    1. totals per (group, value), combined before shuffling;
     2. coarse pass: totals per (group, value >> 16) and a running sum over at
        most 2**16 buckets per group find the bucket holding rank ceil(n/2);
     3. fine pass: inside that bucket (at most 2**16 values) a running sum finds
        the value itself.
 
-    Every group of ``df`` gets a row; groups without non-NULL values get NULL.
+    Every group of the histogram gets a row; groups without non-NULL values
+    get NULL.
     """
     keys = list(keys)
-    w = F.lit(1).cast("long") if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
-    base = df.select(F.struct(*keys).alias("_g"), F.col(column).cast("long").alias("_v"), w.cast("long").alias("_w"))
-
-    # NULL values stay in the histogram so that every group keeps a row.
-    hist = base.groupBy("_g", "_v").agg(F.sum("_w").alias("_c"))
-    values = hist.where(F.col("_v").isNotNull() & (F.col("_c") > 0)).withColumn(
-        "_b", F.shiftright(F.col("_v"), _BUCKET_BITS)
-    )
+    hist = hist.groupBy(F.struct(*keys).alias("_g"), "_v").agg(F.sum("_c").alias("_c"))
+    # NULL values are kept (bucket NULL, never counted) so that a group with
+    # no values still reaches the end, as one row with a NULL median.
+    counted = F.col("_v").isNotNull() & (F.col("_c") > 0)
+    hist = hist.withColumn("_b", F.when(counted, F.shiftright(F.col("_v"), _BUCKET_BITS)))
 
-    coarse = values.groupBy("_g", "_b").agg(F.sum("_c").alias("_bc"))
+    coarse = hist.groupBy("_g", "_b").agg(F.sum("_c").alias("_bc"))
     by_group = Window.partitionBy("_g")
-    running = by_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = by_group.orderBy(F.asc_nulls_last("_b")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bucket_total = F.when(F.col("_b").isNotNull(), F.col("_bc"))
+    cum = F.sum(bucket_total).over(running)
+    total = F.coalesce(F.sum(bucket_total).over(by_group), F.lit(0))
     chosen = (
-        coarse.withColumn("_cum", F.sum("_bc").over(running))
-        .withColumn("_target", F.floor((F.sum("_bc").over(by_group) + 1) / 2))
-        .where((F.col("_cum") - F.col("_bc") < F.col("_target")) & (F.col("_target") <= F.col("_cum")))
+        coarse.withColumn("_cum", cum)
+        .withColumn("_total", total)
+        .withColumn("_target", F.floor((F.col("_total") + 1) / 2))
+        .where(
+            (
+                F.col("_b").isNotNull()
+                & (F.col("_cum") - F.col("_bc") < F.col("_target"))
+                & (F.col("_target") <= F.col("_cum"))
+            )
+            | ((F.col("_total") == 0) & F.col("_b").isNull())
+        )
         .select("_g", "_b", (F.col("_cum") - F.col("_bc")).alias("_before"), "_target")
     )
 
+    # Only the chosen bucket's values join; a group without values keeps its
+    # NULL-bucket row through the outer join.
+    values = hist.where(F.col("_b").isNotNull())
+    fine = chosen.join(values, ["_g", "_b"], "left")
     in_bucket = Window.partitionBy("_g").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    fine = values.join(chosen, ["_g", "_b"]).withColumn("_cum", F.col("_before") + F.sum("_c").over(in_bucket))
-    medians = fine.where(
-        (F.col("_cum") - F.col("_c") < F.col("_target")) & (F.col("_target") <= F.col("_cum"))
-    ).select("_g", F.col("_v").alias("_median"))
-
-    groups = hist.select("_g").distinct()
-    out = groups.join(medians, "_g", "left")
-    return out.select(*[F.col("_g")[k].alias(k) for k in keys], F.col("_median").cast("int").alias(alias))
+    fine = fine.withColumn("_cum", F.col("_before") + F.sum("_c").over(in_bucket))
+    hit = (F.col("_cum") - F.col("_c") < F.col("_target")) & (F.col("_target") <= F.col("_cum"))
+    medians = fine.where(hit | F.col("_b").isNull())
+    return medians.select(*[F.col("_g")[k].alias(k) for k in keys], F.col("_v").cast("int").alias(alias))

@@ -9,6 +9,8 @@ the catalog entries, so a retried run leaves no duplicate rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.operators.cleaning import clean_feed
@@ -34,9 +36,13 @@ def batch_pipeline(spark: SparkSession, messages: DataFrame, run_dir: str) -> tu
     Returns the clean tables and the labelled answers, stored as table
     ``answers``.
     """
-    clean = {feed: clean_archived_feed(messages, feed, run_dir) for feed in FEEDS}
-    answers = label_answers(nine_answers(clean["pin"], clean["geo"], clean["user"]))
-    return clean, write_table(answers.coalesce(1), "answers", f"{run_dir}/answers")
+    # The three feeds are independent jobs; submitting them together lets their
+    # tasks share the cluster instead of running one after another.
+    with ThreadPoolExecutor(max_workers=len(FEEDS)) as pool:
+        tables = pool.map(lambda feed: clean_archived_feed(messages, feed, run_dir), FEEDS)
+        clean = dict(zip(FEEDS, tables))
+    answers = label_answers(nine_answers(clean["pin"], clean["geo"], clean["user"], sort=False))
+    return clean, write_table(answers, "answers", f"{run_dir}/answers")
 
 
 def batch_archive_answers(spark: SparkSession, data_dir: str) -> DataFrame:

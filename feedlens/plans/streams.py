@@ -66,7 +66,7 @@ def stream_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def answers_over_streamed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine answers computed over the tables the stream jobs filled."""
     t = run_feed_streams(spark, data_dir, ["pin", "geo", "user"], "answers_over_streamed_tables")
-    return insights.label_answers(insights.nine_answers(t["pin"], t["geo"], t["user"]))
+    return insights.label_answers(insights.nine_answers(t["pin"], t["geo"], t["user"], sort=False))
 
 
 def stream_deduplicate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
