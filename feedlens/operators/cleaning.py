@@ -89,3 +89,19 @@ CLEANERS = {"pin": clean_pin, "geo": clean_geo, "user": clean_user}
 def clean_feed(feed: str, raw: DataFrame, carry=()) -> DataFrame:
     """Apply the cleaner of ``feed`` (``pin``, ``geo`` or ``user``)."""
     return CLEANERS[feed](raw, carry=carry)
+
+
+def follower_count_parse_failures(raw_pin: DataFrame) -> DataFrame:
+    """Raw follower-count texts that are neither a placeholder nor parseable.
+
+    One row per distinct text with the number of records carrying it, most
+    frequent first: the formats the parser does not know yet.
+    """
+    text = F.col("follower_count")
+    failed = text.isNotNull() & ~text.isin(PIN_PLACEHOLDERS["follower_count"]) & parse_abbreviated_count(text).isNull()
+    return (
+        raw_pin.where(failed)
+        .groupBy(text.alias("follower_count_text"))
+        .agg(F.count(F.lit(1)).alias("records"))
+        .orderBy(F.desc("records"), "follower_count_text")
+    )

@@ -109,6 +109,20 @@ def partition_key_load(records: DataFrame) -> DataFrame:
     )
 
 
+def shard_load(records: DataFrame) -> DataFrame:
+    """Records and share per (stream, shard), busiest first.
+
+    Shows whether the partition keys spread a stream's traffic over its shards.
+    """
+    per_shard = records.groupBy("stream", "shard_id").agg(F.count(F.lit(1)).alias("records"))
+    totals = records.groupBy("stream").agg(F.count(F.lit(1)).alias("_total"))
+    return (
+        per_shard.join(totals, "stream")
+        .select("stream", "shard_id", "records", (F.col("records") / F.col("_total")).alias("share"))
+        .orderBy(F.desc("records"), "stream", "shard_id")
+    )
+
+
 def late_messages(messages: DataFrame, max_lag_seconds: int = 3600, block_size: int = 1 << 20) -> DataFrame:
     """Messages sent more than ``max_lag_seconds`` before an earlier-offset message.
 

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import age_group, concat_names, parse_abbreviated_count, strip_marker
+from feedlens.operators.cleaning import follower_count_parse_failures as parse_failures
 from feedlens.operators.cleaning import null_sentinels
 from feedlens.operators.relational import join_pin_geo, join_user_pin, offset_limit
-from feedlens.plans.feeds import ARCHIVED_FEEDS_SQL, archived_feeds
+from feedlens.plans.feeds import ARCHIVED_FEEDS_SQL, archived_feeds, topic_messages
+from feedlens.sources.messages import topic_feed_raw
 from feedlens.sources.tables import read_source
 
 
@@ -31,6 +33,11 @@ def parse_follower_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def follower_count_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follower-count texts of archived post records that fail to parse, by frequency."""
+    return parse_failures(topic_feed_raw(topic_messages(spark, data_dir), "pin"))
+
+
 def strip_save_location_marker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save locations reduced to their path."""
     posts = read_source(spark, data_dir, "post_source")
@@ -97,6 +104,19 @@ SELECT "index", follower_count AS follower_count_text,
 FROM t
 """
 
+FOLLOWER_COUNT_PARSE_FAILURES_SQL = ARCHIVED_FEEDS_SQL + r"""
+SELECT follower_count AS follower_count_text, count(*) AS records
+FROM pin_raw
+WHERE follower_count IS NOT NULL AND follower_count <> 'User Info Error'
+  AND (CASE WHEN regexp_full_match(fc_text, '[0-9]+(\.[0-9]+)?[kM]?') AND length(ltrim(fc_int, '0')) <= 12
+            THEN TRY_CAST(CAST(fc_int AS HUGEINT) * CAST(10 ** fc_zeros AS HUGEINT)
+                          + CASE WHEN fc_zeros > 0 THEN CAST(rpad(left(fc_frac, fc_zeros), fc_zeros, '0') AS HUGEINT) ELSE 0 END
+                          AS INTEGER)
+       END) IS NULL
+GROUP BY follower_count
+ORDER BY records DESC, follower_count_text
+"""
+
 STRIP_SAVE_LOCATION_MARKER_SQL = """
 SELECT "index", replace(save_location, 'Local save in ', '') AS save_location FROM post_source
 """

@@ -56,6 +56,10 @@ def stream_partition_key_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.partition_key_load(stream_records(spark, data_dir))
 
 
+def stream_shard_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.shard_load(stream_records(spark, data_dir))
+
+
 def out_of_order_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.late_messages(topic_messages(spark, data_dir))
 
@@ -114,6 +118,13 @@ FROM stream_records GROUP BY stream, partition_key
 ORDER BY records DESC, stream, partition_key
 """
 
+STREAM_SHARD_LOAD_SQL = """
+SELECT stream, shard_id, count(*) AS records,
+       count(*) / sum(count(*)) OVER (PARTITION BY stream) AS share
+FROM stream_records GROUP BY stream, shard_id
+ORDER BY records DESC, stream, shard_id
+"""
+
 OUT_OF_ORDER_TOPIC_MESSAGES_SQL = """
 WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM topic_messages),
 r AS (

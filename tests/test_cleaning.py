@@ -51,3 +51,13 @@ def test_clean_schemas(spark, sf001):
 def test_batch_archive_answers(spark, duck_views, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(B.batch_archive_answers(spark, data_dir), duck_views(data_dir), B.BATCH_ARCHIVE_ANSWERS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_follower_count_parse_failures(spark, duck_views, request, folder):
+    from compare import assert_same_order
+
+    data_dir = request.getfixturevalue(folder)
+    df = C.follower_count_parse_failures(spark, data_dir)
+    assert_same_rows(df, duck_views(data_dir), C.FOLLOWER_COUNT_PARSE_FAILURES_SQL)
+    assert_same_order(df, duck_views(data_dir), C.FOLLOWER_COUNT_PARSE_FAILURES_SQL, [0, 1])

@@ -55,3 +55,11 @@ def test_late_messages_across_blocks(spark):
     for block in (1, 2, 3, 1 << 20):
         got = sorted((r.offset, r.lateness_seconds) for r in late_messages(df, block_size=block).collect())
         assert got == [(3, 18000), (7, 7199)], block
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_shard_load(spark, duck_views, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    df = D.stream_shard_load(spark, data_dir)
+    assert_same_rows(df, duck_views(data_dir), D.STREAM_SHARD_LOAD_SQL)
+    assert_same_order(df, duck_views(data_dir), D.STREAM_SHARD_LOAD_SQL, [0, 1, 2])
