@@ -18,13 +18,16 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for tables and checkpoints.
 
     Taken from ``spark.checkpoint.dir``, or else from the checkpoint folder set
-    on the running context; there is no local fallback.
+    on the running context. When neither is set, a ``checkpoints`` folder under
+    the session's warehouse (shared storage on a cluster) is set as the
+    context's checkpoint folder and used.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job tables and checkpoints")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        sc.setCheckpointDir(warehouse.rstrip("/") + "/checkpoints")
+        root = sc.getCheckpointDir()
     return root.rstrip("/") + "/feedlens"
 
 
