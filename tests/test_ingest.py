@@ -32,7 +32,9 @@ def expected_json_rows(spark, data_dir):
     return out
 
 
-def test_topic_envelopes_round_trip(spark, sf01):
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_topic_envelopes_round_trip(spark, request, folder):
+    sf01 = request.getfixturevalue(folder)
     want = expected_json_rows(spark, sf01)
     rows = ingest.encode_topic_envelopes(spark, sf01).collect()
     assert len(rows) == len(want)
@@ -42,8 +44,10 @@ def test_topic_envelopes_round_trip(spark, sf01):
         assert body["records"][0]["value"] == want[(r.feed, r.id)]
 
 
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
 @pytest.mark.parametrize("b64", [False, True])
-def test_stream_envelopes_round_trip(spark, sf01, b64):
+def test_stream_envelopes_round_trip(spark, request, folder, b64):
+    sf01 = request.getfixturevalue(folder)
     want = expected_json_rows(spark, sf01)
     rows = ingest.encode_stream_envelopes(spark, sf01, base64=b64).collect()
     assert len(rows) == len(want)
@@ -75,8 +79,10 @@ def test_json_rows_read_back_to_source_rows(spark, sf01):
         assert parsed.exceptAll(df).count() == 0 and df.exceptAll(parsed).count() == 0
 
 
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
 @pytest.mark.parametrize("max_records,rows_per_bucket", [(500, 1_000_000), (7, 100)])
-def test_batch_stream_envelopes_laws(spark, sf01, max_records, rows_per_bucket):
+def test_batch_stream_envelopes_laws(spark, request, folder, max_records, rows_per_bucket):
+    sf01 = request.getfixturevalue(folder)
     recs = stream_records(spark, sf01)
     out = envelopes.batch_stream_envelopes(recs, max_records, rows_per_bucket).collect()
     got = Counter()

@@ -86,3 +86,25 @@ def test_parse_abbreviated_count_matches_brute_force(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r.i: r.n for r in df.select("i", parse_abbreviated_count(F.col("t")).alias("n")).collect()}
     assert got == {i: brute_count(t) for i, t in enumerate(texts)}
+
+
+def test_results_agree_with_ansi_on_and_off(spark):
+    import os
+
+    from compare import norm_rows, spark_rows
+    from feedlens.operators import insights
+    from feedlens.plans.feeds import archived_feeds
+
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    results = {}
+    try:
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            f = archived_feeds(spark, data_dir)
+            results[mode] = [norm_rows(spark_rows(f[k])) for k in ("pin", "geo", "user")] + [
+                norm_rows(spark_rows(df)) for df in insights.nine_answers(f["pin"], f["geo"], f["user"]).values()
+            ]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert results["true"] == results["false"]
