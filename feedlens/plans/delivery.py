@@ -15,10 +15,18 @@ from feedlens.sources.tables import new_run_dir, write_table
 SEND_ORDER = ["msg_timestamp", "msg_partition", "msg_offset"]
 
 
-def latest_archived(messages: DataFrame, feed: str) -> DataFrame:
-    """One clean record per ``ind`` of ``feed``: the copy sent last."""
-    clean = topic_feed_clean(messages, feed, with_metadata=True)
-    return latest_per_key(clean, "ind", SEND_ORDER, CLEAN_COLUMNS[feed][1:])
+# Orphan and copy-count checks only need post ids.
+IDS_ONLY = {"pin": ["ind"], "geo": ["ind"], "user": ["ind"]}
+
+
+def latest_archived(messages: DataFrame, feed: str, columns=None) -> DataFrame:
+    """One clean record per ``ind`` of ``feed``: the copy sent last.
+
+    ``columns`` (default all) limits the clean columns kept (and parsed).
+    """
+    wanted = CLEAN_COLUMNS[feed] if columns is None else ["ind", *[c for c in columns if c != "ind"]]
+    clean = topic_feed_clean(messages, feed, with_metadata=True, columns=wanted)
+    return latest_per_key(clean, "ind", SEND_ORDER, wanted[1:])
 
 
 def latest_post_per_ind(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,17 +39,17 @@ def dedup_median_followers_by_age_group(spark: SparkSession, data_dir: str) -> D
     """Median followers per age group, each post counted once."""
     messages = topic_messages(spark, data_dir)
     return insights.dedup_median_followers_by_age_group(
-        latest_archived(messages, "pin"), latest_archived(messages, "user")
+        latest_archived(messages, "pin", ["follower_count"]), latest_archived(messages, "user", ["age", "date_joined"])
     )
 
 
 def orphan_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = archived_feeds(spark, data_dir)
+    f = archived_feeds(spark, data_dir, IDS_ONLY)
     return delivery.orphan_posts(f["pin"], f["geo"], f["user"])
 
 
 def feed_delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = archived_feeds(spark, data_dir)
+    f = archived_feeds(spark, data_dir, IDS_ONLY)
     return delivery.feed_delivery_reconciliation(f["pin"], f["geo"], f["user"])
 
 

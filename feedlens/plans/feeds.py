@@ -22,10 +22,15 @@ def stream_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_source(spark, data_dir, "stream_records")
 
 
-def archived_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Clean ``pin``, ``geo`` and ``user`` frames parsed from the topic archive."""
+def archived_feeds(spark: SparkSession, data_dir: str, columns: dict | None = None) -> dict[str, DataFrame]:
+    """Clean ``pin``, ``geo`` and ``user`` frames parsed from the topic archive.
+
+    ``columns`` maps a feed to the clean columns a job reads; only the payload
+    fields behind them are parsed. Feeds not named keep all columns.
+    """
     messages = topic_messages(spark, data_dir)
-    return {feed: topic_feed_clean(messages, feed) for feed in FEEDS}
+    columns = columns or {}
+    return {feed: topic_feed_clean(messages, feed, columns=columns.get(feed)) for feed in FEEDS}
 
 
 # Reference SQL (DuckDB dialect) for the clean feeds, used by tests as an

@@ -11,89 +11,100 @@ from pyspark.sql import DataFrame, SparkSession
 from feedlens.operators import insights
 from feedlens.plans.feeds import ARCHIVED_FEEDS_SQL, archived_feeds
 
+# Clean columns each kind of question reads; only the payload fields behind
+# them are parsed.
+POSTS_BY_PLACE = {"pin": ["ind", "category", "unique_id"], "geo": ["ind", "country"]}
+POSTS_BY_YEAR = {"pin": ["ind", "category", "unique_id"], "geo": ["ind", "timestamp"]}
+POSTERS_BY_PLACE = {"pin": ["ind", "follower_count", "poster_name"], "geo": ["ind", "country"]}
+POSTS_BY_AUTHOR = {"pin": ["ind", "category", "unique_id"], "user": ["ind", "age", "date_joined"]}
+FOLLOWERS_BY_AUTHOR = {"pin": ["ind", "follower_count"], "user": ["ind", "age", "date_joined"]}
+AUTHOR_NAMES = {"user": ["user_name", "date_joined"]}
+FOLLOWERS_BY_CATEGORY = {"pin": ["category", "follower_count"]}
+FOLLOWERS_BY_POSTER = {"pin": ["poster_name", "follower_count"]}
+
 
 def top_category_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = archived_feeds(spark, data_dir)
+    f = archived_feeds(spark, data_dir, POSTS_BY_PLACE)
     return insights.top_category_by_country(f["pin"], f["geo"])
 
 
 def top_category_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = archived_feeds(spark, data_dir)
+    f = archived_feeds(spark, data_dir, POSTS_BY_YEAR)
     return insights.top_category_by_year(f["pin"], f["geo"])
 
 
 def top_poster_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = archived_feeds(spark, data_dir)
+    f = archived_feeds(spark, data_dir, POSTERS_BY_PLACE)
     return insights.top_poster_by_country(f["pin"], f["geo"])
 
 
 def country_of_top_poster(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = archived_feeds(spark, data_dir)
+    f = archived_feeds(spark, data_dir, POSTERS_BY_PLACE)
     return insights.country_of_top_poster(insights.top_poster_by_country(f["pin"], f["geo"]))
 
 
 def top_category_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = archived_feeds(spark, data_dir)
+    f = archived_feeds(spark, data_dir, POSTS_BY_AUTHOR)
     return insights.top_category_by_age_group(f["pin"], f["user"])
 
 
 def median_followers_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = archived_feeds(spark, data_dir)
+    f = archived_feeds(spark, data_dir, FOLLOWERS_BY_AUTHOR)
     return insights.median_followers_by_age_group(f["pin"], f["user"])
 
 
 def users_joined_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = archived_feeds(spark, data_dir)
+    f = archived_feeds(spark, data_dir, AUTHOR_NAMES)
     return insights.users_joined_by_year(f["user"])
 
 
 def median_followers_by_join_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = archived_feeds(spark, data_dir)
+    f = archived_feeds(spark, data_dir, FOLLOWERS_BY_AUTHOR)
     return insights.median_followers_by_join_year(f["pin"], f["user"])
 
 
 def median_followers_by_age_group_and_join_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = archived_feeds(spark, data_dir)
+    f = archived_feeds(spark, data_dir, FOLLOWERS_BY_AUTHOR)
     return insights.median_followers_by_age_group_and_join_year(f["pin"], f["user"])
 
 
 def distinct_posts_by_country_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = archived_feeds(spark, data_dir)
+    f = archived_feeds(spark, data_dir, POSTS_BY_PLACE)
     return insights.distinct_posts_by_country_category(f["pin"], f["geo"])
 
 
 def distinct_posts_by_year_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = archived_feeds(spark, data_dir)
+    f = archived_feeds(spark, data_dir, POSTS_BY_YEAR)
     return insights.distinct_posts_by_year_category(f["pin"], f["geo"])
 
 
 def approx_distinct_posts_by_country_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = archived_feeds(spark, data_dir)
+    f = archived_feeds(spark, data_dir, POSTS_BY_PLACE)
     return insights.approx_distinct_posts_by_country_category(f["pin"], f["geo"])
 
 
 def approx_median_followers_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = archived_feeds(spark, data_dir)
+    f = archived_feeds(spark, data_dir, FOLLOWERS_BY_CATEGORY)
     return insights.approx_median_followers_by_category(f["pin"])
 
 
 def top_k_posters_by_followers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    f = archived_feeds(spark, data_dir)
+    f = archived_feeds(spark, data_dir, FOLLOWERS_BY_POSTER)
     return insights.top_k_posters_by_followers(f["pin"], k)
 
 
 def exact_median_followers_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = archived_feeds(spark, data_dir)
+    f = archived_feeds(spark, data_dir, FOLLOWERS_BY_AUTHOR)
     return insights.exact_median_followers_by_age_group(f["pin"], f["user"])
 
 
 def exact_median_followers_by_join_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = archived_feeds(spark, data_dir)
+    f = archived_feeds(spark, data_dir, FOLLOWERS_BY_AUTHOR)
     return insights.exact_median_followers_by_join_year(f["pin"], f["user"])
 
 
 def exact_median_followers_by_age_group_and_join_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = archived_feeds(spark, data_dir)
+    f = archived_feeds(spark, data_dir, FOLLOWERS_BY_AUTHOR)
     return insights.exact_median_followers_by_age_group_and_join_year(f["pin"], f["user"])
 
 

@@ -74,6 +74,26 @@ CLEAN_COLUMNS = {
     "user": ["ind", "user_name", "age", "date_joined"],
 }
 
+# Raw fields each clean column is made from, so a job that needs only some clean
+# columns can parse only those fields of the payload.
+CLEAN_INPUTS = {
+    "pin": {
+        "ind": ["index"],
+        "unique_id": ["unique_id"],
+        "title": ["title"],
+        "description": ["description"],
+        "follower_count": ["follower_count"],
+        "poster_name": ["poster_name"],
+        "tag_list": ["tag_list"],
+        "is_image_or_video": ["is_image_or_video"],
+        "image_src": ["image_src"],
+        "save_location": ["save_location"],
+        "category": ["category"],
+    },
+    "geo": {"ind": ["ind"], "country": ["country"], "coordinates": ["latitude", "longitude"], "timestamp": ["timestamp"]},
+    "user": {"ind": ["ind"], "user_name": ["first_name", "last_name"], "age": ["age"], "date_joined": ["date_joined"]},
+}
+
 CLEAN_PIN = T.StructType(
     [
         T.StructField("ind", T.LongType()),
