@@ -14,14 +14,20 @@ WALL_CLOCK_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def parse_json_records(
-    df: DataFrame, column: str, schema: T.StructType, keep: dict | None = None, options: dict | None = None
+    df: DataFrame,
+    column: str,
+    schema: T.StructType,
+    keep: dict | None = None,
+    options: dict | None = None,
+    extra: dict | None = None,
 ) -> DataFrame:
     """Parse a JSON text column against ``schema`` and flatten its fields.
 
     Spark's permissive parser gives the behaviour the feeds need: unknown
     fields are ignored, a field whose value does not fit its type is NULL, and
     text that is not a JSON object gives all-NULL fields. ``keep`` maps output
-    names to columns carried beside the parsed fields.
+    names to columns carried beside the parsed fields; ``extra`` maps names to
+    further columns added after them.
     """
     keep = keep or {}
     carried = [(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in keep.items()]
@@ -29,7 +35,8 @@ def parse_json_records(
     # The record's fields come out of a one-element generator rather than a
     # projection, so filters on them (such as the not-NULL key filter a join
     # infers) stay above it instead of being rewritten into a second parse.
-    return df.select(*carried, F.inline(F.array(parsed)))
+    added = [c.alias(name) for name, c in (extra or {}).items()]
+    return df.select(*carried, F.inline(F.array(parsed)), *added)
 
 
 def format_wall_clock(c: Column) -> Column:

@@ -37,58 +37,81 @@ def _carry(carry) -> list[Column]:
     return [F.col(c) for c in carry]
 
 
+def _placeholders_nulled(c: str) -> Column:
+    values = PIN_PLACEHOLDERS.get(c)
+    return null_if_in(c, values) if values else F.col(c)
+
+
+def pin_columns() -> dict[str, Column]:
+    """Clean post columns, in table order, as expressions over a raw record."""
+    return {
+        "ind": F.col("index").cast("bigint"),
+        "unique_id": F.col("unique_id"),
+        "title": _placeholders_nulled("title"),
+        "description": _placeholders_nulled("description"),
+        # A placeholder never parses as a count, so the parse alone gives NULL.
+        "follower_count": parse_abbreviated_count("follower_count"),
+        "poster_name": _placeholders_nulled("poster_name"),
+        "tag_list": _placeholders_nulled("tag_list"),
+        "is_image_or_video": F.col("is_image_or_video"),
+        "image_src": _placeholders_nulled("image_src"),
+        "save_location": strip_marker("save_location"),
+        "category": F.col("category"),
+    }
+
+
+def geo_columns() -> dict[str, Column]:
+    """Clean location columns: packed coordinates and a parsed timestamp."""
+    return {
+        "ind": F.col("ind").cast("bigint"),
+        "country": F.col("country"),
+        "coordinates": pack_coordinates("latitude", "longitude"),
+        "timestamp": parse_timestamp("timestamp"),
+    }
+
+
+def user_columns(name_sep: str = "") -> dict[str, Column]:
+    """Clean author columns: ``user_name`` built from the names, parsed join date."""
+    return {
+        "ind": F.col("ind").cast("bigint"),
+        "user_name": concat_names("first_name", "last_name", name_sep),
+        "age": F.col("age").cast("int"),
+        "date_joined": parse_timestamp("date_joined"),
+    }
+
+
+COLUMN_RULES = {"pin": pin_columns, "geo": geo_columns, "user": user_columns}
+
+
+def clean_feed(feed: str, raw: DataFrame, carry=(), columns=None) -> DataFrame:
+    """Clean a raw record frame of ``feed`` (``pin``, ``geo`` or ``user``) in one projection.
+
+    ``carry`` names extra columns kept in front (message metadata, labels);
+    ``columns`` picks clean columns (default all, in table order).
+    """
+    rules = COLUMN_RULES[feed]()
+    names = [c for c in rules if columns is None or c in columns]
+    return raw.select(*_carry(carry), *[rules[c].alias(c) for c in names])
+
+
 def clean_pin(raw: DataFrame, carry=()) -> DataFrame:
     """Clean raw post records.
 
     Placeholders become NULL, follower counts become integers, the save-location
     marker is removed, ``index`` is renamed ``ind`` and ``downloaded`` is dropped.
-    ``carry`` names extra columns kept in front (message metadata, labels).
     """
-    df = null_sentinels(raw)
-    return df.select(
-        *_carry(carry),
-        F.col("index").cast("bigint").alias("ind"),
-        "unique_id",
-        "title",
-        "description",
-        parse_abbreviated_count("follower_count").alias("follower_count"),
-        "poster_name",
-        "tag_list",
-        "is_image_or_video",
-        "image_src",
-        strip_marker("save_location").alias("save_location"),
-        "category",
-    )
+    return clean_feed("pin", raw, carry)
 
 
 def clean_geo(raw: DataFrame, carry=()) -> DataFrame:
     """Clean raw location records: pack coordinates and parse the timestamp."""
-    return raw.select(
-        *_carry(carry),
-        F.col("ind").cast("bigint").alias("ind"),
-        "country",
-        pack_coordinates("latitude", "longitude").alias("coordinates"),
-        parse_timestamp("timestamp").alias("timestamp"),
-    )
+    return clean_feed("geo", raw, carry)
 
 
 def clean_user(raw: DataFrame, carry=(), name_sep: str = "") -> DataFrame:
     """Clean raw author records: build ``user_name`` and parse the join date."""
-    return raw.select(
-        *_carry(carry),
-        F.col("ind").cast("bigint").alias("ind"),
-        concat_names("first_name", "last_name", name_sep).alias("user_name"),
-        F.col("age").cast("int").alias("age"),
-        parse_timestamp("date_joined").alias("date_joined"),
-    )
-
-
-CLEANERS = {"pin": clean_pin, "geo": clean_geo, "user": clean_user}
-
-
-def clean_feed(feed: str, raw: DataFrame, carry=()) -> DataFrame:
-    """Apply the cleaner of ``feed`` (``pin``, ``geo`` or ``user``)."""
-    return CLEANERS[feed](raw, carry=carry)
+    rules = user_columns(name_sep)
+    return raw.select(*_carry(carry), *[e.alias(c) for c, e in rules.items()])
 
 
 def follower_count_parse_failures(raw_pin: DataFrame) -> DataFrame:

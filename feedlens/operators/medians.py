@@ -64,39 +64,41 @@ def lower_median_from_histogram(hist: DataFrame, keys, alias: str) -> DataFrame:
     get NULL.
     """
     keys = list(keys)
-    hist = hist.groupBy(F.struct(*keys).alias("_g"), "_v").agg(F.sum("_c").alias("_c"))
-    # NULL values are kept (bucket NULL, never counted) so that a group with
-    # no values still reaches the end, as one row with a NULL median.
-    counted = F.col("_v").isNotNull() & (F.col("_c") > 0)
-    hist = hist.withColumn("_b", F.when(counted, F.shiftright(F.col("_v"), _BUCKET_BITS)))
+    # NULL values stay (bucket NULL, never counted) so that a group without
+    # values still reaches the end, as one row with a NULL median.
+    bucket = F.shiftright(F.col("_v"), _BUCKET_BITS).alias("_b")
+    hist = hist.groupBy(F.struct(*keys).alias("_g"), "_v", bucket).agg(F.sum("_c").alias("_c"))
 
     coarse = hist.groupBy("_g", "_b").agg(F.sum("_c").alias("_bc"))
     by_group = Window.partitionBy("_g")
-    running = by_group.orderBy(F.asc_nulls_last("_b")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    bucket_total = F.when(F.col("_b").isNotNull(), F.col("_bc"))
-    cum = F.sum(bucket_total).over(running)
-    total = F.coalesce(F.sum(bucket_total).over(by_group), F.lit(0))
-    chosen = (
-        coarse.withColumn("_cum", cum)
-        .withColumn("_total", total)
-        .withColumn("_target", F.floor((F.col("_total") + 1) / 2))
-        .where(
-            (
-                F.col("_b").isNotNull()
-                & (F.col("_cum") - F.col("_bc") < F.col("_target"))
-                & (F.col("_target") <= F.col("_cum"))
-            )
-            | ((F.col("_total") == 0) & F.col("_b").isNull())
-        )
-        .select("_g", "_b", (F.col("_cum") - F.col("_bc")).alias("_before"), "_target")
+    ordered = by_group.orderBy(F.asc_nulls_last("_b"))
+    counted = F.when(F.col("_b").isNotNull(), F.col("_bc"))
+    ranked = coarse.select(
+        "_g",
+        "_b",
+        "_bc",
+        F.sum(counted).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"),
+        F.coalesce(F.sum(counted).over(by_group), F.lit(0)).alias("_total"),
+        F.row_number().over(ordered).alias("_rank"),
+    )
+    target = F.floor((F.col("_total") + 1) / 2)
+    crosses = (F.col("_cum") - F.col("_bc") < target) & (target <= F.col("_cum"))
+    empty = F.col("_total") == 0
+    # One row per group: the bucket holding the target rank, or (for a group
+    # with nothing counted) a single row whose NULL bucket matches no value.
+    chosen = ranked.where((F.col("_b").isNotNull() & crosses) | (empty & (F.col("_rank") == 1))).select(
+        "_g",
+        F.when(~empty, F.col("_b")).alias("_b"),
+        (F.col("_cum") - F.col("_bc")).alias("_before"),
+        target.alias("_target"),
     )
 
-    # Only the chosen bucket's values join; a group without values keeps its
-    # NULL-bucket row through the outer join.
     values = hist.where(F.col("_b").isNotNull())
-    fine = chosen.join(values, ["_g", "_b"], "left")
     in_bucket = Window.partitionBy("_g").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    fine = fine.withColumn("_cum", F.col("_before") + F.sum("_c").over(in_bucket))
+    fine = chosen.join(values, ["_g", "_b"], "left").select(
+        "_g", "_b", "_v", "_c", "_target", (F.col("_before") + F.sum("_c").over(in_bucket)).alias("_cum")
+    )
     hit = (F.col("_cum") - F.col("_c") < F.col("_target")) & (F.col("_target") <= F.col("_cum"))
-    medians = fine.where(hit | F.col("_b").isNull())
-    return medians.select(*[F.col("_g")[k].alias(k) for k in keys], F.col("_v").cast("int").alias(alias))
+    return fine.where(hit | F.col("_b").isNull()).select(
+        *[F.col("_g")[k].alias(k) for k in keys], F.col("_v").cast("int").alias(alias)
+    )

@@ -25,12 +25,13 @@ def stream_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_feeds(spark: SparkSession, data_dir: str, columns: dict | None = None) -> dict[str, DataFrame]:
     """Clean ``pin``, ``geo`` and ``user`` frames parsed from the topic archive.
 
-    ``columns`` maps a feed to the clean columns a job reads; only the payload
-    fields behind them are parsed. Feeds not named keep all columns.
+    ``columns`` maps a feed to the clean columns a job reads; only those feeds
+    are built and only the payload fields behind their columns are parsed.
     """
     messages = topic_messages(spark, data_dir)
-    columns = columns or {}
-    return {feed: topic_feed_clean(messages, feed, columns=columns.get(feed)) for feed in FEEDS}
+    if columns is None:
+        return {feed: topic_feed_clean(messages, feed) for feed in FEEDS}
+    return {feed: topic_feed_clean(messages, feed, columns=cols) for feed, cols in columns.items()}
 
 
 # Reference SQL (DuckDB dialect) for the clean feeds, used by tests as an

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from feedlens.functions.columns import decode_bytes
 from feedlens.functions.json import parse_json_records
 from feedlens.operators.cleaning import clean_feed
-from feedlens.schemas import CLEAN_COLUMNS, CLEAN_INPUTS, RAW_SCHEMA, STREAM_OF, TOPIC_OF
+from feedlens.schemas import CLEAN_INPUTS, RAW_SCHEMA, STREAM_OF, TOPIC_OF
 
 # Message metadata kept beside parsed records when a caller asks for it.
 TOPIC_METADATA = {"msg_topic": "topic", "msg_partition": "partition", "msg_offset": "offset", "msg_timestamp": "timestamp"}
@@ -47,9 +47,8 @@ def _parse_fields(df: DataFrame, column: str, feed: str, fields, keep) -> DataFr
     if fields is None:
         return parse_json_records(df, column, full, keep=keep)
     schema = T.StructType([f for f in full.fields if f.name in fields])
-    parsed = parse_json_records(df, column, schema, keep=keep)
     missing = {f.name: F.lit(None).cast(f.dataType) for f in full.fields if f.name not in fields}
-    return parsed.withColumns(missing).select(*(keep or {}), *full.fieldNames())
+    return parse_json_records(df, column, schema, keep=keep, extra=missing)
 
 
 def topic_feed_raw(messages: DataFrame, feed: str, with_metadata: bool = False, fields=None) -> DataFrame:
@@ -71,10 +70,7 @@ def stream_feed_raw(records: DataFrame, feed: str, keep: dict | None = None, fie
 
 
 def _clean(raw: DataFrame, feed: str, carry, columns) -> DataFrame:
-    clean = clean_feed(feed, raw, carry=carry)
-    if columns is None:
-        return clean
-    return clean.select(*carry, *[c for c in CLEAN_COLUMNS[feed] if c in columns])
+    return clean_feed(feed, raw, carry=carry, columns=columns)
 
 
 def topic_feed_clean(messages: DataFrame, feed: str, with_metadata: bool = False, columns=None) -> DataFrame:
