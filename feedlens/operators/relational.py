@@ -7,8 +7,6 @@ shuffle, and windows only run over already-aggregated rows.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,12 +96,3 @@ def offset_limit(df: DataFrame, order: list[Column], offset: int, n: int) -> Dat
     Each task keeps at most ``offset + n`` rows, so keep offsets small.
     """
     return df.orderBy(*order).offset(offset).limit(n)
-
-
-def null_safe_join(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
-    """Join on ``keys`` where NULL equals NULL; the keys appear once."""
-    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
-    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys])
-    if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
-        raise ValueError(f"unsupported join type: {how}")
-    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])

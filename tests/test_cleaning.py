@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from compare import assert_same_rows, norm_rows, spark_rows
+from compare import assert_same_rows
 from feedlens.plans import batch as B
 from feedlens.plans import columns as C
 
