@@ -113,7 +113,7 @@ def test_dedup_and_counts_survive_restart(spark, sf01):
     for path in slices + slices[:1]:
         name = os.path.basename(path)
         target = os.path.join(landing, name if not os.path.exists(os.path.join(landing, name)) else "again-" + name)
-        os.link(path, target)  # the last round re-delivers the first slice under a new name
+        os.link(path, target)  # the last pass re-delivers the first slice under a new name
         q1 = stream_append_table(ST.deduplicated_posts(source()), "pin_unique_t", f"{run}/c1", f"{run}/t1")
         q2 = stream_append_table(ST.category_pairs(source(), source()), "pairs_t", f"{run}/c2", f"{run}/t2")
         await_all({"a": q1, "b": q2})
