@@ -271,16 +271,19 @@ def nine_answers(pin: DataFrame, geo: DataFrame, user: DataFrame, sort: bool = T
     combine them (a union keeps no order, so sorting there is wasted work).
     """
     q3a = top_poster_by_country(pin, geo, sort)
+    # One follower histogram serves the three medians.
+    hist = follower_histogram(pin, user)
+    q8 = lower_median_from_histogram(hist, ["age_groups", "post_year"], "median_follower_count")
     return {
         "q1": top_category_by_country(pin, geo, sort),
         "q2": top_category_by_year(pin, geo, sort),
         "q3a": q3a,
         "q3b": country_of_top_poster(q3a),
         "q4": top_category_by_age_group(pin, user, sort),
-        "q5": median_followers_by_age_group(pin, user),
+        "q5": lower_median_from_histogram(hist, ["age_groups"], "median_follower_count"),
         "q6": users_joined_by_year(user),
-        "q7": median_followers_by_join_year(pin, user),
-        "q8": median_followers_by_age_group_and_join_year(pin, user, sort),
+        "q7": lower_median_from_histogram(hist, ["post_year"], "median_follower_count"),
+        "q8": q8.orderBy(F.asc_nulls_first("age_groups"), F.desc("post_year")) if sort else q8,
     }
 
 
