@@ -64,41 +64,43 @@ def lower_median_from_histogram(hist: DataFrame, keys, alias: str) -> DataFrame:
     get NULL.
     """
     keys = list(keys)
-    # NULL values stay (bucket NULL, never counted) so that a group without
-    # values still reaches the end, as one row with a NULL median.
-    bucket = F.shiftright(F.col("_v"), _BUCKET_BITS).alias("_b")
-    hist = hist.groupBy(F.struct(*keys).alias("_g"), "_v", bucket).agg(F.sum("_c").alias("_c"))
-
-    coarse = hist.groupBy("_g", "_b").agg(F.sum("_c").alias("_bc"))
-    by_group = Window.partitionBy("_g")
-    ordered = by_group.orderBy(F.asc_nulls_last("_b"))
-    counted = F.when(F.col("_b").isNotNull(), F.col("_bc"))
-    ranked = coarse.select(
-        "_g",
-        "_b",
-        "_bc",
-        F.sum(counted).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"),
-        F.coalesce(F.sum(counted).over(by_group), F.lit(0)).alias("_total"),
-        F.row_number().over(ordered).alias("_rank"),
-    )
-    target = F.floor((F.col("_total") + 1) / 2)
-    crosses = (F.col("_cum") - F.col("_bc") < target) & (target <= F.col("_cum"))
-    empty = F.col("_total") == 0
-    # One row per group: the bucket holding the target rank, or (for a group
-    # with nothing counted) a single row whose NULL bucket matches no value.
-    chosen = ranked.where((F.col("_b").isNotNull() & crosses) | (empty & (F.col("_rank") == 1))).select(
-        "_g",
-        F.when(~empty, F.col("_b")).alias("_b"),
-        (F.col("_cum") - F.col("_bc")).alias("_before"),
-        target.alias("_target"),
-    )
-
-    values = hist.where(F.col("_b").isNotNull())
-    in_bucket = Window.partitionBy("_g").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    fine = chosen.join(values, ["_g", "_b"], "left").select(
-        "_g", "_b", "_v", "_c", "_target", (F.col("_before") + F.sum("_c").over(in_bucket)).alias("_cum")
-    )
-    hit = (F.col("_cum") - F.col("_c") < F.col("_target")) & (F.col("_target") <= F.col("_cum"))
-    return fine.where(hit | F.col("_b").isNull()).select(
-        *[F.col("_g")[k].alias(k) for k in keys], F.col("_v").cast("int").alias(alias)
+    group = ", ".join(f"'{k}', `{k}`" for k in keys)
+    fields = ", ".join(f"_g.`{k}` AS `{k}`" for k in keys)
+    query = f"""
+    WITH hist AS (
+        -- NULL values stay (bucket NULL, never counted) so that a group
+        -- without values still reaches the end, as one row with a NULL median.
+        SELECT named_struct({group}) AS _g, _v, shiftright(_v, {_BUCKET_BITS}) AS _b, sum(_c) AS _c
+        FROM {{hist}}
+        GROUP BY 1, 2, 3
+    ),
+    coarse AS (
+        SELECT _g, _b, sum(_c) AS _bc FROM hist GROUP BY _g, _b
+    ),
+    ranked AS (
+        SELECT _g, _b, _bc,
+               sum(IF(_b IS NULL, NULL, _bc)) OVER (PARTITION BY _g ORDER BY _b ASC NULLS LAST
+                                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _cum,
+               coalesce(sum(IF(_b IS NULL, NULL, _bc)) OVER (PARTITION BY _g), 0) AS _total,
+               row_number() OVER (PARTITION BY _g ORDER BY _b ASC NULLS LAST) AS _rank
+        FROM coarse
+    ),
+    chosen AS (
+        -- One row per group: the bucket holding the target rank, or (for a
+        -- group with nothing counted) one row whose NULL bucket matches no value.
+        SELECT _g, IF(_total = 0, NULL, _b) AS _b, _cum - _bc AS _before, floor((_total + 1) / 2) AS _target
+        FROM ranked
+        WHERE (_b IS NOT NULL AND _cum - _bc < floor((_total + 1) / 2) AND floor((_total + 1) / 2) <= _cum)
+           OR (_total = 0 AND _rank = 1)
+    ),
+    fine AS (
+        SELECT c._g, c._b, h._v, h._c, c._target,
+               c._before + sum(h._c) OVER (PARTITION BY c._g ORDER BY h._v
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _cum
+        FROM chosen c LEFT JOIN (SELECT * FROM hist WHERE _b IS NOT NULL) h ON c._g = h._g AND c._b = h._b
     )
+    SELECT {fields}, CAST(_v AS INT) AS `{alias}`
+    FROM fine
+    WHERE _b IS NULL OR (_cum - _c < _target AND _target <= _cum)
+    """
+    return hist.sparkSession.sql(query, hist=hist)
