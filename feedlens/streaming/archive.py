@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlens.schemas import FEED_TOPIC_PATTERN, FEEDS
@@ -37,6 +38,33 @@ def stream_archive_topics(
     )
 
 
+# Archive lines with the topic and partition taken from their folder names.
+ARCHIVE_LINE_SCHEMA = T.StructType(
+    [
+        T.StructField("value", T.StringType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+    ]
+)
+
+
+def archive_stream(spark: SparkSession, root: str, options: dict | None = None) -> DataFrame:
+    """Stream the JSON-lines archive under ``root`` as (topic, partition, value).
+
+    New files in any ``topic=<t>/partition=<p>`` folder are picked up by later
+    micro-batches; the folder names fill ``topic`` and ``partition``. A stored
+    ``null`` line is a message without a value.
+    """
+    lines = (
+        spark.readStream.format("text")
+        .schema(ARCHIVE_LINE_SCHEMA)
+        .option("lineSep", LINE_SEP)
+        .options(**(options or {}))
+        .load(root)
+    )
+    return lines.select("topic", "partition", F.when(F.col("value") != NULL_LINE, F.col("value")).alias("value"))
+
+
 def start_incremental_clean(
     open_messages, run_dir: str, trigger: dict | None = None, tables: dict[str, str] = INCREMENTAL_TABLE
 ) -> dict[str, StreamingQuery]:

@@ -161,3 +161,16 @@ def test_stream_archive_restart(spark, odd):
     want = spark.read.parquet(os.path.join(odd, "topic_messages.parquet")).where(
         F.col("topic").rlike(r"^studio\.(pin|geo|user)$")).select("topic", "partition", "value")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_incremental_clean_from_json_lines_archive(spark, odd):
+    from feedlens.sources.archive import archive_topics
+
+    run = new_run_dir(spark, "test_archive_incremental")
+    messages = spark.read.parquet(os.path.join(odd, "topic_messages.parquet"))
+    archive_topics(messages, f"{run}/topics")
+    tables = {"pin": "pin_arch_t", "geo": "geo_arch_t", "user": "user_arch_t"}
+    prepare_tables(spark, tables.values())
+    await_all(A.start_incremental_clean(lambda: A.archive_stream(spark, f"{run}/topics"), run, tables=tables))
+    for feed, table in tables.items():
+        assert norm_rows(spark_rows(spark.table(table))) == norm_rows(spark_rows(topic_feed_clean(messages, feed)))
