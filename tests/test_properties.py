@@ -108,3 +108,34 @@ def test_results_agree_with_ansi_on_and_off(spark):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
     assert results["true"] == results["false"]
+
+
+_WALL_CLOCK = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$")
+
+
+def brute_timestamp(text):
+    import datetime
+
+    if text is None or not _WALL_CLOCK.match(text):
+        return None
+    try:
+        return datetime.datetime.strptime(text, "%Y-%m-%dT%H:%M:%S")
+    except ValueError:
+        return None
+
+
+timestamp_texts = st.one_of(
+    st.none(),
+    st.from_regex(r"\A(1[0-9]{3}|20[0-9]{2})-[0-1][0-9]-[0-3][0-9]T[0-2][0-9]:[0-5][0-9]:[0-6][0-9]\Z", fullmatch=True),
+    st.from_regex(r"\A20[0-9]{2}-[0-9]{1,2}-[0-9]{1,2}[T ][0-9]{1,2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z?\Z", fullmatch=True),
+)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(timestamp_texts, min_size=1, max_size=40))
+def test_parse_timestamp_matches_brute_force(spark, texts):
+    from feedlens.functions.columns import parse_timestamp
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.ts for r in df.select("i", parse_timestamp("t").alias("ts")).collect()}
+    assert got == {i: brute_timestamp(t) for i, t in enumerate(texts)}
