@@ -77,6 +77,21 @@ def stream_clean(records: DataFrame, feed: str) -> DataFrame:
     return stream_feed_clean(records, feed)
 
 
+def stream_clean_pin(records: DataFrame) -> DataFrame:
+    """Clean post records of a record stream."""
+    return stream_clean(records, "pin")
+
+
+def stream_clean_geo(records: DataFrame) -> DataFrame:
+    """Clean location records of a record stream."""
+    return stream_clean(records, "geo")
+
+
+def stream_clean_user(records: DataFrame) -> DataFrame:
+    """Clean author records of a record stream (same columns and types as the batch table)."""
+    return stream_clean(records, "user")
+
+
 def stream_append_table(
     df: DataFrame, table: str, checkpoint: str, path: str, trigger: dict | None = None, fmt: str = "parquet"
 ) -> StreamingQuery:
@@ -124,6 +139,17 @@ def start_feed_streams(
     return queries
 
 
+def stream_pipeline(
+    spark: SparkSession, open_source, run_dir: str, trigger: dict | None = None
+) -> dict[str, StreamingQuery]:
+    """Start source, decode, clean and sink for all three feeds.
+
+    Tables ``pin_stream``, ``geo_stream`` and ``user_stream`` are written under
+    ``run_dir/tables`` with checkpoints under ``run_dir/checkpoints``.
+    """
+    return start_feed_streams(spark, open_source, run_dir, trigger=trigger)
+
+
 def await_all(queries: dict[str, StreamingQuery]) -> None:
     """Wait for queries started with an available-now trigger to finish."""
     for q in queries.values():

@@ -174,3 +174,11 @@ def test_incremental_clean_from_json_lines_archive(spark, odd):
     await_all(A.start_incremental_clean(lambda: A.archive_stream(spark, f"{run}/topics"), run, tables=tables))
     for feed, table in tables.items():
         assert norm_rows(spark_rows(spark.table(table))) == norm_rows(spark_rows(topic_feed_clean(messages, feed)))
+
+
+def test_named_stream_cleaners_match_batch(spark, sf01):
+    from feedlens.streaming.feeds import stream_clean_geo, stream_clean_pin, stream_clean_user
+
+    records = spark.read.parquet(os.path.join(sf01, "stream_records.parquet"))
+    for fn, feed in ((stream_clean_pin, "pin"), (stream_clean_geo, "geo"), (stream_clean_user, "user")):
+        assert norm_rows(spark_rows(fn(records))) == norm_rows(spark_rows(stream_feed_clean(records, feed)))
