@@ -63,3 +63,36 @@ def test_shard_load(spark, duck_views, request, folder):
     df = D.stream_shard_load(spark, data_dir)
     assert_same_rows(df, duck_views(data_dir), D.STREAM_SHARD_LOAD_SQL)
     assert_same_order(df, duck_views(data_dir), D.STREAM_SHARD_LOAD_SQL, [0, 1, 2])
+
+
+def test_unparseable_records_on_crafted_payloads(spark):
+    from feedlens.operators.delivery import delivered_payloads, unparseable_records
+
+    # Payloads made up for the test, each with the expected verdict.
+    cases = [
+        ('{"index": 5, "title": "ok"}', "pin", False),
+        ('{"index": -5}', "pin", False),
+        ('{"index": 5, "extra": [1, 2]}', "pin", False),
+        ('{"index": 5, "downloaded": "yes"}', "pin", False),
+        ('{"ind": 5}', "pin", True),  # the post feed's key is index
+        ('{"index": "5"}', "pin", True),
+        ('{"index": 5.0}', "pin", True),
+        ('{"index": 1e3}', "pin", True),
+        ('{"index": true}', "pin", True),
+        ('{"index": null}', "pin", True),
+        ('{"index": 99999999999999999999}', "pin", True),
+        ('{}', "pin", True),
+        ('[{"index": 5}]', "pin", True),
+        ('{"index": 5, "title": "cut', "pin", True),
+        ('eyJpbmRleCI6IDV9', "pin", True),
+        ('{"ind": 7, "age": "twenty-3"}', "user", False),
+        ('{"ind": "7x"}', "user", True),
+        ('{"ind": 7}', "geo", False),
+    ]
+    messages = spark.createDataFrame(
+        [(f"studio.{feed}", 0, i, v) for i, (v, feed, _) in enumerate(cases)],
+        "topic string, partition int, offset bigint, value string",
+    )
+    records = spark.createDataFrame([], "stream string, sequence_number string, data binary")
+    got = {int(r.position) for r in unparseable_records(delivered_payloads(messages, records)).collect()}
+    assert got == {i for i, (_, _, bad) in enumerate(cases) if bad}
