@@ -98,6 +98,27 @@ def stream_category_counts_by_country(spark: SparkSession, data_dir: str) -> Dat
     return ST.category_counts(spark.table("category_pairs"))
 
 
+def stream_category_counts_within_lateness(
+    spark: SparkSession, data_dir: str, max_gap: str = "7 days", lateness: str = "1 hour"
+) -> DataFrame:
+    """Live category counts whose join state is bounded by arrival-time watermarks.
+
+    Post and location records of a post pair only if they arrive within
+    ``max_gap`` of each other; see :func:`feedlens.streaming.stateful.bounded_category_pairs`.
+    """
+    run = new_run_dir(spark, "stream_category_counts_within_lateness")
+    prepare_tables(spark, ["category_pairs_bounded"])
+    records = _records(spark, data_dir)
+    q = stream_append_table(
+        ST.bounded_category_pairs(records(), records(), max_gap, lateness),
+        "category_pairs_bounded",
+        checkpoint=f"{run}/checkpoints/category_pairs_bounded",
+        path=f"{run}/tables/category_pairs_bounded",
+    )
+    await_all({"pairs": q})
+    return ST.distinct_category_counts(spark.table("category_pairs_bounded"))
+
+
 def stream_archive_feed_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the feed topics with a stream; the archive as read back."""
     run = new_run_dir(spark, "stream_archive_feed_topics")

@@ -182,3 +182,13 @@ def test_named_stream_cleaners_match_batch(spark, sf01):
     records = spark.read.parquet(os.path.join(sf01, "stream_records.parquet"))
     for fn, feed in ((stream_clean_pin, "pin"), (stream_clean_geo, "geo"), (stream_clean_user, "user")):
         assert norm_rows(spark_rows(fn(records))) == norm_rows(spark_rows(stream_feed_clean(records, feed)))
+
+
+def test_bounded_counts_equal_exact_when_the_gap_covers_all_arrivals(spark, duck_views, sf01):
+    wide = P.stream_category_counts_within_lateness(spark, sf01, max_gap="60 days")
+    assert_same_rows(wide, duck_views(sf01), P.STREAM_CATEGORY_COUNTS_BY_COUNTRY_SQL)
+    narrow = {(r.country, r.category): r.category_count
+              for r in P.stream_category_counts_within_lateness(spark, sf01, max_gap="1 minute").collect()}
+    exact = {(r.country, r.category): r.category_count for r in wide.collect()}
+    assert all(k in exact and v <= exact[k] for k, v in narrow.items())
+    assert sum(narrow.values()) < sum(exact.values())
