@@ -116,7 +116,7 @@ def stream_category_counts_within_lateness(
         path=f"{run}/tables/category_pairs_bounded",
     )
     await_all({"pairs": q})
-    return ST.distinct_category_counts(spark.table("category_pairs_bounded"))
+    return ST.category_counts(spark.table("category_pairs_bounded"))
 
 
 def stream_archive_feed_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,8 +29,9 @@ def category_pairs(pin_records: DataFrame, geo_records: DataFrame) -> DataFrame:
     A stream-stream inner join on ``ind`` buffers both sides, so a pair forms
     whichever record arrives first. Each side is de-duplicated per post before
     the join, so the join state holds one row per distinct (post, attributes)
-    however often a post is re-sent, and duplicate triples are dropped after
-    it; repeats and retries add nothing.
+    however often a post is re-sent, and each such pair is emitted once;
+    repeats and retries add nothing. Different posts sharing a ``unique_id``
+    may emit the same triple; counts read distinct values.
     """
     posts = (
         stream_clean(pin_records, "pin")
@@ -44,13 +45,12 @@ def category_pairs(pin_records: DataFrame, geo_records: DataFrame) -> DataFrame:
         .select("ind", "country")
         .dropDuplicates(["ind", "country"])
     )
-    pairs = posts.join(places, "ind").select("country", "category", "unique_id")
-    return pairs.dropDuplicates(["country", "category", "unique_id"])
+    return posts.join(places, "ind").select("country", "category", "unique_id")
 
 
 def category_counts(pairs: DataFrame) -> DataFrame:
     """Distinct non-NULL ``unique_id`` per (country, category) from the pair table."""
-    return pairs.groupBy("country", "category").agg(F.count("unique_id").alias("category_count"))
+    return pairs.groupBy("country", "category").agg(F.count_distinct("unique_id").alias("category_count"))
 
 
 def _with_arrival(records: DataFrame, feed: str, columns) -> DataFrame:
@@ -93,8 +93,3 @@ def bounded_category_pairs(
         & (F.col("geo_arrival") <= F.col("pin_arrival") + F.expr(f"INTERVAL {max_gap}"))
     )
     return posts.join(places, window).select("country", "category", "unique_id")
-
-
-def distinct_category_counts(pairs: DataFrame) -> DataFrame:
-    """Distinct non-NULL ``unique_id`` per (country, category), repeats ignored."""
-    return pairs.groupBy("country", "category").agg(F.count_distinct("unique_id").alias("category_count"))
