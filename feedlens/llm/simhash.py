@@ -20,7 +20,9 @@ from feedlens.llm.storage import NO_ID, id_order, stored, text_key
 
 SEED = 42
 BITS = 64
-LEAF_ROWS = 20_000
+LEAF_ROWS = 100_000
+#: Leaves are cut at least this deep, so that small inputs spread over tasks as well.
+LEAST_DEPTH = 3
 STEP_BITS = 8
 PAIRS_AT_ONCE = 1 << 18
 BRUTE_PAIRS = 16
@@ -86,7 +88,7 @@ def trie_leaves(prints: DataFrame, most: int = LEAF_ROWS) -> list[tuple[int, int
                 span = 1 << (depth - at)
                 offset = (low - parent) >> (BITS - depth)
                 size = sum(sizes[offset : offset + span])
-                if size <= most:
+                if size <= most and at >= LEAST_DEPTH:
                     leaves.append((low, at))
                 elif at == depth:
                     deeper.append(low)
