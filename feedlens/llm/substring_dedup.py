@@ -161,12 +161,13 @@ def covered_spans(runs: DataFrame) -> DataFrame:
         runs.join(heads, ["anchor", "digest"])
         .filter("doc = first_doc")
         .select("anchor", "doc", "key", "start", F.posexplode("windows").alias("place", "window"))
+        .select("anchor", "window", "doc", "key", (F.col("start") + F.col("place")).alias("start"))
     )
     earliest = windows.groupBy("anchor", "window").agg(F.min("doc").alias("first_doc"))
     single = (
         windows.join(earliest, ["anchor", "window"])
         .filter("doc > first_doc")
-        .select("doc", "key", (F.col("start") + F.col("place")).alias("start"), F.lit(1).alias("n"))
+        .select("doc", "key", "start", F.lit(1).alias("n"))
     )
     return whole.unionByName(single)
 
