@@ -14,11 +14,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.operators.cleaning import clean_feed
-from feedlens.operators.insights import label_answers, nine_answers
+from feedlens.operators.insights import label_answers, nine_answers, top_category_by_country
 from feedlens.plans.feeds import ARCHIVED_FEEDS_SQL, topic_messages
 from feedlens.schemas import FEEDS
 from feedlens.sources.messages import topic_feed_raw
-from feedlens.sources.tables import new_run_dir, publish_views, write_table
+from feedlens.sources.tables import new_run_dir, publish_views, scan_view, write_table
 
 
 def clean_archived_feed(messages: DataFrame, feed: str, run_dir: str, table: str | None = None) -> DataFrame:
@@ -66,6 +66,14 @@ def batch_clean_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_archived_feed(topic_messages(spark, data_dir), "user", new_run_dir(spark, "batch_clean_authors"))
 
 
+def top_category_from_published_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's leading categories, read from the clean views that the batch publishes to other notebooks."""
+    run = new_run_dir(spark, "published_views")
+    for feed in ("pin", "geo"):
+        clean_archived_feed(topic_messages(spark, data_dir), feed, run)
+    return top_category_by_country(scan_view(spark, "pin"), scan_view(spark, "geo"))
+
+
 # Reference SQL (DuckDB dialect) for the labelled answers, appended to the clean
 # feed CTEs of either transport.
 NINE_ANSWERS_SQL = """

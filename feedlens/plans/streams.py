@@ -1,9 +1,10 @@
 """Jobs that run the stream pipelines over a data folder until the input is drained.
 
 Each job reads the folder's ``stream_records`` (or ``topic_messages``) files as
-a stream from the earliest record, with an available-now trigger, into a fresh
-run folder, and returns the resulting table. Pointed at a live source with a
-processing-time trigger, the same functions run continuously.
+a stream from the earliest record, with an available-now trigger, and returns the
+resulting table. Tables and checkpoints lie in a lasting folder per job and data
+folder: the next run, in whichever session, adds only records that are new. Pointed
+at a live source with a processing-time trigger, the same functions run continuously.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.operators import delivery, insights
-from feedlens.plans.batch import NINE_ANSWERS_SQL, clean_archived_feed
+from feedlens.plans.batch import NINE_ANSWERS_SQL
 from feedlens.plans.feeds import ARCHIVED_FEEDS_SQL, STREAMED_FEEDS_SQL, topic_messages
 from feedlens.streaming import archive as A
 from feedlens.streaming import stateful as ST
@@ -22,57 +23,64 @@ from feedlens.streaming.feeds import (
     await_all,
     file_stream,
     label_feeds,
-    prepare_tables,
-    start_feed_streams,
     stream_append_table,
+    stream_pipeline,
 )
 from feedlens.sources.archive import read_archive
-from feedlens.sources.tables import new_run_dir
+from feedlens.sources.messages import topic_feed_clean
+from feedlens.sources.tables import job_dir, new_run_dir, write_table
 
 
 def _records(spark: SparkSession, data_dir: str):
-    return lambda: file_stream(spark, data_dir, "stream_records.parquet", STREAM_RECORD_SCHEMA)
+    return lambda: file_stream(spark, f"{data_dir.rstrip('/')}/stream_records.parquet", STREAM_RECORD_SCHEMA)
 
 
 def _messages(spark: SparkSession, data_dir: str):
-    return lambda: file_stream(spark, data_dir, "topic_messages.parquet", TOPIC_MESSAGE_SCHEMA)
+    return lambda: file_stream(spark, f"{data_dir.rstrip('/')}/topic_messages.parquet", TOPIC_MESSAGE_SCHEMA)
 
 
-def run_feed_streams(spark: SparkSession, data_dir: str, feeds, job: str) -> dict[str, DataFrame]:
-    """Drain the record streams of ``feeds`` into their stream tables."""
-    run = new_run_dir(spark, job)
-    prepare_tables(spark, [STREAM_TABLE[f] for f in feeds])
-    await_all(start_feed_streams(spark, _records(spark, data_dir), run, feeds=feeds))
-    return {f: spark.table(STREAM_TABLE[f]) for f in feeds}
+def run_feed_streams(spark: SparkSession, data_dir: str, feeds) -> dict[str, DataFrame]:
+    """Bring the stream tables of ``feeds`` up to date with their record streams.
+
+    All jobs share these tables, so each record is cleaned once whichever job comes first.
+    """
+    run = job_dir(spark, "feed_streams", data_dir)
+    await_all(stream_pipeline(_records(spark, data_dir), run, feeds=feeds))
+    return {f: filled_table(spark, STREAM_TABLE[f]) for f in feeds}
+
+
+def filled_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table as the stream that just ended has left it."""
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
 
 
 def stream_clean_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_feed_streams(spark, data_dir, ["pin"], "stream_clean_posts")["pin"]
+    return run_feed_streams(spark, data_dir, ["pin"])["pin"]
 
 
 def stream_clean_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_feed_streams(spark, data_dir, ["geo"], "stream_clean_locations")["geo"]
+    return run_feed_streams(spark, data_dir, ["geo"])["geo"]
 
 
 def stream_clean_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_feed_streams(spark, data_dir, ["user"], "stream_clean_authors")["user"]
+    return run_feed_streams(spark, data_dir, ["user"])["user"]
 
 
 def stream_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three stream jobs at once; their tables stacked with a ``feed`` label."""
-    return label_feeds(run_feed_streams(spark, data_dir, ["pin", "geo", "user"], "stream_all_feeds"))
+    return label_feeds(run_feed_streams(spark, data_dir, ["pin", "geo", "user"]))
 
 
 def answers_over_streamed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine answers computed over the tables the stream jobs filled."""
-    t = run_feed_streams(spark, data_dir, ["pin", "geo", "user"], "answers_over_streamed_tables")
+    t = run_feed_streams(spark, data_dir, ["pin", "geo", "user"])
     return insights.label_answers(insights.nine_answers(t["pin"], t["geo"], t["user"], sort=False))
 
 
 def stream_deduplicate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the post feed into ``pin_unique``, each post once."""
-    run = new_run_dir(spark, "stream_deduplicate_posts")
-    prepare_tables(spark, ["pin_unique"])
+    run = job_dir(spark, "stream_deduplicate_posts", data_dir)
     q = stream_append_table(
         ST.deduplicated_posts(_records(spark, data_dir)()),
         "pin_unique",
@@ -80,13 +88,12 @@ def stream_deduplicate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
         path=f"{run}/tables/pin_unique",
     )
     await_all({"pin": q})
-    return spark.table("pin_unique")
+    return filled_table(spark, "pin_unique")
 
 
 def stream_category_counts_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live distinct-post counts per (country, category) from the two streams."""
-    run = new_run_dir(spark, "stream_category_counts_by_country")
-    prepare_tables(spark, ["category_pairs"])
+    run = job_dir(spark, "stream_category_counts_by_country", data_dir)
     records = _records(spark, data_dir)
     q = stream_append_table(
         ST.category_pairs(records(), records()),
@@ -95,33 +102,12 @@ def stream_category_counts_by_country(spark: SparkSession, data_dir: str) -> Dat
         path=f"{run}/tables/category_pairs",
     )
     await_all({"pairs": q})
-    return ST.category_counts(spark.table("category_pairs"))
-
-
-def stream_category_counts_within_lateness(
-    spark: SparkSession, data_dir: str, max_gap: str = "7 days", lateness: str = "1 hour"
-) -> DataFrame:
-    """Live category counts whose join state is bounded by arrival-time watermarks.
-
-    Post and location records of a post pair only if they arrive within
-    ``max_gap`` of each other; see :func:`feedlens.streaming.stateful.bounded_category_pairs`.
-    """
-    run = new_run_dir(spark, "stream_category_counts_within_lateness")
-    prepare_tables(spark, ["category_pairs_bounded"])
-    records = _records(spark, data_dir)
-    q = stream_append_table(
-        ST.bounded_category_pairs(records(), records(), max_gap, lateness),
-        "category_pairs_bounded",
-        checkpoint=f"{run}/checkpoints/category_pairs_bounded",
-        path=f"{run}/tables/category_pairs_bounded",
-    )
-    await_all({"pairs": q})
-    return ST.category_counts(spark.table("category_pairs_bounded"))
+    return ST.category_counts(filled_table(spark, "category_pairs"))
 
 
 def stream_archive_feed_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the feed topics with a stream; the archive as read back."""
-    run = new_run_dir(spark, "stream_archive_feed_topics")
+    run = job_dir(spark, "stream_archive_feed_topics", data_dir)
     q = A.stream_archive_topics(_messages(spark, data_dir)(), f"{run}/topics", f"{run}/checkpoints/archive")
     await_all({"archive": q})
     return read_archive(spark, f"{run}/topics")
@@ -129,17 +115,19 @@ def stream_archive_feed_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_clean_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the archive messages not yet cleaned; the three tables, labelled."""
-    run = new_run_dir(spark, "incremental_clean_archive")
-    prepare_tables(spark, A.INCREMENTAL_TABLE.values())
+    run = job_dir(spark, "incremental_clean_archive", data_dir)
     await_all(A.start_incremental_clean(_messages(spark, data_dir), run))
-    return label_feeds({f: spark.table(t) for f, t in A.INCREMENTAL_TABLE.items()})
+    return label_feeds({f: filled_table(spark, t) for f, t in A.INCREMENTAL_TABLE.items()})
 
 
 def compare_batch_and_stream_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-post row counts that differ between the archive and stream post tables."""
-    run = new_run_dir(spark, "compare_batch_and_stream_posts")
-    batch_pin = clean_archived_feed(topic_messages(spark, data_dir), "pin", run)
-    stream_pin = run_feed_streams(spark, data_dir, ["pin"], "compare_batch_and_stream_posts")["pin"]
+    archived = topic_feed_clean(topic_messages(spark, data_dir), "pin", columns=["ind"])
+    batch_pin = write_table(archived, "pin_compared", new_run_dir(spark, "compare_batch_and_stream_posts"))
+    run = job_dir(spark, "compare_batch_and_stream_posts", data_dir)
+    tables = {"pin": "pin_stream_compared"}
+    await_all(stream_pipeline(_records(spark, data_dir), run, feeds=["pin"], tables=tables))
+    stream_pin = filled_table(spark, tables["pin"])
     return delivery.compare_batch_and_stream(batch_pin, stream_pin)
 
 

@@ -8,7 +8,7 @@ also supports schema inference, as interactive notebooks use it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.schemas import FEED_TOPIC_PATTERN
@@ -20,6 +20,19 @@ LINE_SEP = "\n"
 NULL_LINE = "null"
 
 
+def to_line(value: Column) -> Column:
+    """A value as one line: itself, or a JSON string where that would break or be misread."""
+    quoted = F.to_json(F.struct(value.alias("v")))
+    odd = value.rlike(r'[\r\n]|^"|^null$|^$')
+    return F.when(value.isNull(), NULL_LINE).when(odd, quoted.substr(F.lit(6), F.length(quoted) - 6)).otherwise(value)
+
+
+def from_line(line: Column) -> Column:
+    """The value that :func:`to_line` stored."""
+    quoted = F.from_json(F.concat(F.lit('{"v":'), line, F.lit("}")), "v string")["v"]
+    return F.when(line.startswith('"'), quoted).when(line != NULL_LINE, line)
+
+
 def feed_topic_messages(messages: DataFrame, pattern: str = FEED_TOPIC_PATTERN) -> DataFrame:
     """Messages whose topic matches ``pattern`` (anchored, case-sensitive regex)."""
     return messages.where(F.col("topic").rlike(pattern))
@@ -36,7 +49,7 @@ def archive_layout(messages: DataFrame, records_per_file: int = 1_000_000) -> Da
     return (
         messages.repartition("topic", "partition", group)
         .sortWithinPartitions("topic", "partition", "offset")
-        .select(F.coalesce(F.col("value"), F.lit(NULL_LINE)).alias("value"), "topic", "partition")
+        .select(to_line(F.col("value")).alias("value"), "topic", "partition")
     )
 
 
@@ -51,12 +64,10 @@ def archive_topics(
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
     """Archived messages as (topic, partition, value), values byte for byte.
 
-    Values are single-line texts; a stored ``null`` line is a message without a
-    value.
+    A stored ``null`` line is a message without a value.
     """
     df = spark.read.option("lineSep", LINE_SEP).text(root)
-    value = F.when(F.col("value") != NULL_LINE, F.col("value"))
-    return df.select("topic", F.col("partition").cast("int").alias("partition"), value.alias("value"))
+    return df.select("topic", F.col("partition").cast("int").alias("partition"), from_line(F.col("value")).alias("value"))
 
 
 def scan_json_topic(spark: SparkSession, path: str, schema=None) -> DataFrame:

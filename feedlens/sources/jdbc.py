@@ -33,10 +33,3 @@ def scan_jdbc(
         numPartitions=partitions,
         properties=dict(properties or {}),
     )
-
-
-def column_bounds(spark: SparkSession, url: str, table: str, column: str, properties: dict | None = None) -> tuple:
-    """Smallest and largest value of ``column``, computed by the database."""
-    query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
-    row = spark.read.jdbc(url, query, properties=dict(properties or {})).first()
-    return row[0], row[1]

@@ -8,23 +8,28 @@ files; the catalog entry is what gets replaced.
 
 from __future__ import annotations
 
+import hashlib
+import re
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for tables and checkpoints.
 
     Taken from ``spark.checkpoint.dir``, or else from the checkpoint folder set
-    on the running context. When neither is set, a ``checkpoints`` folder under
-    the session's warehouse (shared storage on a cluster) is set as the
-    context's checkpoint folder and used.
+    on the running context. When neither is set, a session on a single machine
+    uses a ``checkpoints`` folder under its warehouse; on a cluster this is an
+    error, because machines may not share that folder.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         sc.setCheckpointDir(warehouse.rstrip("/") + "/checkpoints")
         root = sc.getCheckpointDir()
@@ -37,19 +42,26 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/{stamp}-{uuid.uuid4().hex[:10]}"
 
 
-def write_table(df: DataFrame, name: str, path: str, fmt: str = "parquet", partition_by=()) -> DataFrame:
-    """Write ``df`` to ``path`` and (re)register it as table ``name``.
+def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The lasting folder of ``job`` over ``data_dir``, where a later run finds its tables and checkpoints."""
+    return f"{work_root(spark)}/{job}/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
 
-    The old catalog entry is replaced; its files are left to the retention
-    policy of the storage. Returns the table as read back, which cuts the
-    lineage so later steps never recompute the input.
+
+def write_table(df: DataFrame, name: str, path: str, fmt: str = "parquet") -> DataFrame:
+    """Write ``df`` to the new folder ``path``, then point table ``name`` at it.
+
+    The old table answers until all files are written, also if the write fails.
+    Its files are left to the retention policy of the storage. Returns the table
+    as read back, which cuts the lineage so later steps never recompute the input.
     """
-    spark = df.sparkSession
-    writer = df.write.mode("overwrite").format(fmt).option("path", path)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    df.write.format(fmt).save(path)
+    return point_table_at(df.sparkSession, name, path, df.schema, fmt)
+
+
+def point_table_at(spark: SparkSession, name: str, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """Make ``name`` the table stored at ``path``, which may still be empty."""
     forget_table(spark, name)
-    writer.saveAsTable(name)
+    spark.catalog.createTable(name, path=path, source=fmt, schema=schema)
     return spark.table(f"`{name}`")
 
 
@@ -81,11 +93,9 @@ def scan_view(spark: SparkSession, name: str) -> DataFrame:
 def scan_table_path(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
     """Load a stored table by path in any supported format."""
     reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(path)
+    return (reader.schema(schema) if schema is not None else reader).load(path)
 
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return scan_table_path(spark, f"{data_dir.rstrip('/')}/{name}.parquet")

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlens.schemas import FEED_TOPIC_PATTERN, FEEDS
-from feedlens.sources.archive import LINE_SEP, NULL_LINE, feed_topic_messages
+from feedlens.sources.archive import LINE_SEP, feed_topic_messages, from_line, to_line
 from feedlens.sources.messages import topic_feed_clean
 from feedlens.streaming.feeds import stream_append_table
 
@@ -25,7 +25,7 @@ def stream_archive_topics(
     position, so a restart archives each later message exactly once.
     """
     rows = feed_topic_messages(messages, pattern).select(
-        F.coalesce(F.col("value"), F.lit(NULL_LINE)).alias("value"), "topic", "partition"
+        to_line(F.col("value")).alias("value"), "topic", "partition"
     )
     return (
         rows.writeStream.format("text")
@@ -62,7 +62,7 @@ def archive_stream(spark: SparkSession, root: str, options: dict | None = None)
         .options(**(options or {}))
         .load(root)
     )
-    return lines.select("topic", "partition", F.when(F.col("value") != NULL_LINE, F.col("value")).alias("value"))
+    return lines.select("topic", "partition", from_line(F.col("value")).alias("value"))
 
 
 def start_incremental_clean(

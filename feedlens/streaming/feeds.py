@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedlens.schemas import CLEAN_SCHEMA, FEEDS
 from feedlens.sources.messages import stream_feed_clean, stream_feed_raw
-from feedlens.sources.tables import forget_table
+from feedlens.sources.tables import point_table_at
 
 # Transport schemas of record streams and topic messages.
 STREAM_RECORD_SCHEMA = T.StructType(
@@ -57,14 +57,15 @@ def stream_source(
     return reader.load(path) if path is not None else reader.load()
 
 
-def file_stream(spark: SparkSession, folder: str, file_glob: str, schema, fmt: str = "parquet", options=None) -> DataFrame:
-    """Stream the files of ``folder`` whose names match ``file_glob``, oldest first.
+def file_stream(spark: SparkSession, path: str, schema, fmt: str = "parquet", options=None) -> DataFrame:
+    """Stream a stored table, be it a single file or a folder of part files, oldest first.
 
-    New matching files are picked up by later micro-batches; the checkpoint
-    records which files were already read.
+    New part files are picked up by later micro-batches; the checkpoint records
+    which files were already read. The last character of the path is given as a
+    pattern, since Spark streams a plain path only if it is a folder.
     """
-    opts = {"pathGlobFilter": file_glob, **(options or {})}
-    return stream_source(spark, fmt, folder, schema, opts)
+    path = path.rstrip("/")
+    return stream_source(spark, fmt, f"{path[:-1]}[{path[-1]}]", schema, options)
 
 
 def stream_decode(records: DataFrame, feed: str) -> DataFrame:
@@ -99,8 +100,10 @@ def stream_append_table(
 
     ``trigger`` is passed to ``DataStreamWriter.trigger``; the default processes
     what is available and stops. Use ``{"processingTime": "1 minute"}`` for a
-    job that keeps running.
+    job that keeps running. In a new session the catalog may not know the table,
+    or know it elsewhere; it is then pointed at ``path``, rows already there included.
     """
+    point_table_at(df.sparkSession, table, path, df.schema, fmt)
     writer = (
         df.writeStream.outputMode("append")
         .format(fmt)
@@ -112,8 +115,7 @@ def stream_append_table(
     return writer.toTable(table)
 
 
-def start_feed_streams(
-    spark: SparkSession,
+def stream_pipeline(
     open_source,
     run_dir: str,
     feeds=FEEDS,
@@ -139,17 +141,6 @@ def start_feed_streams(
     return queries
 
 
-def stream_pipeline(
-    spark: SparkSession, open_source, run_dir: str, trigger: dict | None = None
-) -> dict[str, StreamingQuery]:
-    """Start source, decode, clean and sink for all three feeds.
-
-    Tables ``pin_stream``, ``geo_stream`` and ``user_stream`` are written under
-    ``run_dir/tables`` with checkpoints under ``run_dir/checkpoints``.
-    """
-    return start_feed_streams(spark, open_source, run_dir, trigger=trigger)
-
-
 def await_all(queries: dict[str, StreamingQuery]) -> None:
     """Wait for queries started with an available-now trigger to finish."""
     for q in queries.values():
@@ -175,9 +166,3 @@ def label_feeds(tables: dict[str, DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
-
-
-def prepare_tables(spark: SparkSession, names) -> None:
-    """Drop catalog entries left by earlier runs so new sinks bind to new folders."""
-    for name in names:
-        forget_table(spark, name)

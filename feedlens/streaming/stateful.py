@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.operators.cleaning import clean_feed
-from feedlens.sources.messages import raw_fields, stream_feed_raw
+from feedlens.sources.messages import stream_feed_clean
 from feedlens.streaming.feeds import stream_clean
 
 
@@ -34,13 +33,13 @@ def category_pairs(pin_records: DataFrame, geo_records: DataFrame) -> DataFrame:
     may emit the same triple; counts read distinct values.
     """
     posts = (
-        stream_clean(pin_records, "pin")
+        stream_feed_clean(pin_records, "pin", ["ind", "category", "unique_id"])
         .where(F.col("ind").isNotNull())
         .select("ind", "category", "unique_id")
         .dropDuplicates(["ind", "category", "unique_id"])
     )
     places = (
-        stream_clean(geo_records, "geo")
+        stream_feed_clean(geo_records, "geo", ["ind", "country"])
         .where(F.col("ind").isNotNull())
         .select("ind", "country")
         .dropDuplicates(["ind", "country"])
@@ -51,45 +50,3 @@ def category_pairs(pin_records: DataFrame, geo_records: DataFrame) -> DataFrame:
 def category_counts(pairs: DataFrame) -> DataFrame:
     """Distinct non-NULL ``unique_id`` per (country, category) from the pair table."""
     return pairs.groupBy("country", "category").agg(F.count_distinct("unique_id").alias("category_count"))
-
-
-def _with_arrival(records: DataFrame, feed: str, columns) -> DataFrame:
-    """Clean ``columns`` of one feed plus the record's arrival time as ``arrival``."""
-    raw = stream_feed_raw(
-        records, feed, keep={"arrival": F.col("approximate_arrival_timestamp").cast("timestamp")},
-        fields=raw_fields(feed, columns),
-    )
-    return clean_feed(feed, raw, carry=["arrival"], columns=columns)
-
-
-def bounded_category_pairs(
-    pin_records: DataFrame, geo_records: DataFrame, max_gap: str = "7 days", lateness: str = "1 hour"
-) -> DataFrame:
-    """(country, category, unique_id) of post and location records arriving close together.
-
-    A post's records pair only when they arrive within ``max_gap`` of each
-    other. With arrival-time watermarks (``lateness`` behind the latest
-    arrival) Spark can then drop join state older than ``max_gap``, so state
-    stays bounded by the traffic of that period. Pairs whose records arrive
-    further apart are not formed: this trades completeness for bounded state,
-    unlike :func:`category_pairs`. Repeats may be emitted; counts read them as
-    distinct values.
-    """
-    posts = (
-        _with_arrival(pin_records, "pin", ["ind", "category", "unique_id"])
-        .where(F.col("ind").isNotNull())
-        .withColumnRenamed("arrival", "pin_arrival")
-        .withWatermark("pin_arrival", lateness)
-    )
-    places = (
-        _with_arrival(geo_records, "geo", ["ind", "country"])
-        .where(F.col("ind").isNotNull())
-        .select(F.col("ind").alias("geo_ind"), "country", F.col("arrival").alias("geo_arrival"))
-        .withWatermark("geo_arrival", lateness)
-    )
-    window = (
-        (F.col("ind") == F.col("geo_ind"))
-        & (F.col("geo_arrival") >= F.col("pin_arrival") - F.expr(f"INTERVAL {max_gap}"))
-        & (F.col("geo_arrival") <= F.col("pin_arrival") + F.expr(f"INTERVAL {max_gap}"))
-    )
-    return posts.join(places, window).select("country", "category", "unique_id")

@@ -20,9 +20,8 @@ from feedlens.streaming.feeds import (
     TOPIC_MESSAGE_SCHEMA,
     await_all,
     file_stream,
-    prepare_tables,
-    start_feed_streams,
     stream_append_table,
+    stream_pipeline,
 )
 
 CASES = [
@@ -64,18 +63,17 @@ def test_stream_restart_appends_each_record_once(spark, sf01):
     landing = tempfile.mkdtemp(prefix="feedlens-landing-")
     run = new_run_dir(spark, "test_restart")
     tables = {"pin": "pin_restart", "geo": "geo_restart", "user": "user_restart"}
-    prepare_tables(spark, tables.values())
 
     def source():
-        return file_stream(spark, landing, "*.parquet", STREAM_RECORD_SCHEMA, options={"maxFilesPerTrigger": "1"})
+        return file_stream(spark, landing, STREAM_RECORD_SCHEMA, options={"maxFilesPerTrigger": "1"})
 
     for i, path in enumerate(slices):
         os.link(path, os.path.join(landing, os.path.basename(path)))
-        await_all(start_feed_streams(spark, source, run, tables=tables))
+        await_all(stream_pipeline(source, run, tables=tables))
         if i == 0:
             # A run with nothing new adds nothing.
             before = {f: spark.table(t).count() for f, t in tables.items()}
-            await_all(start_feed_streams(spark, source, run, tables=tables))
+            await_all(stream_pipeline(source, run, tables=tables))
             assert before == {f: spark.table(t).count() for f, t in tables.items()}
     records = spark.read.parquet(os.path.join(sf01, "stream_records.parquet"))
     for feed, table in tables.items():
@@ -105,10 +103,9 @@ def test_dedup_and_counts_survive_restart(spark, sf01):
     slices = split_into_files(os.path.join(sf01, "stream_records.parquet"), "parquet", 2)
     landing = tempfile.mkdtemp(prefix="feedlens-landing-")
     run = new_run_dir(spark, "test_stateful_restart")
-    prepare_tables(spark, ["pin_unique_t", "pairs_t"])
 
     def source():
-        return file_stream(spark, landing, "*.parquet", STREAM_RECORD_SCHEMA)
+        return file_stream(spark, landing, STREAM_RECORD_SCHEMA)
 
     for path in slices + slices[:1]:
         name = os.path.basename(path)
@@ -133,10 +130,9 @@ def test_incremental_archive_runs_add_only_new_messages(spark, sf01):
     landing = tempfile.mkdtemp(prefix="feedlens-landing-")
     run = new_run_dir(spark, "test_incremental")
     tables = {"pin": "pin_inc_t", "geo": "geo_inc_t", "user": "user_inc_t"}
-    prepare_tables(spark, tables.values())
 
     def source():
-        return file_stream(spark, landing, "*.parquet", TOPIC_MESSAGE_SCHEMA)
+        return file_stream(spark, landing, TOPIC_MESSAGE_SCHEMA)
 
     for path in slices:
         os.link(path, os.path.join(landing, os.path.basename(path)))
@@ -152,7 +148,7 @@ def test_stream_archive_restart(spark, odd):
     run = new_run_dir(spark, "test_stream_archive")
     for path in slices:
         os.link(path, os.path.join(landing, os.path.basename(path)))
-        q = A.stream_archive_topics(file_stream(spark, landing, "*.parquet", TOPIC_MESSAGE_SCHEMA),
+        q = A.stream_archive_topics(file_stream(spark, landing, TOPIC_MESSAGE_SCHEMA),
                                     f"{run}/topics", f"{run}/checkpoint")
         await_all({"a": q})
     from feedlens.sources.archive import read_archive
@@ -170,7 +166,6 @@ def test_incremental_clean_from_json_lines_archive(spark, odd):
     messages = spark.read.parquet(os.path.join(odd, "topic_messages.parquet"))
     archive_topics(messages, f"{run}/topics")
     tables = {"pin": "pin_arch_t", "geo": "geo_arch_t", "user": "user_arch_t"}
-    prepare_tables(spark, tables.values())
     await_all(A.start_incremental_clean(lambda: A.archive_stream(spark, f"{run}/topics"), run, tables=tables))
     for feed, table in tables.items():
         assert norm_rows(spark_rows(spark.table(table))) == norm_rows(spark_rows(topic_feed_clean(messages, feed)))
@@ -184,11 +179,38 @@ def test_named_stream_cleaners_match_batch(spark, sf01):
         assert norm_rows(spark_rows(fn(records))) == norm_rows(spark_rows(stream_feed_clean(records, feed)))
 
 
-def test_bounded_counts_equal_exact_when_the_gap_covers_all_arrivals(spark, duck_views, sf01):
-    wide = P.stream_category_counts_within_lateness(spark, sf01, max_gap="60 days")
-    assert_same_rows(wide, duck_views(sf01), P.STREAM_CATEGORY_COUNTS_BY_COUNTRY_SQL)
-    narrow = {(r.country, r.category): r.category_count
-              for r in P.stream_category_counts_within_lateness(spark, sf01, max_gap="1 minute").collect()}
-    exact = {(r.country, r.category): r.category_count for r in wide.collect()}
-    assert all(k in exact and v <= exact[k] for k, v in narrow.items())
-    assert sum(narrow.values()) < sum(exact.values())
+def add_part(data_dir: str, name: str, part, number: int) -> None:
+    folder = os.path.join(data_dir, f"{name}.parquet")
+    os.makedirs(folder, exist_ok=True)
+    pq.write_table(part, os.path.join(folder, f"part-{number}.parquet"))
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
+def test_jobs_read_folders_of_part_files_and_resume(spark, duck_views, sf01, job, sql):
+    """Three part files first, then a fourth: the second run of the job completes the first one's result."""
+    data_dir = tempfile.mkdtemp(prefix="feedlens-parts-")
+    tables = {n: pq.read_table(os.path.join(sf01, f"{n}.parquet")) for n in ("stream_records", "topic_messages")}
+    for name, table in tables.items():
+        step = -(-table.num_rows // 4)
+        for i in range(3):
+            add_part(data_dir, name, table.slice(i * step, step), i)
+    first = job(spark, data_dir).count()
+    for name, table in tables.items():
+        add_part(data_dir, name, table.slice(3 * -(-table.num_rows // 4)), 3)
+    again = job(spark, data_dir)
+    assert_same_rows(again, duck_views(sf01), sql)
+    assert first > 0
+
+
+def test_second_run_reads_only_new_files(spark, sf01):
+    from feedlens.sources.tables import job_dir
+
+    data_dir = tempfile.mkdtemp(prefix="feedlens-parts-")
+    table = pq.read_table(os.path.join(sf01, "topic_messages.parquet"))
+    add_part(data_dir, "topic_messages", table.slice(0, 100), 0)
+    P.incremental_clean_archive(spark, data_dir)
+    add_part(data_dir, "topic_messages", table.slice(100, 50), 1)
+    P.incremental_clean_archive(spark, data_dir)
+    sources = os.path.join(job_dir(spark, "incremental_clean_archive", data_dir).removeprefix("file:"), "checkpoints", "pin_incremental", "sources", "0")
+    batches = [open(os.path.join(sources, str(i))).read() for i in range(2)]
+    assert "part-0" in batches[0] and "part-1" in batches[1] and "part-0" not in batches[1]
