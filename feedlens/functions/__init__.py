@@ -16,7 +16,6 @@ from feedlens.functions.json import (
     format_wall_clock,
     parse_json_records,
     row_struct,
-    serialize_json_records,
     to_json_text,
 )
 
@@ -33,7 +32,6 @@ __all__ = [
     "parse_json_records",
     "parse_timestamp",
     "row_struct",
-    "serialize_json_records",
     "strip_marker",
     "to_json_text",
 ]

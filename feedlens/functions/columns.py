@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedlens.schemas import AGE_BANDS, SAVE_LOCATION_MARKER, TIMESTAMP_PATTERN
 
 # Digits, an optional decimal part and an optional k (thousand) or M (million).
-_COUNT_SHAPE = r"^[0-9]+(\.[0-9]+)?[kM]?$"
+_COUNT_SHAPE = r"^[0-9]+(\.[0-9]+)?[kM]?\z"
 _SUFFIX_DIGITS = {"k": 3, "M": 6}
 
 

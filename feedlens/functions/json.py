@@ -9,9 +9,6 @@ from pyspark.sql import types as T
 # Writer options: keep NULL fields as explicit nulls.
 JSON_WRITE_OPTIONS = {"ignoreNullFields": "false"}
 
-WALL_CLOCK = "yyyy-MM-dd'T'HH:mm:ss"
-WALL_CLOCK_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-
 
 def parse_json_records(
     df: DataFrame,
@@ -31,7 +28,7 @@ def parse_json_records(
     """
     keep = keep or {}
     carried = [(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in keep.items()]
-    parsed = F.from_json(F.col(column), schema, options or {})
+    parsed = json_object(F.col(column), schema, options)
     # The record's fields come out of a one-element generator rather than a
     # projection, so filters on them (such as the not-NULL key filter a join
     # infers) stay above it instead of being rewritten into a second parse.
@@ -39,15 +36,27 @@ def parse_json_records(
     return df.select(*carried, F.inline(F.array(parsed)), *added)
 
 
+def json_object(text: Column, schema: T.StructType, options: dict | None = None) -> Column:
+    """The fields of a text that is exactly one JSON object; NULL for any other text.
+
+    Spark's parser stops after the first value. The text is therefore parsed as
+    the only element of an array with a marker behind it, which trailing text,
+    a second object or a missing bracket would hide. A text that closes the array
+    itself shows by further keys.
+    """
+    whole = F.concat(F.lit('{"r":['), text, F.lit('],"e":1}'))
+    around = T.StructType([T.StructField("r", T.ArrayType(schema)), T.StructField("e", T.IntegerType())])
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **(options or {})}
+    closed = text.contains("]") & (F.size(F.json_object_keys(whole)) != 2)
+    parsed = F.array(F.from_json(whole, around, strict))
+    only = F.transform(parsed, lambda p: F.when((p["e"] == 1) & (F.size(p["r"]) == 1) & ~closed, F.get(p["r"], 0)))
+    return F.get(only, 0)
+
+
 def format_wall_clock(c: Column) -> Column:
-    """Timestamp as ``yyyy-MM-ddTHH:mm:ss``, with ``.ffffff`` only if needed."""
-    micros = F.date_format(c, "SSSSSS")
-    return F.when(
-        c.isNotNull(),
-        F.when(micros == "000000", F.date_format(c, WALL_CLOCK)).otherwise(
-            F.date_format(c, WALL_CLOCK_MICROS)
-        ),
-    )
+    """Timestamp as ``yyyy-MM-ddTHH:mm:ss``, with ``.ffffff`` only if needed; zone-free ones keep their clock."""
+    text = F.replace(c.cast("string"), F.lit(" "), F.lit("T"))
+    return F.when(text.contains("."), F.rpad(text, 26, "0")).otherwise(text)
 
 
 def row_struct(df: DataFrame) -> Column:
@@ -68,11 +77,6 @@ def to_json_text(c: Column) -> Column:
     return F.to_json(c, JSON_WRITE_OPTIONS)
 
 
-def serialize_json_records(df: DataFrame, column: str = "row_json") -> DataFrame:
-    """Add one JSON object per row: field names kept, nulls explicit."""
-    return df.withColumn(column, to_json_text(row_struct(df)))
-
-
 def base64_text(c: Column) -> Column:
     """Standard base64 with padding and no line breaks."""
     return F.regexp_replace(F.base64(c), r"[\r\n]", "")

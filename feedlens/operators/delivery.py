@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlens.functions.columns import decode_bytes
+from feedlens.functions.json import json_object
 from feedlens.schemas import FEED_TOPIC_PATTERN
 
 
@@ -89,7 +90,7 @@ def unparseable_records(payloads: DataFrame) -> DataFrame:
     base64 text and truncated JSON all qualify; extra or mistyped other fields
     do not.
     """
-    keys = F.from_json(F.col("payload"), _KEY_SCHEMA)
+    keys = json_object(F.col("payload"), _KEY_SCHEMA)
     key = F.when(F.col("feed") == "pin", keys["index"]).otherwise(keys["ind"])
     return payloads.where(key.isNull()).select("source", "name", "position", "payload")
 

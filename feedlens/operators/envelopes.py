@@ -71,20 +71,15 @@ def encode_stream_envelopes(sources: dict[str, DataFrame], base64: bool = False)
     return _union(frames)
 
 
-def batch_stream_envelopes(records: DataFrame, max_records: int = 500, rows_per_bucket: int = 1_000_000) -> DataFrame:
+def batch_stream_envelopes(records: DataFrame, max_records: int = 500) -> DataFrame:
     """Pack stream records into put envelopes of 1 to ``max_records`` entries.
 
-    Records of a stream are hashed into buckets of about ``rows_per_bucket``
-    rows (the bucket count comes from a per-stream count joined back, not from
-    the driver); inside a bucket a row number cuts envelopes. The numbering is
-    ordered by the record's own fields, so a retried task rebuilds the same
-    envelopes and every record lands in exactly one of them.
+    Records are numbered within their stream and input split, and the number
+    cuts envelopes. A split's size is bounded, so no task gathers a whole stream.
+    The numbering is ordered by the record's own fields, so a retried task
+    rebuilds the same envelopes and every record lands in exactly one of them.
     """
-    totals = records.groupBy("stream").agg(F.count(F.lit(1)).alias("_n"))
-    buckets = F.greatest(F.lit(1), F.ceil(F.col("_n") / rows_per_bucket)).cast("bigint")
-    rows = records.join(totals, "stream").withColumn(
-        "_bucket", F.pmod(F.xxhash64("shard_id", "sequence_number"), buckets)
-    )
+    rows = records.withColumn("_bucket", F.spark_partition_id())
     order = Window.partitionBy("stream", "_bucket").orderBy("shard_id", "sequence_number", "partition_key", "data")
     rows = rows.withColumn("_chunk", F.floor((F.row_number().over(order) - 1) / max_records))
     entry = F.struct(base64_text(F.col("data")).alias("Data"), F.col("partition_key").alias("PartitionKey"))
@@ -95,6 +90,9 @@ def batch_stream_envelopes(records: DataFrame, max_records: int = 500, rows_per_
     return grouped.select("stream", "n_records", to_json_text(body).alias("envelope"))
 
 
+MAX_MEAN = 100
+
+
 def poisson_copies(key: Column, seed: int, mean: float) -> Column:
     """Copy count drawn from Poisson(``mean``), fixed by (``seed``, ``key``).
 
@@ -104,6 +102,8 @@ def poisson_copies(key: Column, seed: int, mean: float) -> Column:
     """
     if mean < 0:
         raise ValueError("mean must be non-negative")
+    if mean > MAX_MEAN:
+        raise ValueError(f"mean must be at most {MAX_MEAN}: the expression has a term per possible count")
     if mean == 0:
         return F.lit(0)
     u = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 53)).cast("double") / float(1 << 53)

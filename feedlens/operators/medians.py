@@ -17,6 +17,8 @@ DEFAULT_ACCURACY = 10000
 # group never holds more than 2**16 buckets (32-bit values) nor more than 2**16
 # distinct values inside the chosen bucket.
 _BUCKET_BITS = 16
+# The bucket of NULL: beyond that of any 64-bit value.
+_NO_BUCKET = 1 << 48
 
 
 def approx_median_by(df: DataFrame, keys, column: str, alias: str, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
@@ -68,9 +70,11 @@ def lower_median_from_histogram(hist: DataFrame, keys, alias: str) -> DataFrame:
     fields = ", ".join(f"_g.`{k}` AS `{k}`" for k in keys)
     query = f"""
     WITH hist AS (
-        -- NULL values stay (bucket NULL, never counted) so that a group
-        -- without values still reaches the end, as one row with a NULL median.
-        SELECT named_struct({group}) AS _g, _v, shiftright(_v, {_BUCKET_BITS}) AS _b, sum(_c) AS _c
+        -- NULL values stay (in a last bucket that is never counted) so that a
+        -- group without values still reaches the end, as one row with a NULL
+        -- median. The bucket is never NULL, so both uses of this table are the
+        -- same to Spark, and it is computed once.
+        SELECT named_struct({group}) AS _g, _v, coalesce(shiftright(_v, {_BUCKET_BITS}), {_NO_BUCKET}) AS _b, sum(_c) AS _c
         FROM {{hist}}
         GROUP BY 1, 2, 3
     ),
@@ -79,10 +83,10 @@ def lower_median_from_histogram(hist: DataFrame, keys, alias: str) -> DataFrame:
     ),
     ranked AS (
         SELECT _g, _b, _bc,
-               sum(IF(_b IS NULL, NULL, _bc)) OVER (PARTITION BY _g ORDER BY _b ASC NULLS LAST
+               sum(IF(_b = {_NO_BUCKET}, NULL, _bc)) OVER (PARTITION BY _g ORDER BY _b
                                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _cum,
-               coalesce(sum(IF(_b IS NULL, NULL, _bc)) OVER (PARTITION BY _g), 0) AS _total,
-               row_number() OVER (PARTITION BY _g ORDER BY _b ASC NULLS LAST) AS _rank
+               coalesce(sum(IF(_b = {_NO_BUCKET}, NULL, _bc)) OVER (PARTITION BY _g), 0) AS _total,
+               row_number() OVER (PARTITION BY _g ORDER BY _b) AS _rank
         FROM coarse
     ),
     chosen AS (
@@ -90,14 +94,14 @@ def lower_median_from_histogram(hist: DataFrame, keys, alias: str) -> DataFrame:
         -- group with nothing counted) one row whose NULL bucket matches no value.
         SELECT _g, IF(_total = 0, NULL, _b) AS _b, _cum - _bc AS _before, floor((_total + 1) / 2) AS _target
         FROM ranked
-        WHERE (_b IS NOT NULL AND _cum - _bc < floor((_total + 1) / 2) AND floor((_total + 1) / 2) <= _cum)
+        WHERE (_b <> {_NO_BUCKET} AND _cum - _bc < floor((_total + 1) / 2) AND floor((_total + 1) / 2) <= _cum)
            OR (_total = 0 AND _rank = 1)
     ),
     fine AS (
         SELECT c._g, c._b, h._v, h._c, c._target,
                c._before + sum(h._c) OVER (PARTITION BY c._g ORDER BY h._v
                                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _cum
-        FROM chosen c LEFT JOIN (SELECT * FROM hist WHERE _b IS NOT NULL) h ON c._g = h._g AND c._b = h._b
+        FROM chosen c LEFT JOIN hist h ON c._g = h._g AND c._b = h._b
     )
     SELECT {fields}, CAST(_v AS INT) AS `{alias}`
     FROM fine

@@ -132,3 +132,43 @@ def test_cleaners_keep_row_counts_and_do_not_shuffle(spark, sf01):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "Exchange" not in plan
         assert "Python" not in plan
+
+
+def test_only_whole_json_objects_are_parsed(spark):
+    """Damaged payloads made up for the test: nothing but one JSON object counts."""
+    from pyspark.sql import functions as F
+
+    from feedlens.functions.json import json_object
+
+    good = ['{"index": 5}', ' {"index": 5, "x": [1, {"y": "]"}]} ', '{"index": 5, "x": "y"}']
+    bad = ['{"index":5} junk', '{"index":5}{"index":6}', '{"index":5},{"index":6}', "{'index':5}", '{"index":5', '[{"index":5}]',
+           '{"index":5}],"x":[1', '{"index":5}],"r":[{"index":6}', "null", "", "5", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(good + bad)], "i int, t string")
+    got = {r.i: r.v for r in df.select("i", json_object(F.col("t"), _schema("index long"))["index"].alias("v")).collect()}
+    assert [got[i] for i in range(len(good + bad))] == [5] * len(good) + [None] * len(bad)
+
+
+def _schema(text):
+    from pyspark.sql import types as T
+
+    return T._parse_datatype_string(text)
+
+
+def test_counts_with_a_line_break_are_null(spark):
+    from pyspark.sql import functions as F
+
+    from feedlens.functions.columns import parse_abbreviated_count
+
+    assert spark.range(1).select(parse_abbreviated_count(F.lit("25k\n"))).first()[0] is None
+
+
+def test_failed_write_leaves_the_old_table(spark):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from feedlens.sources.tables import new_run_dir, write_table
+
+    write_table(spark.range(3), "kept_t", new_run_dir(spark, "test_kept"))
+    with pytest.raises(Exception, match="broken"):
+        write_table(spark.range(3).select(F.raise_error(F.lit("broken")).cast("long").alias("id")), "kept_t", new_run_dir(spark, "test_kept"))
+    assert spark.table("kept_t").count() == 3

@@ -80,17 +80,17 @@ def test_json_rows_read_back_to_source_rows(spark, sf01):
 
 
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
-@pytest.mark.parametrize("max_records,rows_per_bucket", [(500, 1_000_000), (7, 100)])
-def test_batch_stream_envelopes_laws(spark, request, folder, max_records, rows_per_bucket):
+@pytest.mark.parametrize("max_records", [500, 7])
+def test_batch_stream_envelopes_laws(spark, request, folder, max_records):
     sf01 = request.getfixturevalue(folder)
     recs = stream_records(spark, sf01)
-    out = envelopes.batch_stream_envelopes(recs, max_records, rows_per_bucket).collect()
+    out = envelopes.batch_stream_envelopes(recs, max_records).collect()
     got = Counter()
     per_stream = Counter()
     for r in out:
         body = json.loads(r.envelope)
         assert body["StreamName"] == r.stream
-        assert 1 <= r.n_records <= max_records == max_records
+        assert 1 <= r.n_records <= max_records
         assert len(body["Records"]) == r.n_records
         per_stream[r.stream] += r.n_records
         for e in body["Records"]:
@@ -151,3 +151,34 @@ def test_inferred_archive_scan(spark, sf001):
     assert {"index", "ind", "country", "first_name", "topic", "partition"} <= set(df.columns)
     n = topic_messages(spark, sf001).where(F.col("topic").rlike(r"^studio\.(pin|geo|user)$")).count()
     assert df.count() == n
+
+
+def test_large_means_are_refused():
+    with pytest.raises(ValueError, match="at most"):
+        envelopes.poisson_copies(F.lit(1), 0, 700)
+
+
+def test_zone_free_timestamps_keep_their_clock_in_any_zone(spark):
+    from feedlens.functions.json import format_wall_clock
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    df = spark.sql("SELECT timestamp_ntz'2020-03-08 02:30:00' AS a, timestamp_ntz'2020-03-08 02:30:00.0205' AS b")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = df.select(format_wall_clock(F.col("a")), format_wall_clock(F.col("b"))).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(row) == ("2020-03-08T02:30:00", "2020-03-08T02:30:00.020500")
+
+
+def test_archive_returns_every_value_unchanged(spark):
+    """Values made up to break a line-based archive."""
+    from feedlens.sources.archive import archive_topics, read_archive
+    from feedlens.sources.tables import new_run_dir
+
+    values = ['{"index": 1}', "two\nlines", "a\r\nb", "null", "", None, '"quoted"', '"half', "tab\tback\\slash", "é\u2028x"]
+    rows = [("studio.pin", 0, i, v) for i, v in enumerate(values)]
+    root = new_run_dir(spark, "test_archive_values")
+    archive_topics(spark.createDataFrame(rows, "topic string, partition int, offset long, value string"), root)
+    assert Counter(r.value for r in read_archive(spark, root).collect()) == Counter(values)
+    assert spark.read.option("lineSep", "\n").text(root).count() == len(values)

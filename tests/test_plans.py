@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 from pyspark.sql import DataFrame
@@ -33,3 +34,11 @@ def test_plan_has_no_python_and_no_hint(spark, sf001, name, job):
 
 def test_every_job_is_checked():
     assert len(jobs()) >= 40
+
+
+@pytest.mark.parametrize("job", [questions.median_followers_by_age_group, questions.median_followers_by_join_year])
+def test_medians_join_authors_and_posts_once(spark, sf01, job):
+    df = job(spark, sf01)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"Join \[ind#", final)) == 1, final
