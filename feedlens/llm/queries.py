@@ -109,12 +109,15 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     found = scan_secrets(read_source(spark, data_dir, "documents"))
     clear = F.filter("secrets", lambda s: s.order <= len(BASE))
 
+    def number(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long")
+
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
     return found.select(
         "doc_id",
-        *(F.size(F.filter("secrets", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k, *_ in BASE),
+        *(number(kind).alias(f"n_{kind}") for kind, *_ in BASE),
         F.sha2(listed(clear), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
