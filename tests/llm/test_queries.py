@@ -8,14 +8,14 @@ import re
 from feedlens.llm import queries
 
 
-def test_secret_digest(spark, sf001):
-    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
+def test_secret_digest(spark, sf01):
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf01}/documents.parquet").collect()}
     patterns = {
         "assign": (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
         "access": (r"AKIA[A-Z0-9]+", 0, 20),
         "hex": (r"[0-9a-f]+", 0, 24),
     }
-    rows = queries.find_secrets(spark, sf001).collect()
+    rows = queries.find_secrets(spark, sf01).collect()
     assert len(rows) == len(texts) and any(r.n_hex for r in rows)
     for r in rows:
         spans = [
