@@ -61,7 +61,7 @@ MORE = (
     Notice("creative-commons", "licensed under a creative commons attribution license", "creative commons attribution"),
     Notice("public-domain", "free and unencumbered software released into the public domain", "released into the public domain"),
     Notice("all-rights-reserved", "copyright all rights reserved", "all rights reserved"),
-)
+)
 
 
 def indexed_words(docs: DataFrame, words: list[str], id_col: str, text_col: str) -> DataFrame:
@@ -135,5 +135,5 @@ def scan_licenses(docs: DataFrame, more: tuple[Notice, ...] = MORE, id_col: str
     rest = rows.filter(F.size("hits") == 0).select(
         F.col("id").alias(id_col), "n_words", F.lit(0).cast("long").alias("n_base"), none.alias("first_word"), none.alias("last_word"),
         F.lit("").alias("base_labels"), F.lit("").alias("labels"), F.lit(0.0).alias("score"),
-    )
+    )
     return found.unionByName(rest)

@@ -68,7 +68,7 @@ def completed_candidates(parts: DataFrame, scope_chars: int) -> DataFrame:
     stretch = F.floor(F.col("start") / scope_chars)
     wanted = parts.filter(F.col("kind").isin(*COMPLETED_BY)).withColumn("scope", F.explode(F.sequence(
         F.floor((F.col("start") - scope_chars) / scope_chars) - 1, F.floor((F.col("end") + scope_chars) / scope_chars)
-    )))
+    )))
     wanted = wanted.withColumn("by", F.explode(F.create_map(*(x for k, by in COMPLETED_BY.items() for x in (F.lit(k), F.array(*map(F.lit, by)))))[F.col("kind")]))
     there = parts.groupBy("row", stretch.alias("scope"), F.col("kind").alias("by")).agg(F.min("start").alias("from"), F.max("end").alias("to"))
     near = wanted.join(there, ["row", "scope", "by"]).filter(
