@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from feedlens.sources.tables import new_run_dir
 
 NO_ID = 2**63 - 1
+BITMAP_BITS = 1 << 15
+MAX_BITMAPS = 1 << 14
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
@@ -35,3 +37,21 @@ def text_key(text_col: str) -> Column:
 def without_placeholder(column: str) -> Column:
     """The id behind :func:`id_order`; null where a row has none."""
     return F.when(F.col(column) < NO_ID, F.col(column))
+
+
+def split_by_membership(rows: DataFrame, column: str, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose ``column`` may occur in ``members``, and those where it certainly doesn't.
+
+    Only the first part needs a join with ``members``. Hashes of the members are
+    set in bitmaps, which are broadcast: 16 bits a member, 64 MB at most. More
+    members than that fill the bitmaps, so more rows count as possible ones;
+    none is lost. ``members`` is read twice and should be a stored table.
+    """
+    bitmaps = min(MAX_BITMAPS, 1 << (16 * members.count() // BITMAP_BITS).bit_length())
+    cell = F.pmod(F.xxhash64(column), F.lit(bitmaps * BITMAP_BITS)) + 1
+    bucket, bit = F.bitmap_bucket_number(cell), F.bitmap_bit_position(cell)
+    maps = members.groupBy(bucket.alias("__bucket")).agg(F.bitmap_construct_agg(bit).alias("__bits"))
+    byte = F.conv(F.hex(F.substring("__bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    possible = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    marked = rows.withColumn("__bucket", bucket).join(F.broadcast(maps), "__bucket", "left").withColumn("__possible", possible)
+    return tuple(marked.filter(F.col("__possible") == side).select(*rows.columns) for side in (True, False))

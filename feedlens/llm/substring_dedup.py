@@ -13,6 +13,8 @@ windows share an anchor and neighbouring windows mostly do too.
 2. The remaining runs are grouped exactly: whole runs first, which folds
    thousands of copies into one row before any shuffle, then single windows
    where runs under the same anchor differ.
+3. Texts with repeated passages are joined with the places to cut. All others
+   pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.storage import id_order, stored, text_key
+from feedlens.llm.storage import id_order, split_by_membership, stored, text_key, without_placeholder
 from feedlens.llm.words import NOT_SPACE, chunks, mix, split_words, window_hashes, window_starts
 
 LONGEST_RUN = 64
@@ -156,9 +158,11 @@ def covered_spans(runs: DataFrame) -> DataFrame:
         .select("doc", "key", "start", "n")
     )
     differing = first.groupBy("anchor").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).filter("a <> b")
-    heads = first.join(differing.select("anchor"), "anchor")
+    differing = stored(differing.select("anchor"), "differing_passages")
+    heads = first.join(differing, "anchor")
+    compared, _ = split_by_membership(runs, "anchor", differing)
     windows = (
-        runs.join(heads, ["anchor", "digest"])
+        compared.join(heads, ["anchor", "digest"])
         .filter("doc = first_doc")
         .select("anchor", "doc", "key", "start", F.posexplode("windows").alias("place", "window"))
         .select("anchor", "window", "doc", "key", (F.col("start") + F.col("place")).alias("start"))
@@ -196,11 +200,9 @@ def remove_repeated_passages(
     width_bits = min(max_sketch_bits, max(16, (4 * size // BYTES_PER_ANCHOR).bit_length()))
     sketch = sketch_anchors(source, length, width_bits)
     runs = stored(repeated_runs(source, length, width_bits, sketch), "repeated_passages")
-    spans = (
-        covered_spans(runs)
-        .groupBy("doc", "key")
-        .agg(F.collect_list(F.struct("start", "n")).cast(SPANS).alias("spans"))
-    )
+    spans = covered_spans(runs).groupBy("doc", "key").agg(F.collect_list(F.struct("start", "n")).cast(SPANS).alias("spans"))
+    spans = stored(spans, "repeated_spans")
+    repeating, unique = split_by_membership(source, "doc", spans)
     id_type = docs.schema[id_col].dataType
 
     def cut(batches):
@@ -229,8 +231,8 @@ def remove_repeated_passages(
             )
 
     return (
-        source.withColumn("id", F.when(F.col("doc") < 2**63 - 1, F.col("doc")).cast(id_type))
-        .join(spans, ["doc", "key"], "left")
-        .select("id", "text", "spans")
+        repeating.join(spans, ["doc", "key"], "left")
+        .unionByName(unique.withColumn("spans", F.lit(None).cast(SPANS)))
+        .select(without_placeholder("doc").cast(id_type).alias("id"), "text", "spans")
         .mapInArrow(cut, f"`{id_col}` {id_type.simpleString()}, n_words long, n_removed long, kept_text string")
     )
