@@ -149,11 +149,16 @@ def repeated_runs(docs: DataFrame, length: int, width_bits: int, sketch: np.ndar
 
 
 def covered_spans(runs: DataFrame) -> DataFrame:
-    """Windows of each document that a document with a smaller id also holds, as (start, count)."""
-    first = runs.groupBy("anchor", "digest").agg(F.min("doc").alias("first_doc"))
+    """Windows of each document that a document with a smaller id also holds, as (start, count).
+
+    First owners are stored before they are joined, so that both sides of the join
+    are plain shuffles: Spark then splits a passage that very many documents share.
+    """
+    owners = F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc")
+    first = stored(runs.groupBy("anchor", "digest").agg(*owners), "first_runs")
     whole = (
         runs.select("anchor", "digest", "doc", "key", "start", "n")
-        .join(first, ["anchor", "digest"])
+        .join(first.filter("first_doc < last_doc"), ["anchor", "digest"])
         .filter("doc > first_doc")
         .select("doc", "key", "start", "n")
     )
@@ -167,7 +172,7 @@ def covered_spans(runs: DataFrame) -> DataFrame:
         .select("anchor", "doc", "key", "start", F.posexplode("windows").alias("place", "window"))
         .select("anchor", "window", "doc", "key", (F.col("start") + F.col("place")).alias("start"))
     )
-    earliest = windows.groupBy("anchor", "window").agg(F.min("doc").alias("first_doc"))
+    earliest = stored(windows.groupBy("anchor", "window").agg(*owners).filter("first_doc < last_doc"), "first_windows")
     single = (
         windows.join(earliest, ["anchor", "window"])
         .filter("doc > first_doc")
