@@ -10,6 +10,7 @@ at a live source with a processing-time trigger, the same functions run continuo
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from feedlens.operators import delivery, insights
 from feedlens.plans.batch import NINE_ANSWERS_SQL
@@ -25,6 +26,7 @@ from feedlens.streaming.feeds import (
     label_feeds,
     stream_append_table,
     stream_pipeline,
+    stream_source,
 )
 from feedlens.sources.archive import read_archive
 from feedlens.sources.messages import topic_feed_clean
@@ -55,6 +57,11 @@ def filled_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def _append(stream: DataFrame, table: str, run: str) -> StreamingQuery:
+    """Append ``stream`` to ``table``, with files and checkpoint in the job's folder ``run``."""
+    return stream_append_table(stream, table, checkpoint=f"{run}/checkpoints/{table}", path=f"{run}/tables/{table}")
+
+
 def stream_clean_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_feed_streams(spark, data_dir, ["pin"])["pin"]
 
@@ -81,28 +88,24 @@ def answers_over_streamed_tables(spark: SparkSession, data_dir: str) -> DataFram
 def stream_deduplicate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the post feed into ``pin_unique``, each post once."""
     run = job_dir(spark, "stream_deduplicate_posts", data_dir)
-    q = stream_append_table(
-        ST.deduplicated_posts(_records(spark, data_dir)()),
-        "pin_unique",
-        checkpoint=f"{run}/checkpoints/pin_unique",
-        path=f"{run}/tables/pin_unique",
-    )
+    q = _append(ST.deduplicated_posts(_records(spark, data_dir)()), "pin_unique", run)
     await_all({"pin": q})
     return filled_table(spark, "pin_unique")
 
 
 def stream_category_counts_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live distinct-post counts per (country, category) from the two streams."""
+    """Live distinct-post counts per (country, category) from the two streams.
+
+    One stream joins posts and locations, a second one keeps the counts of what
+    the first has joined. Neither goes over old records again.
+    """
     run = job_dir(spark, "stream_category_counts_by_country", data_dir)
     records = _records(spark, data_dir)
-    q = stream_append_table(
-        ST.category_pairs(records(), records()),
-        "category_pairs",
-        checkpoint=f"{run}/checkpoints/category_pairs",
-        path=f"{run}/tables/category_pairs",
-    )
-    await_all({"pairs": q})
-    return ST.category_counts(filled_table(spark, "category_pairs"))
+    pairs = ST.category_pairs(records(), records())
+    await_all({"pairs": _append(pairs, "category_pairs", run)})
+    joined = stream_source(spark, "parquet", f"{run}/tables/category_pairs", pairs.schema)
+    await_all({"counts": _append(ST.count_updates(joined), "category_count_updates", run)})
+    return ST.category_counts(filled_table(spark, "category_count_updates"))
 
 
 def stream_archive_feed_topics(spark: SparkSession, data_dir: str) -> DataFrame:

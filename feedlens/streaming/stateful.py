@@ -9,12 +9,17 @@ the RocksDB state store provider.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from feedlens.sources.messages import stream_feed_clean
 from feedlens.streaming.feeds import stream_clean
 
+#: A busy (country, category) is counted in this many parts, each with a state of its own.
+COUNT_PARTS = 32
+
 
 def deduplicated_posts(records: DataFrame) -> DataFrame:
     """Clean post records, each ``ind`` emitted the first time it is seen."""
@@ -30,7 +35,7 @@ def category_pairs(pin_records: DataFrame, geo_records: DataFrame) -> DataFrame:
     the join, so the join state holds one row per distinct (post, attributes)
     however often a post is re-sent, and each such pair is emitted once;
     repeats and retries add nothing. Different posts sharing a ``unique_id``
-    may emit the same triple; counts read distinct values.
+    may emit the same triple; :func:`count_updates` counts it once.
     """
     posts = (
         stream_feed_clean(pin_records, "pin", ["ind", "category", "unique_id"])
@@ -47,6 +52,35 @@ def category_pairs(pin_records: DataFrame, geo_records: DataFrame) -> DataFrame:
     return posts.join(places, "ind").select("country", "category", "unique_id")
 
 
-def category_counts(pairs: DataFrame) -> DataFrame:
-    """Distinct non-NULL ``unique_id`` per (country, category) from the pair table."""
-    return pairs.groupBy("country", "category").agg(F.count_distinct("unique_id").alias("category_count"))
+def count_updates(pairs: DataFrame) -> DataFrame:
+    """Running counts from a stream of :func:`category_pairs` rows.
+
+    Every micro-batch emits the new count of each group part that it changed:
+    (country, category, part, category_count). A triple counts the first time it
+    is seen; one without ``unique_id`` only makes its group known.
+    """
+    part = F.pmod(F.xxhash64("unique_id"), F.lit(COUNT_PARTS)).cast("int")
+    seen_first = pairs.dropDuplicates(["country", "category", "unique_id"]).withColumn("part", part)
+
+    def add(key, frames, state):
+        count = state.get[0] if state.exists else 0
+        count += sum(int(frame["unique_id"].notna().sum()) for frame in frames)
+        state.update((count,))
+        yield pd.DataFrame({"country": [key[0]], "category": [key[1]], "part": [key[2]], "category_count": [count]})
+
+    return seen_first.groupBy("country", "category", "part").applyInPandasWithState(
+        add,
+        "country string, category string, part int, category_count long",
+        "category_count long",
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+
+
+def category_counts(updates: DataFrame) -> DataFrame:
+    """Distinct non-NULL ``unique_id`` per (country, category) as of the latest :func:`count_updates`.
+
+    Counts only grow, so the largest one of a part is its latest.
+    """
+    latest = updates.groupBy("country", "category", "part").agg(F.max("category_count").alias("category_count"))
+    return latest.groupBy("country", "category").agg(F.sum("category_count").alias("category_count"))

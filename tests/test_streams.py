@@ -22,6 +22,7 @@ from feedlens.streaming.feeds import (
     file_stream,
     stream_append_table,
     stream_pipeline,
+    stream_source,
 )
 
 CASES = [
@@ -100,6 +101,9 @@ def test_batch_equals_stream_on_same_payloads(spark, sf01):
 
 
 def test_dedup_and_counts_survive_restart(spark, sf01):
+    """After every restart the stored counts are those of all records so far, repeated ones counted once."""
+    from feedlens.operators.insights import distinct_posts_by_country_category
+
     slices = split_into_files(os.path.join(sf01, "stream_records.parquet"), "parquet", 2)
     landing = tempfile.mkdtemp(prefix="feedlens-landing-")
     run = new_run_dir(spark, "test_stateful_restart")
@@ -114,15 +118,26 @@ def test_dedup_and_counts_survive_restart(spark, sf01):
         q1 = stream_append_table(ST.deduplicated_posts(source()), "pin_unique_t", f"{run}/c1", f"{run}/t1")
         q2 = stream_append_table(ST.category_pairs(source(), source()), "pairs_t", f"{run}/c2", f"{run}/t2")
         await_all({"a": q1, "b": q2})
+        joined = stream_source(spark, "parquet", f"{run}/t2", spark.table("pairs_t").schema, {"maxFilesPerTrigger": "2"})
+        await_all({"c": stream_append_table(ST.count_updates(joined), "counts_t", f"{run}/c3", f"{run}/t3")})
+        spark.catalog.refreshTable("counts_t")
+        so_far = spark.read.parquet(landing)
+        want = distinct_posts_by_country_category(stream_feed_clean(so_far, "pin"), stream_feed_clean(so_far, "geo"))
+        assert norm_rows(spark_rows(ST.category_counts(spark.table("counts_t")))) == norm_rows(spark_rows(want))
     unique = spark.table("pin_unique_t")
     assert unique.count() == unique.select("ind").distinct().count()
     records = spark.read.parquet(os.path.join(sf01, "stream_records.parquet"))
     pins = stream_feed_clean(records, "pin").where(F.col("ind").isNotNull())
     assert unique.count() == pins.select("ind").distinct().count()
-    from feedlens.operators.insights import distinct_posts_by_country_category
 
-    want = distinct_posts_by_country_category(pins, stream_feed_clean(records, "geo"))
-    assert norm_rows(spark_rows(ST.category_counts(spark.table("pairs_t")))) == norm_rows(spark_rows(want))
+
+def test_category_counts_of_an_empty_stream(spark, sf01):
+    data_dir = tempfile.mkdtemp(prefix="feedlens-parts-")
+    os.makedirs(os.path.join(data_dir, "stream_records.parquet"))
+    assert P.stream_category_counts_by_country(spark, data_dir).count() == 0
+    table = pq.read_table(os.path.join(sf01, "stream_records.parquet"))
+    add_part(data_dir, "stream_records", table.slice(0, 0), 0)
+    assert P.stream_category_counts_by_country(spark, data_dir).count() == 0
 
 
 def test_incremental_archive_runs_add_only_new_messages(spark, sf01):
