@@ -120,3 +120,16 @@ def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert mixing.mix_documents(none).count() == sharding.shard_documents(none).count() == 0
     assert connected_components(none.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b"))).count() == 0
+
+
+def test_rows_without_a_member_skip_the_join(spark):
+    from feedlens.llm.storage import split_by_membership
+
+    rows = spark.createDataFrame([(i if i % 50 else None, "x") for i in range(5000)], "doc long, other string")
+    members = spark.createDataFrame([(i,) for i in range(1, 5000, 7)], "doc long")
+    possible, absent = split_by_membership(rows, "doc", members)
+    assert possible.columns == absent.columns == rows.columns
+    assert sorted(possible.unionAll(absent).collect(), key=str) == sorted(rows.collect(), key=str)
+    assert absent.join(members, "doc").count() == 0
+    assert absent.count() > 3500
+    assert split_by_membership(rows, "doc", members.limit(0))[1].count() == 5000
