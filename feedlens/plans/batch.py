@@ -30,17 +30,22 @@ def clean_archived_feed(messages: DataFrame, feed: str, run_dir: str, table: str
     return clean
 
 
+def publish_clean_feeds(messages: DataFrame, run_dir: str) -> dict[str, DataFrame]:
+    """Clean and store all three feeds and publish their views."""
+    # The three feeds are independent jobs; submitting them together lets their
+    # tasks share the cluster instead of running one after another.
+    with ThreadPoolExecutor(max_workers=len(FEEDS)) as pool:
+        tables = pool.map(lambda feed: clean_archived_feed(messages, feed, run_dir), FEEDS)
+        return dict(zip(FEEDS, tables))
+
+
 def batch_pipeline(spark: SparkSession, messages: DataFrame, run_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
     """Clean all three feeds into tables and answer the nine questions.
 
     Returns the clean tables and the labelled answers, stored as table
     ``answers``.
     """
-    # The three feeds are independent jobs; submitting them together lets their
-    # tasks share the cluster instead of running one after another.
-    with ThreadPoolExecutor(max_workers=len(FEEDS)) as pool:
-        tables = pool.map(lambda feed: clean_archived_feed(messages, feed, run_dir), FEEDS)
-        clean = dict(zip(FEEDS, tables))
+    clean = publish_clean_feeds(messages, run_dir)
     answers = label_answers(nine_answers(clean["pin"], clean["geo"], clean["user"], sort=False))
     return clean, write_table(answers, "answers", f"{run_dir}/answers")
 

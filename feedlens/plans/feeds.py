@@ -116,12 +116,15 @@ geo_raw AS (
         json_extract_string(v, '$.country') AS country
     FROM rec WHERE topic = 'studio.geo'
 ),
-geo AS (
-    SELECT ind, country, [latitude, longitude] AS coordinates,
+geo_meta AS (
+    SELECT "partition", "offset", msg_ts, ind, country, [latitude, longitude] AS coordinates,
         CASE WHEN regexp_full_match(ts_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
              THEN try_strptime(ts_text, '%Y-%m-%dT%H:%M:%S') END AS "timestamp"
     FROM geo_raw
 ),
+geo AS (
+    SELECT ind, country, coordinates, "timestamp" FROM geo_meta
+),
 user_raw AS (
     SELECT "partition", "offset", msg_ts,
         CASE WHEN json_type(v, '$.ind') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(v, '$.ind') AS BIGINT) END AS ind,

@@ -57,9 +57,9 @@ def filled_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def _append(stream: DataFrame, table: str, run: str) -> StreamingQuery:
+def _append(stream: DataFrame, table: str, run: str, trigger: dict | None = None) -> StreamingQuery:
     """Append ``stream`` to ``table``, with files and checkpoint in the job's folder ``run``."""
-    return stream_append_table(stream, table, checkpoint=f"{run}/checkpoints/{table}", path=f"{run}/tables/{table}")
+    return stream_append_table(stream, table, f"{run}/checkpoints/{table}", f"{run}/tables/{table}", trigger)
 
 
 def stream_clean_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +104,33 @@ def stream_category_counts_by_country(spark: SparkSession, data_dir: str) -> Dat
     pairs = ST.category_pairs(records(), records())
     await_all({"pairs": _append(pairs, "category_pairs", run)})
     joined = stream_source(spark, "parquet", f"{run}/tables/category_pairs", pairs.schema)
-    await_all({"counts": _append(ST.count_updates(joined), "category_count_updates", run)})
-    return ST.category_counts(filled_table(spark, "category_count_updates"))
+    group = ["country", "category"]
+    await_all({"counts": _append(ST.count_updates(joined, group, "unique_id"), "category_count_updates", run)})
+    return ST.latest_counts(filled_table(spark, "category_count_updates"), group, "category_count")
+
+
+def start_trending_categories(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start counting the posts of each hour and category into table ``trending_category_updates``.
+
+    With a trigger such as ``{"processingTime": "1 minute"}`` it runs until stopped;
+    by default it takes what is available. :func:`trending_categories` reads the result,
+    also while it runs.
+    """
+    run = job_dir(spark, "stream_trending_categories", data_dir)
+    updates = ST.count_updates(ST.hourly_posts(_records(spark, data_dir)()), ["hour_start", "category"], "ind")
+    return _append(updates, "trending_category_updates", run, trigger)
+
+
+def trending_categories(spark: SparkSession) -> DataFrame:
+    """Posts per hour and category so far, each with its change from the hour before."""
+    updates = filled_table(spark, "trending_category_updates")
+    return ST.hourly_change(ST.latest_counts(updates, ["hour_start", "category"], "posts"))
+
+
+def stream_trending_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per hour and category and what each category gained, brought up to date from the post stream."""
+    await_all({"trending": start_trending_categories(spark, data_dir)})
+    return trending_categories(spark)
 
 
 def stream_archive_feed_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,6 +191,16 @@ STREAM_CATEGORY_COUNTS_BY_COUNTRY_SQL = STREAMED_FEEDS_SQL + """
 SELECT country, category, count(DISTINCT unique_id) AS category_count FROM pin_geo GROUP BY country, category
 """
 
+STREAM_TRENDING_CATEGORIES_SQL = STREAMED_FEEDS_SQL + """
+, hourly AS (
+    SELECT date_trunc('hour', msg_ts) AS hour_start, category, count(DISTINCT ind) AS posts
+    FROM pin_meta WHERE ind IS NOT NULL GROUP BY ALL
+)
+SELECT h.hour_start, h.category, h.posts, h.posts - coalesce(b.posts, 0) AS change
+FROM hourly h LEFT JOIN hourly b
+  ON b.hour_start = h.hour_start - INTERVAL 1 HOUR AND b.category IS NOT DISTINCT FROM h.category
+"""
+
 STREAM_ARCHIVE_FEED_TOPICS_SQL = r"""
 SELECT topic, "partition", value FROM topic_messages WHERE regexp_full_match(topic, 'studio\.(pin|geo|user)')
 """

@@ -84,10 +84,11 @@ def topic_feed_clean(messages: DataFrame, feed: str, with_metadata: bool = False
     return _clean(topic_feed_raw(messages, feed, with_metadata, fields), feed, carry, columns)
 
 
-def stream_feed_clean(records: DataFrame, feed: str, columns=None) -> DataFrame:
+def stream_feed_clean(records: DataFrame, feed: str, columns=None, with_metadata: bool = False) -> DataFrame:
     """Clean records of ``feed`` from stream records (batch or streaming)."""
     fields = None if columns is None else raw_fields(feed, columns)
-    return _clean(stream_feed_raw(records, feed, fields=fields), feed, [], columns)
+    keep = STREAM_METADATA if with_metadata else {}
+    return _clean(stream_feed_raw(records, feed, keep, fields), feed, list(keep), columns)
 
 
 def decode_stream_payloads(records: DataFrame, feed: str = "pin") -> DataFrame:

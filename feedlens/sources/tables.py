@@ -47,14 +47,18 @@ def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     return f"{work_root(spark)}/{job}/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
 
 
-def write_table(df: DataFrame, name: str, path: str, fmt: str = "parquet") -> DataFrame:
+def write_table(df: DataFrame, name: str, path: str, fmt: str = "parquet", partition_by=()) -> DataFrame:
     """Write ``df`` to the new folder ``path``, then point table ``name`` at it.
 
+    With ``partition_by``, the rows of each value of these columns get a folder of their own.
+
     The old table answers until all files are written, also if the write fails.
     Its files are left to the retention policy of the storage. Returns the table
     as read back, which cuts the lineage so later steps never recompute the input.
     """
-    df.write.format(fmt).save(path)
+    if partition_by:
+        df = df.repartition(*partition_by)
+    df.write.format(fmt).partitionBy(*partition_by).save(path)
     return point_table_at(df.sparkSession, name, path, df.schema, fmt)
 
 

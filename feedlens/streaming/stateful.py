@@ -1,7 +1,7 @@
-"""Stream jobs that keep state: post deduplication and live category counts.
+"""Stream jobs that keep state: post deduplication, live and hourly category counts.
 
 State lives in the query's checkpoint (the state store), so a restart resumes
-without losing or repeating records. Neither job bounds its state with a
+without losing or repeating records. No job bounds its state with a
 watermark, because their results must hold however late a record comes; the
 state grows with the number of distinct posts. On a cluster, run them with
 the RocksDB state store provider.
@@ -10,14 +10,14 @@ the RocksDB state store provider.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from feedlens.sources.messages import stream_feed_clean
 from feedlens.streaming.feeds import stream_clean
 
-#: A busy (country, category) is counted in this many parts, each with a state of its own.
+#: A busy group is counted in this many parts, each with a state of its own.
 COUNT_PARTS = 32
 
 
@@ -52,35 +52,51 @@ def category_pairs(pin_records: DataFrame, geo_records: DataFrame) -> DataFrame:
     return posts.join(places, "ind").select("country", "category", "unique_id")
 
 
-def count_updates(pairs: DataFrame) -> DataFrame:
-    """Running counts from a stream of :func:`category_pairs` rows.
+def hourly_posts(records: DataFrame) -> DataFrame:
+    """The hour of arrival, category and id of every readable post record."""
+    posts = stream_feed_clean(records, "pin", ["ind", "category"], with_metadata=True)
+    hour = F.date_trunc("hour", "rec_arrival").cast("timestamp_ntz").alias("hour_start")
+    return posts.where(F.col("ind").isNotNull()).select(hour, "category", "ind")
 
-    Every micro-batch emits the new count of each group part that it changed:
-    (country, category, part, category_count). A triple counts the first time it
-    is seen; one without ``unique_id`` only makes its group known.
+
+def count_updates(rows: DataFrame, group: list[str], member: str) -> DataFrame:
+    """Running counts of the distinct non-NULL ``member`` values per ``group``, from a stream.
+
+    Every micro-batch emits the new ``count`` of each group ``part`` that it changed.
+    A value counts the first time it is seen in its group; NULL only makes the group known.
     """
-    part = F.pmod(F.xxhash64("unique_id"), F.lit(COUNT_PARTS)).cast("int")
-    seen_first = pairs.dropDuplicates(["country", "category", "unique_id"]).withColumn("part", part)
+    part = F.pmod(F.xxhash64(member), F.lit(COUNT_PARTS)).cast("int")
+    seen_first = rows.dropDuplicates([*group, member]).withColumn("part", part)
+    keys = [*group, "part"]
 
     def add(key, frames, state):
         count = state.get[0] if state.exists else 0
-        count += sum(int(frame["unique_id"].notna().sum()) for frame in frames)
+        count += sum(int(frame[member].notna().sum()) for frame in frames)
         state.update((count,))
-        yield pd.DataFrame({"country": [key[0]], "category": [key[1]], "part": [key[2]], "category_count": [count]})
+        yield pd.DataFrame({**{name: [value] for name, value in zip(keys, key)}, "count": [count]})
 
-    return seen_first.groupBy("country", "category", "part").applyInPandasWithState(
+    return seen_first.groupBy(*keys).applyInPandasWithState(
         add,
-        "country string, category string, part int, category_count long",
-        "category_count long",
+        seen_first.select(*keys, F.lit(0).cast("long").alias("count")).schema,
+        "count long",
         "append",
         GroupStateTimeout.NoTimeout,
     )
 
 
-def category_counts(updates: DataFrame) -> DataFrame:
-    """Distinct non-NULL ``unique_id`` per (country, category) as of the latest :func:`count_updates`.
+def latest_counts(updates: DataFrame, group: list[str], name: str) -> DataFrame:
+    """The count per ``group`` as of the latest :func:`count_updates`, as column ``name``.
 
     Counts only grow, so the largest one of a part is its latest.
     """
-    latest = updates.groupBy("country", "category", "part").agg(F.max("category_count").alias("category_count"))
-    return latest.groupBy("country", "category").agg(F.sum("category_count").alias("category_count"))
+    parts = updates.groupBy(*group, "part").agg(F.max("count").alias("count"))
+    return parts.groupBy(*group).agg(F.sum("count").alias(name))
+
+
+def hourly_change(counts: DataFrame) -> DataFrame:
+    """Posts per hour and category with the change from the hour just before (0 if it had none)."""
+    by_hour = Window.partitionBy("category").orderBy("hour_start")
+    one_hour = F.expr("INTERVAL 1 HOUR")
+    follows = F.lag("hour_start").over(by_hour) == F.col("hour_start") - one_hour
+    before = F.when(follows, F.lag("posts").over(by_hour)).otherwise(0)
+    return counts.select("hour_start", "category", "posts", (F.col("posts") - before).alias("change"))

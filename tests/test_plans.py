@@ -8,13 +8,13 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from feedlens.plans import batch, columns, delivery, ingest, questions, steps
+from feedlens.plans import batch, columns, delivery, ingest, questions, recovery, steps, trends
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
 def jobs():
     found = []
-    for module in (questions, columns, delivery, ingest, steps, batch):
+    for module in (questions, columns, delivery, ingest, steps, batch, trends, recovery):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             returns_frame = inspect.signature(fn).return_annotation in ("DataFrame", DataFrame)

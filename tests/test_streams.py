@@ -33,6 +33,7 @@ CASES = [
     (P.answers_over_streamed_tables, P.ANSWERS_OVER_STREAMED_TABLES_SQL),
     (P.stream_deduplicate_posts, P.STREAM_DEDUPLICATE_POSTS_SQL),
     (P.stream_category_counts_by_country, P.STREAM_CATEGORY_COUNTS_BY_COUNTRY_SQL),
+    (P.stream_trending_categories, P.STREAM_TRENDING_CATEGORIES_SQL),
     (P.stream_archive_feed_topics, P.STREAM_ARCHIVE_FEED_TOPICS_SQL),
     (P.incremental_clean_archive, P.INCREMENTAL_CLEAN_ARCHIVE_SQL),
     (P.compare_batch_and_stream_posts, P.COMPARE_BATCH_AND_STREAM_POSTS_SQL),
@@ -107,6 +108,7 @@ def test_dedup_and_counts_survive_restart(spark, sf01):
     slices = split_into_files(os.path.join(sf01, "stream_records.parquet"), "parquet", 2)
     landing = tempfile.mkdtemp(prefix="feedlens-landing-")
     run = new_run_dir(spark, "test_stateful_restart")
+    group = ["country", "category"]
 
     def source():
         return file_stream(spark, landing, STREAM_RECORD_SCHEMA)
@@ -119,11 +121,11 @@ def test_dedup_and_counts_survive_restart(spark, sf01):
         q2 = stream_append_table(ST.category_pairs(source(), source()), "pairs_t", f"{run}/c2", f"{run}/t2")
         await_all({"a": q1, "b": q2})
         joined = stream_source(spark, "parquet", f"{run}/t2", spark.table("pairs_t").schema, {"maxFilesPerTrigger": "2"})
-        await_all({"c": stream_append_table(ST.count_updates(joined), "counts_t", f"{run}/c3", f"{run}/t3")})
+        await_all({"c": stream_append_table(ST.count_updates(joined, group, "unique_id"), "counts_t", f"{run}/c3", f"{run}/t3")})
         spark.catalog.refreshTable("counts_t")
         so_far = spark.read.parquet(landing)
         want = distinct_posts_by_country_category(stream_feed_clean(so_far, "pin"), stream_feed_clean(so_far, "geo"))
-        assert norm_rows(spark_rows(ST.category_counts(spark.table("counts_t")))) == norm_rows(spark_rows(want))
+        assert norm_rows(spark_rows(ST.latest_counts(spark.table("counts_t"), group, "category_count"))) == norm_rows(spark_rows(want))
     unique = spark.table("pin_unique_t")
     assert unique.count() == unique.select("ind").distinct().count()
     records = spark.read.parquet(os.path.join(sf01, "stream_records.parquet"))
