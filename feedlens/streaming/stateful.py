@@ -55,8 +55,10 @@ def category_pairs(pin_records: DataFrame, geo_records: DataFrame) -> DataFrame:
 def hourly_posts(records: DataFrame) -> DataFrame:
     """The hour of arrival, category and id of every readable post record."""
     posts = stream_feed_clean(records, "pin", ["ind", "category"], with_metadata=True)
-    hour = F.date_trunc("hour", "rec_arrival").cast("timestamp_ntz").alias("hour_start")
-    return posts.where(F.col("ind").isNotNull()).select(hour, "category", "ind")
+    # date_trunc would read the zone-free time in the session's zone, where an hour can be missing.
+    midnight = F.col("rec_arrival").cast("date").cast("timestamp_ntz")
+    hour = midnight + F.make_dt_interval(hours=F.hour("rec_arrival"))
+    return posts.where(F.col("ind").isNotNull()).select(hour.alias("hour_start"), "category", "ind")
 
 
 def count_updates(rows: DataFrame, group: list[str], member: str) -> DataFrame:

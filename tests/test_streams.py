@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -133,6 +135,35 @@ def test_dedup_and_counts_survive_restart(spark, sf01):
     assert unique.count() == pins.select("ind").distinct().count()
 
 
+def test_trending_hours_keep_their_clock_and_resume(spark):
+    """Hours that daylight saving skips in the session's zone are hours like any other; later files update them."""
+    data_dir = tempfile.mkdtemp(prefix="feedlens-parts-")
+
+    def deliver(number, *posts):
+        rows = [
+            {"partition_key": "k", "data": f'{{"index": {ind}, "category": "{category}"}}'.encode(),
+             "stream": "feeds-studio-pin", "shard_id": "s", "sequence_number": f"{number}{i}",
+             "approximate_arrival_timestamp": datetime.datetime(2024, 3, 10, hour, 30)}
+            for i, (ind, category, hour) in enumerate(posts)
+        ]
+        schema = pa.schema([("partition_key", pa.string()), ("data", pa.binary()), ("stream", pa.string()),
+                            ("shard_id", pa.string()), ("sequence_number", pa.string()),
+                            ("approximate_arrival_timestamp", pa.timestamp("us"))])
+        add_part(data_dir, "stream_records", pa.Table.from_pylist(rows, schema), number)
+        result = P.stream_trending_categories(spark, data_dir).collect()
+        return sorted((r.hour_start.hour, r.category, r.posts, r.change) for r in result)
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        first = deliver(0, (1, "a", 2), (1, "a", 2), (2, "a", 2), (3, "a", 3), (4, "b", 5))
+        second = deliver(1, (1, "a", 2), (5, "a", 2), (3, "b", 4))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert first == [(2, "a", 2, 2), (3, "a", 1, -1), (5, "b", 1, 1)]
+    assert second == [(2, "a", 3, 3), (3, "a", 1, -2), (4, "b", 1, 1), (5, "b", 1, 0)]
+
+
 def test_category_counts_of_an_empty_stream(spark, sf01):
     data_dir = tempfile.mkdtemp(prefix="feedlens-parts-")
     os.makedirs(os.path.join(data_dir, "stream_records.parquet"))
