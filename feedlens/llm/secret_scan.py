@@ -24,7 +24,7 @@ PARTS = (
     ("name", r"""(?i:access_?key_?id|client_?id|user_?name|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,64}""", 0, 0),
     (
         "random",
-        r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z0-9+/]{32})(?=[a-z0-9+/]*[A-Z])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{32,88}={0,2}(?![A-Za-z0-9+/=_-])",
+        r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/]{32})(?=[a-z0-9+/]*[A-Z])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{32,88}={0,2}(?![A-Za-z0-9+/=_-])",
         0,
         0,
     ),
@@ -32,7 +32,8 @@ PARTS = (
 )
 KINDS = tuple(kind for kind, *_ in (*BASE, *PARTS))
 #: What completes a weak candidate. An endpoint is no secret and is never reported.
-COMPLETED_BY = {"name": ("assign", "hex", "random"), "random": ("access", "name", "endpoint")}
+#: The value of a name can look random ("own"); it is no secret that belongs to a name.
+COMPLETED_BY = {"name": ("assign", "hex", "random"), "random": ("access", "name", "endpoint"), "own": ("access", "endpoint")}
 SCOPE_CHARS = 400
 
 
@@ -65,12 +66,15 @@ def completed_candidates(parts: DataFrame, scope_chars: int) -> DataFrame:
     An interval join by scope: parts are summed up per stretch of text and kind
     by their first start and last end, which is all a neighbouring stretch needs.
     """
+    so_far = Window.partitionBy("row").orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
+    named = F.max(F.when(F.col("kind") == "name", F.col("end"))).over(so_far) > F.col("start")
+    parts = parts.withColumn("role", F.when((F.col("kind") == "random") & named, "own").otherwise(F.col("kind")))
     stretch = F.floor(F.col("start") / scope_chars)
-    wanted = parts.filter(F.col("kind").isin(*COMPLETED_BY)).withColumn("scope", F.explode(F.sequence(
+    wanted = parts.filter(F.col("role").isin(*COMPLETED_BY)).withColumn("scope", F.explode(F.sequence(
         F.floor((F.col("start") - scope_chars) / scope_chars) - 1, F.floor((F.col("end") + scope_chars) / scope_chars)
     )))
-    wanted = wanted.withColumn("by", F.explode(F.create_map(*(x for k, by in COMPLETED_BY.items() for x in (F.lit(k), F.array(*map(F.lit, by)))))[F.col("kind")]))
-    there = parts.groupBy("row", stretch.alias("scope"), F.col("kind").alias("by")).agg(F.min("start").alias("from"), F.max("end").alias("to"))
+    wanted = wanted.withColumn("by", F.explode(F.create_map(*(x for k, by in COMPLETED_BY.items() for x in (F.lit(k), F.array(*map(F.lit, by)))))[F.col("role")]))
+    there = parts.groupBy("row", stretch.alias("scope"), F.col("role").alias("by")).agg(F.min("start").alias("from"), F.max("end").alias("to"))
     near = wanted.join(there, ["row", "scope", "by"]).filter(
         (F.col("from") <= F.col("end") + scope_chars) & (F.col("to") >= F.col("start") - scope_chars)
     )
