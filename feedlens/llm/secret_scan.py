@@ -21,14 +21,14 @@ BASE = (
 )
 #: Parts that only mean something together.
 PARTS = (
-    ("name", r"""(?i:access_?key_?id|client_?id|user_?name|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,64}""", 0, 0),
+    ("name", r"""(?i:access_?key_?id|client_?id|user_?name|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,}""", 0, 0),
     (
         "random",
-        r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/]{32})(?=[a-z0-9+/]*[A-Z])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{32,88}={0,2}(?![A-Za-z0-9+/=_-])",
+        r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/]{32})(?=[a-z0-9+/]*[A-Z])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{32,}={0,2}(?![A-Za-z0-9+/=_-])",
         0,
         0,
     ),
-    ("endpoint", r"(?i:https?|jdbc:[a-z]+|postgres|mysql|mongodb|redis|s3)://[^\x00-\x20\x22'<>]{4,256}", 0, 0),
+    ("endpoint", r"(?i:https?|jdbc:[a-z]+|postgres|mysql|mongodb|redis|s3)://[^\x00-\x20\x22'<>]{4,}", 0, 0),
 )
 KINDS = tuple(kind for kind, *_ in (*BASE, *PARTS))
 #: What completes a weak candidate. An endpoint is no secret and is never reported.
