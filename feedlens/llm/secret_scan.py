@@ -63,18 +63,19 @@ def _placed(found: DataFrame) -> DataFrame:
 def completed_candidates(parts: DataFrame, scope_chars: int) -> DataFrame:
     """Weak candidates with a completing part at most ``scope_chars`` characters away.
 
-    An interval join by scope: parts are summed up per stretch of text and kind
-    by their first start and last end, which is all a neighbouring stretch needs.
+    An interval join by scope: parts are summed up per stretch of text that they
+    touch and kind, by their first start and last end. Two parts that touch the
+    same stretch are too close for a candidate out of reach of both to lie between.
     """
     so_far = Window.partitionBy("row").orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
     named = F.max(F.when(F.col("kind") == "name", F.col("end"))).over(so_far) > F.col("start")
     parts = parts.withColumn("role", F.when((F.col("kind") == "random") & named, "own").otherwise(F.col("kind")))
-    stretch = F.floor(F.col("start") / scope_chars)
+    touched = parts.withColumn("scope", F.explode(F.sequence(F.floor(F.col("start") / scope_chars), F.floor(F.col("end") / scope_chars))))
     wanted = parts.filter(F.col("role").isin(*COMPLETED_BY)).withColumn("scope", F.explode(F.sequence(
-        F.floor((F.col("start") - scope_chars) / scope_chars) - 1, F.floor((F.col("end") + scope_chars) / scope_chars)
+        F.floor((F.col("start") - scope_chars) / scope_chars), F.floor((F.col("end") + scope_chars) / scope_chars)
     )))
     wanted = wanted.withColumn("by", F.explode(F.create_map(*(x for k, by in COMPLETED_BY.items() for x in (F.lit(k), F.array(*map(F.lit, by)))))[F.col("role")]))
-    there = parts.groupBy("row", stretch.alias("scope"), F.col("role").alias("by")).agg(F.min("start").alias("from"), F.max("end").alias("to"))
+    there = touched.groupBy("row", "scope", F.col("role").alias("by")).agg(F.min("start").alias("from"), F.max("end").alias("to"))
     near = wanted.join(there, ["row", "scope", "by"]).filter(
         (F.col("from") <= F.col("end") + scope_chars) & (F.col("to") >= F.col("start") - scope_chars)
     )
