@@ -1,10 +1,11 @@
 """Licence notices found through a positional index of rare words.
 
-Known notices are kept as words with positions; very common words only leave a
-gap. One pass over the texts notes where those words stand. How rare each is
+Known notices are kept as words with positions; very common words outside the
+key phrase only leave a gap. One pass over the texts notes where those words stand. How rare each is
 across all documents decides which word of a notice is looked up first. The
-positions of its other words are then intersected relative to it, and a notice
-counts only where every word of its key phrase is in place.
+positions of its other words are then intersected relative to it, those of very
+common words last. A notice counts only where every word of its key phrase is in
+place.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from feedlens.llm.storage import stored
 
 SEPARATOR = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-#: Too common in any text to be indexed.
+#: Too common in any text to look a notice up by; they are only checked inside key phrases.
 COMMON = frozenset("a all and any as by for free in is it of on or that the this to under use with you 0 1 2 3 4".split())
 
 
@@ -32,12 +33,16 @@ class Notice:
     key: str
 
     def places(self, key_only: bool) -> list[tuple[str, int]]:
-        """Indexed words with their positions relative to the start of the key phrase."""
+        """Words that aren't common, with their positions relative to the start of the key phrase."""
         words, key = self.text.split(), self.key.split()
         at = next(i for i in range(len(words)) if words[i : i + len(key)] == key)
         inside = range(at, at + len(key)) if key_only else range(len(words))
         return [(words[i], i - at) for i in inside if words[i] not in COMMON]
 
+    def common_places(self) -> list[tuple[str, int]]:
+        """Common words of the key phrase with their positions in it."""
+        return [(w, i) for i, w in enumerate(self.key.split()) if w in COMMON]
+
 
 #: Phrases that name a licence wherever they occur.
 BASE = (
@@ -65,11 +70,13 @@ MORE = (
 
 
 def indexed_words(docs: DataFrame, words: list[str], id_col: str, text_col: str) -> DataFrame:
-    """Per document its number of words, and for every occurrence of one of ``words`` its position and number."""
+    """Per document its number of words, and every occurrence of one of ``words`` with its position: ``common`` ones and other ``hits``."""
     text = F.translate(F.coalesce(F.col(text_col), F.lit("")), UPPER, UPPER.lower())
     split = docs.select(F.col(id_col).alias("id"), F.array_remove(F.split(text, SEPARATOR), "").alias("words"))
     found = F.filter(F.transform("words", lambda w, i: F.when(w.isin(words), F.struct(w.alias("word"), i.alias("at")))), F.isnotnull)
-    return split.select("id", F.size("words").cast("long").alias("n_words"), found.alias("hits"))
+    every = split.select("id", F.size("words").cast("long").alias("n_words"), found.alias("found"))
+    hits, common = F.filter("found", lambda h: ~h.word.isin(*COMMON)), F.filter("found", lambda h: h.word.isin(*COMMON))
+    return every.select("id", "n_words", hits.alias("hits"), common.alias("common"))
 
 
 def _starts(hits: Column, word: str, offset: int) -> Column:
@@ -77,7 +84,7 @@ def _starts(hits: Column, word: str, offset: int) -> Column:
 
 
 def _key_places(hits: Column, notice: Notice, rarity: dict[str, float]) -> Column:
-    """Where the key phrase begins: the rarest word's positions, narrowed down by each of the others."""
+    """Where the key phrase may begin: the rarest word's positions, narrowed down by each of the others that aren't common."""
     first, *others = sorted(notice.places(key_only=True), key=lambda p: -rarity[p[0]])
     found = _starts(hits, *first)
     for word, offset in others:
@@ -85,6 +92,14 @@ def _key_places(hits: Column, notice: Notice, rarity: dict[str, float]) -> Colum
     return found
 
 
+def _complete(places: Column, common: Column, notice: Notice) -> Column:
+    """Those of ``places`` where the common words of the key phrase stand as well."""
+    found = places
+    for word, offset in notice.common_places():
+        found = F.array_intersect(found, _starts(common, word, offset))
+    return F.when(F.size(places) > 0, found).otherwise(places)
+
+
 def _share_in_place(hits: Column, places: Column, notice: Notice, rarity: dict[str, float]) -> Column:
     """How much of the notice stands around its key phrase, from 0 to 1, rare words counting more."""
     words = notice.places(key_only=False)
@@ -106,14 +121,16 @@ def scan_licenses(docs: DataFrame, more: tuple[Notice, ...] = MORE, id_col: str
     """
     notices = [*BASE, *more]
     words = sorted({w for n in notices for w, _ in n.places(key_only=False)})
-    rows = stored(indexed_words(docs, words, id_col, text_col), "license_words")
+    common = sorted({w for n in notices for w, _ in n.common_places()})
+    rows = stored(indexed_words(docs, words + common, id_col, text_col), "license_words")
     once = rows.select(F.explode(F.array_distinct(F.transform("hits", lambda h: h.word))).alias("word"))
     total, seen = rows.count(), dict(once.groupBy("word").count().collect())
     rarity = {w: math.log((total + 1) / (seen.get(w, 0) + 0.5)) for w in words}
 
     hits = F.col("hits")
     places = {f"p{i}": _key_places(hits, n, rarity) for i, n in enumerate(notices)}
-    some = rows.filter(F.size("hits") > 0).select("id", "n_words", "hits", *(c.alias(n) for n, c in places.items()))
+    some = rows.filter(F.size("hits") > 0).select("id", "n_words", "hits", "common", *(c.alias(n) for n, c in places.items()))
+    some = some.select("id", "n_words", "hits", *(_complete(F.col(p), F.col("common"), n).alias(p) for p, n in zip(places, notices, strict=True)))
     base = F.flatten(F.array(*(f"p{i}" for i in range(len(BASE)))))
 
     def labels(count: int) -> Column:
