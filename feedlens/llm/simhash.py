@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.components import connected_components
-from feedlens.llm.storage import NO_ID, id_order, stored, text_key
+from feedlens.llm.storage import id_order, stored, text_key
 
 SEED = 42
 BITS = 64
@@ -229,7 +229,8 @@ def simhash_components(
 
     Returns one row per input row: ``doc`` (the id as a long; the largest long
     where there is none), ``key`` (a hash of the text), ``fingerprint`` (16
-    hexadecimal digits) and ``component`` (the smallest ``doc`` of the group).
+    hexadecimal digits), ``component`` (the smallest ``doc`` of the group) and
+    ``root`` (a fingerprint of the group as a long, which no other group has).
     Texts without words, null ones included, have the fingerprint 0 and are
     grouped like any other. Other columns are ignored.
     """
@@ -239,8 +240,8 @@ def simhash_components(
     roots = connected_components(linked_fingerprints(classes.select("fp"), max_bits))
     members = classes.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     smallest = members.groupBy("root").agg(F.min("first_doc").alias("component"))
-    return rows.join(members.join(smallest, "root").select("fp", "component"), "fp").select(
-        "doc", "key", F.lower(F.lpad(F.hex(F.col("fp").bitwiseXOR(F.lit(-_TOP))), 16, "0")).alias("fingerprint"), "component"
+    return rows.join(members.join(smallest, "root").select("fp", "component", "root"), "fp").select(
+        "doc", "key", F.lower(F.lpad(F.hex(F.col("fp").bitwiseXOR(F.lit(-_TOP))), 16, "0")).alias("fingerprint"), "component", "root"
     )
 
 
@@ -252,9 +253,7 @@ def keep_one_per_group(
     Among rows that share that id, one stays. A group without any id keeps one row.
     """
     groups = simhash_components(docs, shingle, max_bits, id_col, text_col)
-    heads = groups.groupBy("component", F.when(F.col("component") == NO_ID, F.col("fingerprint")).alias("no_id")).agg(
-        F.min(F.struct("doc", "key")).alias("head")
-    )
+    heads = groups.groupBy("root").agg(F.min(F.struct("doc", "key")).alias("head"))
     marked = docs.withColumns({"__doc": id_order(id_col), "__key": text_key(text_col)})
     kept = marked.join(heads.select(F.col("head.doc").alias("__doc"), F.col("head.key").alias("__key")), ["__doc", "__key"], "left_semi")
     return kept.dropDuplicates(["__doc", "__key"]).drop("__doc", "__key")
