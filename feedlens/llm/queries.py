@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm.decontamination import mark_contamination
 from feedlens.llm.license_scan import scan_licenses
 from feedlens.llm.mixing import plan_mix
+from feedlens.llm.phrases import mine_phrases
 from feedlens.llm.quality_rules import judge_quality
 from feedlens.llm.secret_scan import BASE, scan_secrets
 from feedlens.llm.sharding import shard_documents
 from feedlens.llm.simhash import simhash_components
 from feedlens.llm.storage import without_placeholder
 from feedlens.llm.substring_dedup import remove_repeated_passages
+from feedlens.llm.token_counts import token_count
 from feedlens.llm.toxicity import fit_toxicity, toxicity_score
 from feedlens.llm.url_filter import filter_urls
 from feedlens.sources.tables import read_source
 
 TOXIC_FROM = 0.7
+TOKENIZER = "word_bpe_49k.json"
+TOKEN_LIMIT = 2048
 URL_RULES = [
     ("allow", "org", "/"),
     ("block", "example.org", "/es/"),
@@ -121,3 +127,17 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(clear), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tokens each document has, and whether it exceeds a model's context. ``TOKENIZER_DIR`` names the tokenizers' folder."""
+    docs = read_source(spark, data_dir, "documents")
+    tokens = token_count(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    counted = docs.select("doc_id", size.alias("n_bytes"), tokens.alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def find_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 closest phrases of each language."""
+    return mine_phrases(read_source(spark, data_dir, "documents"))

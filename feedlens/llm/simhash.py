@@ -122,7 +122,6 @@ def close_pairs(a: np.ndarray, b: np.ndarray, budget: int):
     Walks the tries of both arrays together. A node is a range of its sorted
     array; its children at a bit are the values without and with that bit.
     """
-    ones = [[np.concatenate([[0], np.cumsum((x >> np.uint64(k)) & np.uint64(1))]).astype(np.int64) for k in range(BITS)] for x in (a, b)]
     stack = [(BITS - 1, np.array([[0, len(a), 0, len(b), 0]], np.int64))]
     while stack:
         bit, nodes = stack.pop()
@@ -145,8 +144,7 @@ def close_pairs(a: np.ndarray, b: np.ndarray, budget: int):
         if not len(nodes):
             continue
         a0, a1, b0, b1, errors = nodes.T
-        a_mid = a1 - (ones[0][bit][a1] - ones[0][bit][a0])
-        b_mid = b1 - (ones[1][bit][b1] - ones[1][bit][b0])
+        a_mid, b_mid = _first_with_bit(a, a0, bit), _first_with_bit(b, b0, bit)
         children = np.concatenate(
             [
                 np.stack([p, q, r, s, errors + differ], axis=1)
@@ -162,6 +160,12 @@ def close_pairs(a: np.ndarray, b: np.ndarray, budget: int):
         stack.append((bit - 1, children[alive]))
 
 
+def _first_with_bit(values: np.ndarray, low: np.ndarray, bit: int) -> np.ndarray:
+    """Where the values with ``bit`` begin in the nodes that start at ``low`` and agree in all higher bits."""
+    here = np.uint64(1 << bit)
+    return np.searchsorted(values, (values[low] & ~(here | (here - np.uint64(1)))) | here)
+
+
 def linked_fingerprints(prints: DataFrame, budget: int) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints within ``budget`` bits of one another, directly or in steps.
 

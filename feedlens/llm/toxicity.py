@@ -205,6 +205,6 @@ def toxicity_score(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array([shared.value.score(t) for t in texts.to_pylist()], pa.float64())
+        return pa.array([shared.value.score(t.as_py()) for t in texts], pa.float64())
 
     return score(F.col(text_col))

@@ -30,6 +30,8 @@ ALPHANUMERIC = (
 _BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD6E8FEB86659FD93
 CHUNK_BYTES = 1 << 20
+#: Bytes or words whose powers are kept for hashing.
+HASH_BLOCK = 1 << 16
 
 
 @dataclass
@@ -74,6 +76,10 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 @cache
+def _block_powers(base: int) -> np.ndarray:
+    return _powers(base, HASH_BLOCK + 1)
+
+
 def _powers(base: int, size: int) -> np.ndarray:
     out = np.full(size, base, np.uint64)
     out[0] = 1
@@ -81,12 +87,28 @@ def _powers(base: int, size: int) -> np.ndarray:
 
 
 def _range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray, base: int) -> np.ndarray:
-    """A hash of ``values[start:end]`` for each pair, the same wherever the range lies."""
-    size = 1 << max(16, int(len(values)).bit_length())
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _powers(base, size)[: len(values)], out=sums[1:])
-    shift_back = _powers(pow(base, -1, 2**64), size)
-    return mix((sums[end] - sums[start]) * shift_back[start] + (end - start).astype(np.uint64))
+    """A hash of ``values[start:end]`` for each pair, the same wherever the range lies.
+
+    ``start`` and ``end`` must both rise. Ranges are hashed in blocks, so that a
+    very long text takes no more memory than a short one, apart from the result.
+    """
+    out = np.empty(len(start), np.uint64)
+    back = pow(base, -1, 2**64)
+    at = 0
+    while at < len(start):
+        low = int(start[at])
+        to = max(at + 1, int(np.searchsorted(end, low + HASH_BLOCK, side="right")))
+        size = int(end[to - 1]) - low
+        if size <= HASH_BLOCK:
+            power, shift_back = _block_powers(base), _block_powers(back)
+        else:
+            power, shift_back = _powers(base, size + 1), _powers(back, 1)
+        sums = np.zeros(size + 1, np.uint64)
+        np.cumsum((values[low : low + size].astype(np.uint64) + np.uint64(1)) * power[:size], out=sums[1:])
+        first, last = start[at:to] - low, end[at:to] - low
+        out[at:to] = mix((sums[last] - sums[first]) * shift_back[first] + (last - first).astype(np.uint64))
+        at = to
+    return out
 
 
 def split_words(column: pa.Array, word_bytes: np.ndarray, lower: bool = False) -> Words:
@@ -105,7 +127,7 @@ def split_words(column: pa.Array, word_bytes: np.ndarray, lower: bool = False) -
     after = np.concatenate([inside[1:], [False]])
     after[offsets[1:][offsets[1:] > 0] - 1] = False
     end = np.flatnonzero(inside & ~after) + 1
-    hashes = _range_hashes(data.astype(np.uint64) + np.uint64(1), start, end, _BASE)
+    hashes = _range_hashes(data, start, end, _BASE)
     return Words(data, start, end, np.searchsorted(start, offsets), hashes)
 
 
