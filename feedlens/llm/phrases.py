@@ -9,11 +9,11 @@ subtrees as sorted runs, which are merged per prefix partition.
 from __future__ import annotations
 
 import hashlib
-from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,77 +22,68 @@ from feedlens.llm.words import chunks, mix, split_words, window_hashes, window_s
 
 _BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _WORD = ~(_BREAKS | np.isin(np.arange(256), list(b" \t")))
-ID_BITS = 32
-#: A container with more phrases bursts.
-BURST = 1 << 14
+LEAD_BITS = 16
+#: A container with more phrases is full.
+BURST = 1 << 15
 MAX_FILTER_BITS = 28
 _MAP_BITS = 1 << 15
 COUNTS = "lang string, phrase string, n long"
 
 
 class PhraseTrie:
-    """Counts of phrases in hash containers under a shallow trie of word ids.
+    """Counts of phrases in hash containers under a shallow trie.
 
-    A phrase is one number, ``ID_BITS`` bits for each word's id. A container holds
-    neighbouring subtrees; when it is full, it bursts at a border between two words,
-    as near to the root as possible.
+    A phrase's key begins with ``LEAD_BITS`` bits of its first word's hash, so a range
+    of keys is a row of whole subtrees. A container holds the phrases of one range
+    and sums up repeats when it is full; if that doesn't make room, it bursts in two.
     """
 
-    def __init__(self, length: int):
-        self.length = length
-        self.ids: dict[tuple[str, bytes], int] = {}
-        self.low: list[int] = [0]
-        self.containers: list[dict[int, int]] = [{}]
+    def __init__(self):
+        self.low = np.zeros(1, np.uint64)
+        self.parts: list[list[tuple[np.ndarray, pa.RecordBatch]]] = [[]]
 
     def __len__(self) -> int:
-        return sum(map(len, self.containers))
-
-    def word_id(self, lang: str, word: bytes) -> int:
-        return self.ids.setdefault((lang, word), len(self.ids))
-
-    def add(self, phrases: list[int], counts: list[int]) -> None:
-        """Add counts of ``phrases``, which must rise."""
-        at = 0
-        for c in range(len(self.low)):
-            to = bisect_left(phrases, self.low[c + 1], at) if c + 1 < len(self.low) else len(phrases)
-            held = self.containers[c]
-            for phrase, n in zip(phrases[at:to], counts[at:to], strict=True):
-                held[phrase] = held.get(phrase, 0) + n
-            at = to
-        c = 0
-        while c < len(self.containers):
-            if len(self.containers[c]) > BURST:
-                self._burst(c)
-            else:
-                c += 1
-
-    def _burst(self, c: int) -> None:
-        phrases = sorted(self.containers[c])
-        middle = phrases[len(phrases) // 2]
-        borders = (middle >> shift << shift for shift in range(ID_BITS * (self.length - 1), -1, -ID_BITS))
-        border = next(b for b in borders if b > phrases[0])
-        old = self.containers[c]
-        self.low.insert(c + 1, border)
-        self.containers[c : c + 1] = [{p: n for p, n in old.items() if p < border}, {p: n for p, n in old.items() if p >= border}]
+        return sum(len(keys) for parts in self.parts for keys, _ in parts)
+
+    def add(self, keys: np.ndarray, rows: pa.RecordBatch) -> None:
+        """Add ``rows`` of phrases and counts, with their keys, which must rise."""
+        cuts = np.append(np.searchsorted(keys, self.low), len(keys))
+        for c in reversed(range(len(self.parts))):
+            a, b = int(cuts[c]), int(cuts[c + 1])
+            if a < b:
+                self.parts[c].append((keys[a:b], rows.slice(a, b - a)))
+            if sum(len(k) for k, _ in self.parts[c]) > BURST:
+                self._make_room(c)
+
+    def _make_room(self, c: int) -> None:
+        keys, rows = _summed(self.parts[c])
+        middle = int(np.searchsorted(keys, keys[len(keys) // 2]))
+        if 2 * len(keys) <= BURST or not middle:
+            self.parts[c] = [(keys, rows)]
+            return
+        self.low = np.insert(self.low, c + 1, keys[middle])
+        self.parts[c : c + 1] = [[(keys[:middle], rows.slice(0, middle))], [(keys[middle:], rows.slice(middle))]]
 
     def spill(self, most: int) -> Iterator[pa.RecordBatch]:
-        """Take out the fullest containers until at most ``most`` phrases are left; each one is a sorted run."""
-        words = list(self.ids)
-        last = (1 << ID_BITS) - 1
-        shifts = range(ID_BITS * (self.length - 1), -1, -ID_BITS)
-        size = len(self)
-        for c in sorted(range(len(self.containers)), key=lambda c: -len(self.containers[c])):
-            if size <= most:
+        """Take out the fullest containers until at most ``most`` phrases are left; each is a run sorted by key."""
+        sizes = [sum(len(k) for k, _ in parts) for parts in self.parts]
+        left = sum(sizes)
+        for c in sorted(range(len(sizes)), key=lambda c: -sizes[c]):
+            if left <= most:
                 return
-            held, self.containers[c] = self.containers[c], {}
-            size -= len(held)
-            run = []
-            for phrase, n in held.items():
-                path = [words[(phrase >> s) & last] for s in shifts]
-                run.append((path[0][0], b" ".join([w for _, w in path]).decode(), n))
-            run.sort()
-            if run:
-                yield _rows(*zip(*run, strict=True))
+            if sizes[c]:
+                yield _summed(self.parts[c])[1]
+            self.parts[c] = []
+            left -= sizes[c]
+
+
+def _summed(parts: list[tuple[np.ndarray, pa.RecordBatch]]) -> tuple[np.ndarray, pa.RecordBatch]:
+    """All ``parts`` as one run in which each key stands once."""
+    rows = pa.concat_batches([r for _, r in parts])
+    keys, first, number = np.unique(np.concatenate([k for k, _ in parts]), return_index=True, return_inverse=True)
+    counts = np.bincount(number, rows.column("n").to_numpy()).astype(np.int64)
+    rows = rows.take(pa.array(first))
+    return keys, _rows(rows.column("lang"), rows.column("phrase"), counts)
 
 
 def _rows(langs, phrases, counts) -> pa.RecordBatch:
@@ -132,7 +123,7 @@ def _phrase_filter(frequent: DataFrame, length: int) -> np.ndarray:
     return bits
 
 
-def count_phrases(texts: DataFrame, length: int, shorter: DataFrame | None = None, most_held: int = 400_000) -> DataFrame:
+def count_phrases(texts: DataFrame, length: int, shorter: DataFrame | None = None, most_held: int = 1_000_000) -> DataFrame:
     """How often each phrase of ``length`` words occurs per language: (lang, phrase, n).
 
     ``texts`` has the columns ``lang`` and ``text``. With ``shorter``, phrases are
@@ -150,35 +141,29 @@ def count_phrases(texts: DataFrame, length: int, shorter: DataFrame | None = Non
         return (bits[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
     def scan(batches):
-        trie = PhraseTrie(length)
+        trie = PhraseTrie()
         for batch in chunks(batches):
             words = split_words(batch.column("text"), _WORD, lower=True)
-            langs = batch.column("lang")
+            langs, text = batch.column("lang"), words.text_of_word()
+            if length == 1:
+                yield _rows(langs, [""] * len(langs), np.diff(words.first))
             at = window_starts(words, length)
             piece = np.cumsum(_BREAKS[words.data], dtype=np.int32)[words.start]
             at = at[piece[at] == piece[at + length - 1]]
             if shared:
                 parts = known(_phrase_hashes(words, length - 1, langs))
                 at = at[parts[at] & parts[at + 1]]
-            if not len(at):
+            hashes = _phrase_hashes(words, length, langs)[at] >> np.uint64(LEAD_BITS)
+            lead = words.hashes[at] >> np.uint64(64 - LEAD_BITS) << np.uint64(64 - LEAD_BITS)
+            keys, first, count = np.unique(lead | hashes, return_index=True, return_counts=True)
+            if not len(keys):
                 continue
-            _, first, count = np.unique(_phrase_hashes(words, length, langs)[at], return_index=True, return_counts=True)
-            text = words.text_of_word()
-            if length == 1:
-                total = np.bincount(text, minlength=len(langs))
-                yield _rows(langs.to_pylist(), [""] * len(langs), total)
             at = at[first]
-            places, number = np.unique(at[:, None] + np.arange(length), return_inverse=True)
-            data, names = words.data.tobytes(), langs.to_pylist()
-            spans = zip(text[places].tolist(), words.start[places].tolist(), words.end[places].tolist(), strict=True)
-            ids = np.array([trie.word_id(names[t], data[s:e]) for t, s, e in spans], np.uint64)[number.reshape(-1, length)]
-            phrases = _packed(ids)
-            order = sorted(range(len(phrases)), key=phrases.__getitem__)
-            trie.add([phrases[i] for i in order], count[order].tolist())
-            if len(trie.ids) > most_held:
-                yield from trie.spill(0)
-                trie = PhraseTrie(length)
-            elif len(trie) > most_held:
+            offsets = np.concatenate([[0], np.cumsum(words.end - words.start)]).astype(np.int32)
+            each = pa.StringArray.from_buffers(len(text), pa.py_buffer(offsets), pa.py_buffer(words.data[_WORD[words.data]]))
+            phrase = pc.binary_join_element_wise(*(each.take(pa.array(at + i)) for i in range(length)), " ")
+            trie.add(keys, _rows(langs.take(pa.array(text[at])), phrase, count))
+            if len(trie) > most_held:
                 yield from trie.spill(most_held // 2)
         yield from trie.spill(0)
 
@@ -186,14 +171,6 @@ def count_phrases(texts: DataFrame, length: int, shorter: DataFrame | None = Non
     return runs.repartition("lang", "prefix").groupBy("lang", "prefix", "phrase").agg(F.sum("n").alias("n")).drop("prefix")
 
 
-def _packed(ids: np.ndarray) -> list[int]:
-    """One number for each row of word ids."""
-    out = ids[:, 0].tolist()
-    for column in ids.T[1:]:
-        out = [(phrase << ID_BITS) | word for phrase, word in zip(out, column.tolist(), strict=True)]
-    return out
-
-
 def mine_phrases(
     docs: DataFrame,
     least: int = 30,

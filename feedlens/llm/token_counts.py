@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from bisect import bisect_left
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 
 CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 1 << 9
-#: Chunks, or about as many characters of short texts, that are encoded at once.
 CHUNKS_AT_ONCE = 8
+#: Words whose token counts a task remembers.
+MOST_WORDS = 600_000
 
 
 class Encoded:
@@ -82,6 +84,48 @@ def count_in_chunks(tokenizer, text: str, chunk: int = CHUNK_CHARS, overlap: int
     return total + left.count(cut, len(text) + 1)
 
 
+class Counter:
+    """Counts tokens of texts, remembering those of frequent words.
+
+    A tokenizer that gives no token for white space reads the words between it one by
+    one, so each word needs to be encoded only once. Other tokenizers get whole texts.
+    """
+
+    def __init__(self, tokenizer):
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self.tokenizer = tokenizer
+        specials = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        self.by_word = not self._encode([" \t\n\x0b\x0c\r "])[0] and not any(c.isspace() for c in "".join(specials))
+        self.known: dict[bytes, int] = {}
+
+    def _encode(self, texts: list[str]) -> list[int]:
+        return [len(e) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def count(self, text: str) -> int:
+        if len(text) > CHUNK_CHARS:
+            return count_in_chunks(self.tokenizer, text)
+        if not self.by_word:
+            return self._encode([text])[0]
+        words = text.encode().split()
+        if len(self.known) > MOST_WORDS:
+            self.known.clear()
+        new = list(set(words).difference(self.known))
+        if new:
+            self.known.update(zip(new, self._encode([w.decode() for w in new]), strict=True))
+        return sum(map(self.known.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def _counter(tokenizer: str) -> Counter:
+    """The counter of a tokenizer in JSON, kept for the next tasks of a Python worker."""
+    # Spark already runs one task per core.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return Counter(Tokenizer.from_str(tokenizer))
+
+
 def token_count(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> Column:
     """The number of tokens (long) of each text of ``docs``, without begin, end or other added tokens.
 
@@ -92,39 +136,10 @@ def token_count(docs: DataFrame, tokenizer_path: str, text_col: str = "text") ->
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
-    loaded = []
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        if not loaded:
-            # Spark already runs one task per core.
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            from tokenizers import Tokenizer
-
-            tokenizer = Tokenizer.from_str(shared.value)
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
-            loaded.append(tokenizer)
-        tokenizer = loaded[0]
-        counts = np.zeros(len(texts), np.int64)
-        short, size = [], 0
-
-        def flush():
-            for i, e in zip(short, tokenizer.encode_batch_fast([texts[i].as_py() for i in short], add_special_tokens=False), strict=True):
-                counts[i] = len(e)
-            short.clear()
-
-        for i, text in enumerate(texts):
-            text = text.as_py() or ""
-            if len(text) > CHUNK_CHARS:
-                counts[i] = count_in_chunks(tokenizer, text)
-            elif text:
-                short.append(i)
-                size += len(text)
-                if size > CHUNKS_AT_ONCE * CHUNK_CHARS:
-                    flush()
-                    size = 0
-        flush()
-        return pa.array(counts)
+        counter = _counter(shared.value)
+        return pa.array([counter.count(text.as_py() or "") for text in texts], pa.int64())
 
     return count(F.col(text_col))
