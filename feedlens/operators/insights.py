@@ -287,15 +287,16 @@ def nine_answers(pin: DataFrame, geo: DataFrame, user: DataFrame, sort: bool = T
     }
 
 
-def label_answers(answers: dict) -> DataFrame:
+def label_answers(answers: dict, keys: tuple[str, ...] = ()) -> DataFrame:
     """One table of all answers: an ``answer`` label, shared columns, NULL elsewhere.
 
-    ``post_year`` (q6 to q8) is stored in ``year``.
+    ``post_year`` (q6 to q8) is stored in ``year``. Columns in ``keys``, which every
+    answer has, come first.
     """
     frames = []
     for label, df in answers.items():
         df = df.withColumnRenamed("post_year", "year")
-        cols = [F.lit(label).alias("answer")]
+        cols = [*keys, F.lit(label).alias("answer")]
         for name, dtype in ANSWER_COLUMNS[1:]:
             c = F.col(name) if name in df.columns else F.lit(None)
             cols.append(c.cast(dtype).alias(name))

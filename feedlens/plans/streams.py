@@ -18,6 +18,7 @@ from feedlens.plans.feeds import ARCHIVED_FEEDS_SQL, STREAMED_FEEDS_SQL, topic_m
 from feedlens.streaming import archive as A
 from feedlens.streaming import stateful as ST
 from feedlens.streaming.feeds import (
+    NO_FILE_TOO_OLD,
     STREAM_RECORD_SCHEMA,
     STREAM_TABLE,
     TOPIC_MESSAGE_SCHEMA,
@@ -103,7 +104,7 @@ def stream_category_counts_by_country(spark: SparkSession, data_dir: str) -> Dat
     records = _records(spark, data_dir)
     pairs = ST.category_pairs(records(), records())
     await_all({"pairs": _append(pairs, "category_pairs", run)})
-    joined = stream_source(spark, "parquet", f"{run}/tables/category_pairs", pairs.schema)
+    joined = stream_source(spark, "parquet", f"{run}/tables/category_pairs", pairs.schema, NO_FILE_TOO_OLD)
     group = ["country", "category"]
     await_all({"counts": _append(ST.count_updates(joined, group, "unique_id"), "category_count_updates", run)})
     return ST.latest_counts(filled_table(spark, "category_count_updates"), group, "category_count")

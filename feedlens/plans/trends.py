@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.operators import trends
+from feedlens.operators import activity, trends
 from feedlens.plans.batch import publish_clean_feeds
 from feedlens.plans.feeds import ARCHIVED_FEEDS_SQL, archived_feeds, topic_messages
 from feedlens.schemas import FEEDS
@@ -59,7 +59,35 @@ def daily_category_leader_changes(spark: SparkSession, data_dir: str) -> DataFra
     return trends.leader_changes(stored, history, last_day)
 
 
+def active_posters_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active posters per country in the 1, 7 and 28 days up to each date, from one stored summary per country and day.
+
+    The summaries stay in tables ``poster_sketches`` and ``follower_summaries``, where
+    :func:`feedlens.operators.activity.activity_between` answers any other range of days.
+    """
+    f = archived_feeds(spark, data_dir, {"pin": ["ind", "poster_name", "follower_count"], "geo": ["ind", "country", "timestamp"]})
+    run = new_run_dir(spark, "active_posters_over_time")
+    posters = write_table(activity.poster_sketches(f["pin"], f["geo"]), "poster_sketches", f"{run}/posters")
+    followers = write_table(activity.follower_summaries(f["pin"], f["geo"]), "follower_summaries", f"{run}/followers")
+    return activity.active_posters_over_time(posters, followers)
+
+
 # Reference SQL (DuckDB dialect).
+# Exact counts, which the job estimates, and the sorted values behind each median.
+EXACT_ACTIVE_POSTERS_SQL = ARCHIVED_FEEDS_SQL + """
+, joined AS (
+    SELECT country, CAST("timestamp" AS DATE) AS day, poster_name, follower_count FROM pin_geo WHERE "timestamp" IS NOT NULL
+),
+dated AS (
+    SELECT j.*, CAST(unnest(generate_series(day, least(day + 27, (SELECT max(day) FROM joined)), INTERVAL 1 DAY)) AS DATE) AS "date"
+    FROM joined j
+)
+SELECT country, "date", count(DISTINCT CASE WHEN day = "date" THEN poster_name END) AS posters_1,
+       count(DISTINCT CASE WHEN day > "date" - 7 THEN poster_name END) AS posters_7, count(DISTINCT poster_name) AS posters_28,
+       list_sort(list(follower_count) FILTER (follower_count IS NOT NULL)) AS follower_counts
+FROM dated GROUP BY country, "date"
+"""
+
 SIGNUP_COHORT_ACTIVITY_SQL = ARCHIVED_FEEDS_SQL + """
 , joined AS (
     SELECT CAST(year(u.date_joined) AS INTEGER) AS join_year, CAST(year(g."timestamp") AS INTEGER) AS active_year, u.user_name

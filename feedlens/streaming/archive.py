@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedlens.schemas import FEED_TOPIC_PATTERN, FEEDS
 from feedlens.sources.archive import LINE_SEP, feed_topic_messages, from_line, to_line
 from feedlens.sources.messages import topic_feed_clean
-from feedlens.streaming.feeds import stream_append_table
+from feedlens.streaming.feeds import NO_FILE_TOO_OLD, stream_append_table
 
 INCREMENTAL_TABLE = {"pin": "pin_incremental", "geo": "geo_incremental", "user": "user_incremental"}
 
@@ -59,7 +59,7 @@ def archive_stream(spark: SparkSession, root: str, options: dict | None = None)
         spark.readStream.format("text")
         .schema(ARCHIVE_LINE_SCHEMA)
         .option("lineSep", LINE_SEP)
-        .options(**(options or {}))
+        .options(**(NO_FILE_TOO_OLD | (options or {})))
         .load(root)
     )
     return lines.select("topic", "partition", from_line(F.col("value")).alias("value"))

@@ -39,6 +39,9 @@ TOPIC_MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
+#: File streams skip files much older than the newest one they know; a late delivery must not be skipped.
+NO_FILE_TOO_OLD = {"maxFileAge": "36500d"}
+
 STREAM_TABLE = {"pin": "pin_stream", "geo": "geo_stream", "user": "user_stream"}
 
 
@@ -61,11 +64,12 @@ def file_stream(spark: SparkSession, path: str, schema, fmt: str = "parquet", op
     """Stream a stored table, be it a single file or a folder of part files, oldest first.
 
     New part files are picked up by later micro-batches; the checkpoint records
-    which files were already read. The last character of the path is given as a
+    which files were already read, and a file that arrives with an old date is read
+    like any other. The last character of the path is given as a
     pattern, since Spark streams a plain path only if it is a folder.
     """
     path = path.rstrip("/")
-    return stream_source(spark, fmt, f"{path[:-1]}[{path[-1]}]", schema, options)
+    return stream_source(spark, fmt, f"{path[:-1]}[{path[-1]}]", schema, NO_FILE_TOO_OLD | (options or {}))
 
 
 def stream_decode(records: DataFrame, feed: str) -> DataFrame:

@@ -227,15 +227,18 @@ def test_named_stream_cleaners_match_batch(spark, sf01):
         assert norm_rows(spark_rows(fn(records))) == norm_rows(spark_rows(stream_feed_clean(records, feed)))
 
 
-def add_part(data_dir: str, name: str, part, number: int) -> None:
+def add_part(data_dir: str, name: str, part, number: int, days_old: int = 0) -> None:
     folder = os.path.join(data_dir, f"{name}.parquet")
     os.makedirs(folder, exist_ok=True)
-    pq.write_table(part, os.path.join(folder, f"part-{number}.parquet"))
+    path = os.path.join(folder, f"part-{number}.parquet")
+    pq.write_table(part, path)
+    written = os.path.getmtime(path) - days_old * 86_400
+    os.utime(path, (written, written))
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
 def test_jobs_read_folders_of_part_files_and_resume(spark, duck_views, sf01, job, sql):
-    """Three part files first, then a fourth: the second run of the job completes the first one's result."""
+    """Three part files first, then a fourth with an old date: the second run of the job completes the first one's result."""
     data_dir = tempfile.mkdtemp(prefix="feedlens-parts-")
     tables = {n: pq.read_table(os.path.join(sf01, f"{n}.parquet")) for n in ("stream_records", "topic_messages")}
     for name, table in tables.items():
@@ -244,7 +247,7 @@ def test_jobs_read_folders_of_part_files_and_resume(spark, duck_views, sf01, job
             add_part(data_dir, name, table.slice(i * step, step), i)
     first = job(spark, data_dir).count()
     for name, table in tables.items():
-        add_part(data_dir, name, table.slice(3 * -(-table.num_rows // 4)), 3)
+        add_part(data_dir, name, table.slice(3 * -(-table.num_rows // 4)), 3, days_old=30)
     again = job(spark, data_dir)
     assert_same_rows(again, duck_views(sf01), sql)
     assert first > 0
