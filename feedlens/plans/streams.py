@@ -10,6 +10,7 @@ at a live source with a processing-time trigger, the same functions run continuo
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlens.operators import delivery, insights
@@ -17,6 +18,7 @@ from feedlens.plans.batch import NINE_ANSWERS_SQL
 from feedlens.plans.feeds import ARCHIVED_FEEDS_SQL, STREAMED_FEEDS_SQL, topic_messages
 from feedlens.streaming import archive as A
 from feedlens.streaming import stateful as ST
+from feedlens.streaming.compaction import LiveCounts
 from feedlens.streaming.feeds import (
     NO_FILE_TOO_OLD,
     STREAM_RECORD_SCHEMA,
@@ -134,6 +136,39 @@ def stream_trending_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return trending_categories(spark)
 
 
+def compact_live_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both live count tables, kept small while their streams go on: posts per country and category, and per hour and category.
+
+    Each stream compacts its counts every few updates, and once more when it has caught up.
+    """
+    run = job_dir(spark, "compact_live_counts", data_dir)
+    records = _records(spark, data_dir)
+    pairs = ST.category_pairs(records(), records())
+    await_all({"pairs": _append(pairs, "compacted_category_pairs", run)})
+    joined = stream_source(spark, "parquet", f"{run}/tables/compacted_category_pairs", pairs.schema, NO_FILE_TOO_OLD)
+    countries = LiveCounts(spark, f"{run}/countries", "country string, category string")
+    hours = LiveCounts(spark, f"{run}/hours", "hour_start timestamp_ntz, category string")
+    await_all(
+        {
+            "countries": countries.start(ST.count_updates(joined, countries.group, "unique_id"), f"{run}/checkpoints/countries"),
+            "hours": hours.start(ST.count_updates(ST.hourly_posts(records()), hours.group, "ind"), f"{run}/checkpoints/hours"),
+        }
+    )
+    countries.compact()
+    hours.compact()
+    return label_live_counts(countries.read("posts"), ST.hourly_change(hours.read("posts")))
+
+
+def label_live_counts(countries: DataFrame, hours: DataFrame) -> DataFrame:
+    """Both live tables as one, told apart by ``live_table``."""
+    by_country = countries.select(
+        F.lit("countries").alias("live_table"), "country", F.lit(None).cast("timestamp_ntz").alias("hour_start"),
+        "category", "posts", F.lit(None).cast("long").alias("change"),
+    )
+    by_hour = hours.select(F.lit("hours"), F.lit(None).cast("string"), "hour_start", "category", "posts", "change")
+    return by_country.union(by_hour)
+
+
 def stream_archive_feed_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the feed topics with a stream; the archive as read back."""
     run = job_dir(spark, "stream_archive_feed_topics", data_dir)
@@ -202,6 +237,14 @@ FROM hourly h LEFT JOIN hourly b
   ON b.hour_start = h.hour_start - INTERVAL 1 HOUR AND b.category IS NOT DISTINCT FROM h.category
 """
 
+COMPACT_LIVE_COUNTS_SQL = f"""
+SELECT 'countries' AS live_table, country, CAST(NULL AS TIMESTAMP) AS hour_start, category, category_count AS posts,
+       CAST(NULL AS BIGINT) AS change
+FROM ({STREAM_CATEGORY_COUNTS_BY_COUNTRY_SQL})
+UNION ALL
+SELECT 'hours', NULL, hour_start, category, posts, change FROM ({STREAM_TRENDING_CATEGORIES_SQL})
+"""
+
 STREAM_ARCHIVE_FEED_TOPICS_SQL = r"""
 SELECT topic, "partition", value FROM topic_messages WHERE regexp_full_match(topic, 'studio\.(pin|geo|user)')
 """

@@ -17,6 +17,7 @@ from feedlens.sources.messages import stream_feed_clean, topic_feed_clean
 from feedlens.sources.tables import new_run_dir
 from feedlens.streaming import archive as A
 from feedlens.streaming import stateful as ST
+from feedlens.streaming.compaction import LiveCounts
 from feedlens.streaming.feeds import (
     STREAM_RECORD_SCHEMA,
     TOPIC_MESSAGE_SCHEMA,
@@ -36,6 +37,7 @@ CASES = [
     (P.stream_deduplicate_posts, P.STREAM_DEDUPLICATE_POSTS_SQL),
     (P.stream_category_counts_by_country, P.STREAM_CATEGORY_COUNTS_BY_COUNTRY_SQL),
     (P.stream_trending_categories, P.STREAM_TRENDING_CATEGORIES_SQL),
+    (P.compact_live_counts, P.COMPACT_LIVE_COUNTS_SQL),
     (P.stream_archive_feed_topics, P.STREAM_ARCHIVE_FEED_TOPICS_SQL),
     (P.incremental_clean_archive, P.INCREMENTAL_CLEAN_ARCHIVE_SQL),
     (P.compare_batch_and_stream_posts, P.COMPARE_BATCH_AND_STREAM_POSTS_SQL),
@@ -265,3 +267,31 @@ def test_second_run_reads_only_new_files(spark, sf01):
     sources = os.path.join(job_dir(spark, "incremental_clean_archive", data_dir).removeprefix("file:"), "checkpoints", "pin_incremental", "sources", "0")
     batches = [open(os.path.join(sources, str(i))).read() for i in range(2)]
     assert "part-0" in batches[0] and "part-1" in batches[1] and "part-0" not in batches[1]
+
+
+def test_readers_see_the_same_counts_around_a_compaction(spark):
+    """Made-up running counts in seven deliveries, compacted after every third one and once halfway."""
+    root, source = new_run_dir(spark, "test_compaction"), tempfile.mkdtemp(prefix="feedlens-updates-")
+    fields = pa.schema([("category", pa.string()), ("part", pa.int32()), ("count", pa.int64())])
+    live = LiveCounts(spark, f"{root}/counts", "category string", compact_after=3)
+    assert live.read("posts").count() == 0
+    for n in range(1, 8):
+        rows = [{"category": "a", "part": 0, "count": n}, {"category": "a", "part": 1, "count": 2 * n}]
+        if n == 2:
+            rows.append({"category": None, "part": 0, "count": 1})
+        pq.write_table(pa.Table.from_pylist(rows, fields), f"{source}/{n}.parquet")
+        live.start(file_stream(spark, source, live.schema), f"{root}/checkpoint").awaitTermination()
+        assert len(live.folders()) <= 3
+    want = {("a", 7 + 14), (None, 1)}
+    reader = live.read("posts")
+    # A snapshot that was never completed is not read, and the next compaction does without it.
+    stopped = os.path.join(root.removeprefix("file:"), "counts", f"{99:020d}-x-snapshot")
+    os.makedirs(stopped)
+    assert set(map(tuple, live.read("posts").collect())) == want
+    live.compact()
+    assert set(map(tuple, reader.collect())) == set(map(tuple, live.read("posts").collect())) == want
+    live.compact()
+    assert len(live.folders()) == 1
+    assert len([n for n in os.listdir(os.path.dirname(stopped)) if n.endswith("update")]) == 0
+    again = LiveCounts(spark, f"{root}/counts", "category string")
+    assert set(map(tuple, again.read("posts").collect())) == want
