@@ -52,7 +52,7 @@ def block_uses(sizes: np.ndarray, target: float) -> np.ndarray:
     uses = np.full(len(sizes), rounds, np.int64)
     left = target - rounds * total
     for block, size in enumerate(sizes.tolist()):
-        if size <= left:
+        if left > 0 and size <= left:
             uses[block] += 1
             left -= size
     over = np.where(uses == rounds, sizes, np.inf)

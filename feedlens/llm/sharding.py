@@ -32,7 +32,12 @@ def longest_first(sizes: list[int], shards: int) -> list[int]:
 
 
 def shard_documents(
-    docs: DataFrame, shards: int = 40, id_col: str = "doc_id", text_col: str = "text", keep: list[str] | None = None
+    docs: DataFrame,
+    shards: int = 40,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    keep: list[str] | None = None,
+    seed: int = 7,
 ) -> DataFrame:
     """Put each document into one of ``shards`` shards of nearly equal bytes; equal texts stay together.
 
@@ -40,7 +45,8 @@ def shard_documents(
     as empty. A group larger than an equal share fills a shard of its own.
 
     Returns the columns ``keep`` (all by default) and ``size``, ``text_crc32``,
-    ``shard`` and ``slot``, the row's place in its shard from 0 without gaps.
+    ``shard`` and ``slot``, the row's place in its shard from 0 without gaps. Places
+    are drawn by ``seed``, so that copies of a document don't follow one another.
     Input columns with these names are replaced.
     """
     added = ("size", "text_crc32", "shard", "slot")
@@ -80,10 +86,11 @@ def shard_documents(
     counts = placed(marks).groupBy("shard", "__part").count()
     before = Window.partitionBy("shard").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("shard", "__part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__before"))
-    place = F.row_number().over(Window.partitionBy("shard", "__part").orderBy("__doc", "__key"))
+    group_part = Window.partitionBy("shard", "__part")
     return (
         placed(rows)
-        .withColumn("__place", place)
+        .withColumn("__number", F.row_number().over(group_part.orderBy("__doc", "__key")))
+        .withColumn("__place", F.row_number().over(group_part.orderBy(F.xxhash64(F.lit(seed), "__number"), "__number")))
         .join(offsets, ["shard", "__part"])
         .select(*keep, "size", "text_crc32", "shard", (F.col("__before") + F.col("__place") - 1).alias("slot"))
     )

@@ -133,3 +133,15 @@ def test_rows_without_a_member_skip_the_join(spark):
     assert absent.join(members, "doc").count() == 0
     assert absent.count() > 3500
     assert split_by_membership(rows, "doc", members.limit(0))[1].count() == 5000
+
+
+def test_copies_of_a_document_are_spread_over_its_shard(spark):
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.format_string("text %d", "id").alias("text"))
+    docs = docs.unionByName(docs).unionByName(docs)
+    rows = sharding.shard_documents(docs, shards=1).orderBy("slot").collect()
+    assert [r.slot for r in rows] == list(range(900))
+    assert sum(a.doc_id == b.doc_id for a, b in zip(rows, rows[1:])) < 20
+
+
+def test_a_document_without_words_keeps_to_the_most_uses():
+    assert mixing.block_uses(np.array([0, 10, 0]), 30.0).max() == 3
