@@ -1,47 +1,47 @@
 """Licence notices found through a positional index of rare words.
 
-Known notices are kept as words with positions; very common words outside the
-key phrase only leave a gap. One pass over the texts notes where those words stand. How rare each is
-across all documents decides which word of a notice is looked up first. The
-positions of its other words are then intersected relative to it, those of very
-common words last. A notice counts only where every word of its key phrase is in
-place.
+Known wordings, from one-line notices to whole licence texts, are templates. Each
+has a key phrase that must be complete. How rare words are across all documents
+decides which two words of a key phrase a template is filed under. The rare words
+of a document are looked up in this index: each occurrence proposes templates and
+the places where their key phrase would begin. Places that both words propose are
+kept, and there every word of the key phrase is verified.
 """
 
 from __future__ import annotations
 
+import json
 import math
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.storage import stored
+from feedlens.llm import license_texts
 
 SEPARATOR = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-#: Too common in any text to look a notice up by; they are only checked inside key phrases.
-COMMON = frozenset("a all and any as by for free in is it of on or that the this to under use with you 0 1 2 3 4".split())
+#: A place is ``notice * SPAN + word``; no text has this many words.
+SPAN = 1 << 30
 
 
 @dataclass(frozen=True)
 class Notice:
-    """A licence notice: its words, and the key phrase among them that must be complete."""
+    """A known wording: its licence, its text, and the key phrase in it that must be complete."""
 
     label: str
     text: str
     key: str
 
-    def places(self, key_only: bool) -> list[tuple[str, int]]:
-        """Words that aren't common, with their positions relative to the start of the key phrase."""
-        words, key = self.text.split(), self.key.split()
-        at = next(i for i in range(len(words)) if words[i : i + len(key)] == key)
-        inside = range(at, at + len(key)) if key_only else range(len(words))
-        return [(words[i], i - at) for i in inside if words[i] not in COMMON]
+    def words(self) -> list[str]:
+        """The words of the text, split like those of documents."""
+        return [w for w in re.split(SEPARATOR, self.text.translate(str.maketrans(UPPER, UPPER.lower()))) if w]
 
-    def common_places(self) -> list[tuple[str, int]]:
-        """Common words of the key phrase with their positions in it."""
-        return [(w, i) for i, w in enumerate(self.key.split()) if w in COMMON]
+    def key_start(self) -> int:
+        """Where in the text the key phrase begins."""
+        words, key = self.words(), self.key.split()
+        return next(i for i in range(len(words)) if words[i : i + len(key)] == key)
 
 
 #: Phrases that name a licence wherever they occur.
@@ -50,62 +50,68 @@ BASE = (
     Notice("apache", "licensed under the apache license version 2 0", "apache license"),
     Notice("gpl", "licensed under the gnu general public license version", "general public license"),
 )
-#: Wordings that are known from full licence texts and customary notices.
+#: Licence texts and customary notices.
 MORE = (
-    Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy", "permission is hereby granted free of charge"),
-    Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
-           "redistribution and use in source and binary forms"),
+    Notice("mit", license_texts.MIT, "permission is hereby granted free of charge"),
+    Notice("bsd", license_texts.BSD, "redistribution and use in source and binary forms"),
+    Notice("isc", license_texts.ISC, "permission to use copy modify and or distribute"),
+    Notice("zlib", license_texts.ZLIB, "provided as is without any express or implied warranty"),
+    Notice("public-domain", license_texts.UNLICENSE, "released into the public domain"),
     Notice("lgpl", "gnu lesser general public license", "lesser general public license"),
     Notice("agpl", "gnu affero general public license", "affero general public license"),
     Notice("mpl", "subject to the terms of the mozilla public license", "mozilla public license"),
     Notice("epl", "terms of the eclipse public license", "eclipse public license"),
-    Notice("isc", "permission to use copy modify and or distribute this software for any purpose", "permission to use copy modify and or distribute"),
     Notice("creative-commons", "licensed under cc by 4 0", "licensed under cc by"),
     Notice("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
     Notice("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
     Notice("creative-commons", "licensed under a creative commons attribution license", "creative commons attribution"),
-    Notice("public-domain", "free and unencumbered software released into the public domain", "released into the public domain"),
     Notice("all-rights-reserved", "copyright all rights reserved", "all rights reserved"),
 )
+INDEX = """
+    first map<string, array<bigint>>, second map<string, array<bigint>>, labels array<string>, keys array<array<string>>,
+    texts array<array<struct<word: string, at: int, weight: double>>>
+"""
+
 
+def split_words(text: Column) -> Column:
+    """The words of a text, with A-Z lower-cased; a null text has none."""
+    return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, UPPER.lower()), SEPARATOR), "")
 
-def indexed_words(docs: DataFrame, words: list[str], id_col: str, text_col: str) -> DataFrame:
-    """Per document its number of words, and every occurrence of one of ``words`` with its position: ``common`` ones and other ``hits``."""
-    text = F.translate(F.coalesce(F.col(text_col), F.lit("")), UPPER, UPPER.lower())
-    split = docs.select(F.col(id_col).alias("id"), F.array_remove(F.split(text, SEPARATOR), "").alias("words"))
-    found = F.filter(F.transform("words", lambda w, i: F.when(w.isin(words), F.struct(w.alias("word"), i.alias("at")))), F.isnotnull)
-    every = split.select("id", F.size("words").cast("long").alias("n_words"), found.alias("found"))
-    hits, common = F.filter("found", lambda h: ~h.word.isin(*COMMON)), F.filter("found", lambda h: h.word.isin(*COMMON))
-    return every.select("id", "n_words", hits.alias("hits"), common.alias("common"))
 
+def word_rarity(texts: DataFrame, vocabulary: list[str]) -> dict[str, float]:
+    """Inverse document frequency of each word of ``vocabulary`` over all rows of ``texts`` (column ``words``)."""
+    once = texts.select(F.explode(F.array_intersect("words", F.lit(vocabulary))).alias("word"))
+    total, seen = texts.count(), dict(once.groupBy("word").count().collect())
+    return {w: math.log((total + 1) / (seen.get(w, 0) + 0.5)) for w in vocabulary}
 
-def _starts(hits: Column, word: str, offset: int) -> Column:
-    return F.transform(F.filter(hits, lambda h: h.word == word), lambda h: h.at - offset)
 
+def build_index(notices: list[Notice], rarity: dict[str, float]) -> dict:
+    """The notices' postings under the ``first`` and ``second`` rarest word of their key phrases, and what they are verified with.
 
-def _key_places(hits: Column, notice: Notice, rarity: dict[str, float]) -> Column:
-    """Where the key phrase may begin: the rarest word's positions, narrowed down by each of the others that aren't common."""
-    first, *others = sorted(notice.places(key_only=True), key=lambda p: -rarity[p[0]])
-    found = _starts(hits, *first)
-    for word, offset in others:
-        found = F.array_intersect(found, _starts(hits, word, offset))
-    return found
+    A posting plus the position of its word in a document is the place where the
+    key phrase would begin.
+    """
+    index = {"first": {}, "second": {}, "labels": [], "keys": [], "texts": []}
+    for number, notice in enumerate(notices):
+        words, key, start = notice.words(), notice.key.split(), notice.key_start()
+        rarest = sorted(range(len(key)), key=lambda i: -rarity[key[i]])
+        for side, offset in (("first", rarest[0]), ("second", rarest[min(1, len(key) - 1)])):
+            index[side].setdefault(key[offset], []).append(number * SPAN - offset)
+        total = sum(rarity[w] for w in words)
+        index["labels"].append(notice.label)
+        index["keys"].append(key)
+        index["texts"].append([{"word": w, "at": i - start, "weight": rarity[w] / total} for i, w in enumerate(words)])
+    for one, other in (("first", "second"), ("second", "first")):
+        index[one] |= {w: [] for w in index[other] if w not in index[one]}
+    return index
 
 
-def _complete(places: Column, common: Column, notice: Notice) -> Column:
-    """Those of ``places`` where the common words of the key phrase stand as well."""
-    found = places
-    for word, offset in notice.common_places():
-        found = F.array_intersect(found, _starts(common, word, offset))
-    return F.when(F.size(places) > 0, found).otherwise(places)
+def _word(place: Column) -> Column:
+    return F.pmod(place, F.lit(SPAN)).cast("int")
 
 
-def _share_in_place(hits: Column, places: Column, notice: Notice, rarity: dict[str, float]) -> Column:
-    """How much of the notice stands around its key phrase, from 0 to 1, rare words counting more."""
-    words = notice.places(key_only=False)
-    total = sum(rarity[w] for w, _ in words)
-    found = [F.when(F.arrays_overlap(places, _starts(hits, w, at)), rarity[w]).otherwise(0.0) for w, at in words]
-    return F.when(F.size(places) > 0, sum(found[1:], found[0]) / total).otherwise(0.0)
+def _of_notice(values: Column, place: Column) -> Column:
+    return F.get(values, F.floor(place / SPAN).cast("int"))
 
 
 def scan_licenses(docs: DataFrame, more: tuple[Notice, ...] = MORE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -116,41 +122,46 @@ def scan_licenses(docs: DataFrame, more: tuple[Notice, ...] = MORE, id_col: str
     the id, ``n_words``, ``n_base`` (places of the phrases in ``BASE``),
     ``first_word`` and ``last_word`` (the first and last such place; null without
     one), ``base_labels`` and ``labels`` (with those of ``more``; sorted, joined by
-    commas, '' if there are none) and ``score``, the largest share of a notice
-    found in place. Other columns are ignored.
+    commas, '' if there are none) and ``score``, the largest share of a notice's
+    text found around its key phrase, rare words counting more. Other columns are
+    ignored.
     """
     notices = [*BASE, *more]
-    words = sorted({w for n in notices for w, _ in n.places(key_only=False)})
-    common = sorted({w for n in notices for w, _ in n.common_places()})
-    rows = stored(indexed_words(docs, words + common, id_col, text_col), "license_words")
-    once = rows.select(F.explode(F.array_distinct(F.transform("hits", lambda h: h.word))).alias("word"))
-    total, seen = rows.count(), dict(once.groupBy("word").count().collect())
-    rarity = {w: math.log((total + 1) / (seen.get(w, 0) + 0.5)) for w in words}
-
-    hits = F.col("hits")
-    places = {f"p{i}": _key_places(hits, n, rarity) for i, n in enumerate(notices)}
-    some = rows.filter(F.size("hits") > 0).select("id", "n_words", "hits", "common", *(c.alias(n) for n, c in places.items()))
-    some = some.select("id", "n_words", "hits", *(_complete(F.col(p), F.col("common"), n).alias(p) for p, n in zip(places, notices, strict=True)))
-    base = F.flatten(F.array(*(f"p{i}" for i in range(len(BASE)))))
-
-    def labels(count: int) -> Column:
-        found = (F.when(F.size(f"p{i}") > 0, n.label) for i, n in enumerate(notices[:count]))
-        return F.array_join(F.array_sort(F.array_distinct(F.array_compact(F.array(*found)))), ",")
-
-    shares = (_share_in_place(hits, F.col(f"p{i}"), n, rarity) for i, n in enumerate(notices))
-    found = some.select(
+    texts = docs.select(F.col(id_col).alias("id"), split_words(F.col(text_col)).alias("words"))
+    rarity = word_rarity(texts, sorted({w for n in notices for w in n.words()}))
+    content = build_index(notices, rarity)
+    index, words = F.from_json(F.lit(json.dumps(content)), INDEX), F.col("words")
+
+    hits = F.transform(words, lambda w, i: F.when(w.isin(sorted(content["first"])), F.struct(w.alias("word"), i.alias("at"))))
+    found = texts.select("id", "words", F.filter(hits, F.isnotnull).alias("hits"))
+
+    def proposed(side: str) -> Column:
+        return F.flatten(F.transform("hits", lambda h: F.transform(F.element_at(index[side], h.word), lambda p: p + h.at)))
+
+    def complete(place: Column) -> Column:
+        key = _of_notice(index["keys"], place)
+        return F.slice(words, _word(place) + 1, F.size(key)) == key
+
+    def share(place: Column) -> Column:
+        def add(total: Column, t: Column) -> Column:
+            return total + F.when(F.get(words, _word(place) + t["at"]) == t["word"], t["weight"]).otherwise(0.0)
+
+        return F.aggregate(_of_notice(index["texts"], place), F.lit(0.0), add)
+
+    def labels(places: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: _of_notice(index["labels"], p)))), ",")
+
+    both = found.select("id", "words", F.array_intersect(proposed("first"), proposed("second")).alias("places"))
+    places = both.select("id", "words", F.filter("places", complete).alias("places"))
+    base = places.select("*", F.filter("places", lambda p: p < len(BASE) * SPAN).alias("base"))
+    starts = F.transform("base", _word)
+    return base.select(
         F.col("id").alias(id_col),
-        "n_words",
-        F.size(base).cast("long").alias("n_base"),
-        F.array_min(base).cast("long").alias("first_word"),
-        F.array_max(base).cast("long").alias("last_word"),
-        labels(len(BASE)).alias("base_labels"),
-        labels(len(notices)).alias("labels"),
-        F.greatest(*shares).alias("score"),
-    )
-    none = F.lit(None).cast("long")
-    rest = rows.filter(F.size("hits") == 0).select(
-        F.col("id").alias(id_col), "n_words", F.lit(0).cast("long").alias("n_base"), none.alias("first_word"), none.alias("last_word"),
-        F.lit("").alias("base_labels"), F.lit("").alias("labels"), F.lit(0.0).alias("score"),
+        F.size("words").cast("long").alias("n_words"),
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min(starts).cast("long").alias("first_word"),
+        F.array_max(starts).cast("long").alias("last_word"),
+        labels("base").alias("base_labels"),
+        labels("places").alias("labels"),
+        F.least(F.coalesce(F.array_max(F.transform("places", share)), F.lit(0.0)), F.lit(1.0)).alias("score"),
     )
-    return found.unionByName(rest)
