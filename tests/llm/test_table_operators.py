@@ -82,13 +82,50 @@ def test_mix_comes_to_its_targets(docs):
     assert mixed.columns == docs.columns and mixed.count() == sum(len(r.mix_shards) for r in rows)
 
 
-def test_target_sizes_and_quotas():
-    assert mixing.target_sizes(np.array([100, 10, 90]), np.array([5.0, 2.0, 1.0])).tolist() == pytest.approx([170 * 5 / 6, 30, 170 / 6])
-    assert mixing.target_sizes(np.array([0, 0]), np.ones(2)).tolist() == [0, 0]
+def target_sizes(spark, totals, weights):
+    rows = spark.createDataFrame([(str(i), t, w) for i, (t, w) in enumerate(zip(totals, weights, strict=True))], "source string, total long, weight double")
+    return [r.target for r in mixing.with_targets(rows).orderBy("source").collect()]
+
+
+def test_target_sizes_and_quotas(spark):
+    assert target_sizes(spark, [100, 10, 90], [5.0, 2.0, 1.0]) == pytest.approx([170 * 5 / 6, 30, 170 / 6])
+    assert target_sizes(spark, [0, 0], [1.0, 1.0]) == [0, 0]
+    assert target_sizes(spark, [10, 10], [1.0, 1.0]) == [10, 10]
     quotas = mixing.shard_quotas(np.array([700, 20, 0]), 7, np.random.default_rng(0))
     assert quotas.sum(axis=0).tolist() == [700, 20, 0] and np.ptp(quotas.sum(axis=1)) <= 3 and (quotas >= 0).all()
 
 
+def test_any_number_of_sources_comes_to_its_targets(spark):
+    """Thousands of small sources beside a large one and one without words, with odd names and clashing columns."""
+    name = F.when(F.col("id") % 3 == 0, "big").when(F.col("id") % 1000 == 1, None).otherwise(F.concat(F.lit("É~a"), (F.col("id") % 3000).cast("string")))
+    docs = spark.range(12_000).select(
+        F.col("id").alias("doc_id"), F.repeat(F.lit("w "), (F.col("id") * 7 % 40 + 1).cast("int")).alias("text"), name.alias("source"), F.lit("own").alias("mix_size")
+    )
+    docs = docs.unionByName(spark.createDataFrame([(-1, None, "silent", "own")], docs.schema))
+    rows = mixing.plan_mix(docs, shard_words=1000, keep=["doc_id", "source"]).collect()
+    sizes, taken = Counter(), Counter()
+    for r in rows:
+        sizes[r.source] += r.mix_size
+        taken[r.source] += r.mix_size * len(r.mix_shards)
+    names = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weights = {s: (5, 2, 1)[i % 3] for i, s in enumerate(names)}
+    full, rate = set(), 0
+    while True:  # reshare what full sources can't take
+        rate = (sum(sizes.values()) - sum(3 * sizes[s] for s in full)) / sum(weights[s] for s in names if s not in full)
+        above = {s for s in names if 3 * sizes[s] < weights[s] * rate}
+        if above <= full:
+            break
+        full |= above
+    assert len(names) > 2000 and len(rows) == 12_001
+    for r in rows:
+        assert r.mix_source_size == sizes[r.source] and r.mix_target == pytest.approx(min(3 * sizes[r.source], weights[r.source] * rate))
+        assert abs(taken[r.source] - r.mix_target) <= 41 and len(r.mix_shards) <= 3
+    load = Counter(s for r in rows for s in r.mix_shards for _ in range(r.mix_size))
+    assert set(load) == set(range(-(-sum(sizes.values()) // 1000)))
+    mixed = mixing.mix_documents(docs, shard_words=1000)
+    assert mixed.columns == docs.columns and {r.mix_size for r in mixed.collect()} == {"own"}
+
+
 def test_shards_are_equal_and_keep_copies_together(docs):
     rows = sharding.shard_documents(docs, shards=8).collect()
     load, slots, where = Counter(), defaultdict(list), defaultdict(set)
