@@ -7,6 +7,9 @@ shuffle, and windows only run over already-aggregated rows.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -93,6 +96,47 @@ def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
 def offset_limit(df: DataFrame, order: list[Column], offset: int, n: int) -> DataFrame:
     """Rows at positions ``offset`` .. ``offset + n - 1`` of ``order`` (0-based).
 
-    Each task keeps at most ``offset + n`` rows, so keep offsets small.
+    Each task keeps at most ``offset + n`` rows; :func:`rows_at_offset` is for deep offsets.
     """
     return df.orderBy(*order).offset(offset).limit(n)
+
+
+def rows_at_offset(df: DataFrame, key: str, offset: int, n: int, sortable: int = 1_000_000) -> DataFrame:
+    """Rows at positions ``offset`` .. ``offset + n - 1`` by the integer column ``key``, NULL first, however deep.
+
+    Rows are counted per range of keys, and only the ranges that hold the wanted
+    positions are looked at further, until at most ``sortable`` rows are left to
+    sort. Rows with the same key are ordered by a hash of all their columns.
+    Returns fewer rows if the table ends first.
+    """
+    order = {"__key": F.col(key).cast("long"), "__tie": F.xxhash64(*df.columns)}
+    rows = df.select(F.struct("*").alias("__row"), *(c.alias(name) for name, c in order.items()))
+    found = _rows_between(rows, list(order), offset, offset + n, max(sortable, n))
+    return found.orderBy(*order).select("__row.*")
+
+
+def _rows_between(rows: DataFrame, keys: list[str], start: int, end: int, sortable: int) -> DataFrame:
+    """Rows at positions ``start`` .. ``end - 1`` in the order of ``keys``."""
+    if not keys:  # Equal in every column, so any of them will do.
+        return rows.limit(end - start)
+    key = F.col(keys[0])
+    low, high, total = rows.agg(F.min(key), F.max(key), F.count("*")).first()
+    if total <= sortable:
+        return offset_limit(rows, [F.col(k).asc() for k in keys], start, end - start)
+    if low is None or (low == high and not rows.where(key.isNull()).take(1)):
+        return _rows_between(rows, keys[1:], start, end, sortable)
+    # The finest power of two that cuts the keys into at most 4,097 ranges.
+    bits = max(0, (high - low).bit_length() - 12)
+    counts = rows.groupBy(F.shiftright(key, bits).alias("range")).count().orderBy("range").collect()
+    whole, parts, before = [], [], 0
+    for number, count in counts:
+        here = key.isNull() if number is None else key.between(number << bits, ((number + 1) << bits) - 1)
+        first, last = max(start - before, 0), min(end - before, count)
+        if (first, last) == (0, count):
+            whole.append(here)
+        elif first < last:
+            parts.append(_rows_between(rows.where(here), keys, first, last, sortable))
+        before += count
+    if whole:
+        parts.append(rows.where(reduce(or_, whole)))
+    return reduce(DataFrame.unionAll, parts) if parts else rows.limit(0)

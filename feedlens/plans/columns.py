@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.columns import age_group, concat_names, parse_abbreviated_count, strip_marker
 from feedlens.operators.cleaning import follower_count_parse_failures as parse_failures
 from feedlens.operators.cleaning import null_sentinels
-from feedlens.operators.relational import join_pin_geo, join_user_pin, offset_limit
+from feedlens.operators.relational import join_pin_geo, join_user_pin, rows_at_offset
 from feedlens.plans.feeds import ARCHIVED_FEEDS_SQL, archived_feeds, topic_messages
 from feedlens.sources.messages import topic_feed_raw
 from feedlens.sources.tables import read_source
@@ -59,7 +59,7 @@ def age_group_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_at_offset(spark: SparkSession, data_dir: str, offset: int = 100, n: int = 5) -> DataFrame:
     """Source posts at positions ``offset`` .. ``offset + n - 1`` of the id order."""
     posts = read_source(spark, data_dir, "post_source")
-    return offset_limit(posts, [F.col("index").asc()], offset, n)
+    return rows_at_offset(posts, "index", offset, n)
 
 
 def join_posts_locations(spark: SparkSession, data_dir: str) -> DataFrame:
