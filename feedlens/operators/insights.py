@@ -15,7 +15,7 @@ reaches a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import age_group, extract_year
@@ -34,6 +34,28 @@ from feedlens.operators.relational import (
 )
 
 
+#: What the questions read of each feed's records of a post.
+ANSWER_FIELDS = {
+    "pin": ["category", "unique_id", "follower_count", "poster_name"],
+    "geo": ["country", "timestamp"],
+    "user": ["age", "date_joined"],
+}
+
+
+def fold_copies(feed: str, df: DataFrame) -> DataFrame:
+    """One row per post and distinct values of what the questions read, with the number of records in ``copies``.
+
+    Every question that joins feeds answers the same from these rows.
+    """
+    fields = ANSWER_FIELDS[feed]
+    return per_post(df, fields).groupBy("ind", *fields).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def _copies(df: DataFrame) -> Column:
+    """How many records a row stands for."""
+    return F.sum("copies") if "copies" in df.columns else F.count(F.lit(1))
+
+
 # --- posts and locations ---------------------------------------------------
 
 
@@ -129,9 +151,10 @@ def top_k_posters_by_followers(pin: DataFrame, k: int = 10) -> DataFrame:
 # --- authors and posts -----------------------------------------------------
 
 
-def _author_groups(user: DataFrame) -> DataFrame:
+def _author_groups(user: DataFrame, others=()) -> DataFrame:
     return user.select(
         "ind",
+        *others,
         age_group("age").alias("age_groups"),
         extract_year("date_joined").alias("post_year"),
     )
@@ -193,12 +216,10 @@ def _weighted_authors_posts(user: DataFrame, pin: DataFrame) -> DataFrame:
     the plain join but never materialises ``a * b`` rows for a post delivered
     many times, and the counts are combined inside each task before shuffling.
     """
-    u = (
-        per_post(_author_groups(user), ["age_groups", "post_year"])
-        .groupBy("ind", "age_groups", "post_year")
-        .agg(F.count(F.lit(1)).alias("_cu"))
-    )
-    p = per_post(pin, ["follower_count"]).groupBy("ind", "follower_count").agg(F.count(F.lit(1)).alias("_cp"))
+    folded = ["copies"] if "copies" in user.columns else []
+    u = _author_groups(user, folded).where(F.col("ind").isNotNull())
+    u = u.groupBy("ind", "age_groups", "post_year").agg(_copies(user).alias("_cu"))
+    p = pin.where(F.col("ind").isNotNull()).groupBy("ind", "follower_count").agg(_copies(pin).alias("_cp"))
     return u.join(p, "ind").withColumn("_weight", F.col("_cu") * F.col("_cp"))
 
 
@@ -264,11 +285,13 @@ ANSWER_COLUMNS = [
 ]
 
 
-def nine_answers(pin: DataFrame, geo: DataFrame, user: DataFrame, sort: bool = True) -> dict:
+def nine_answers(pin: DataFrame, geo: DataFrame, user: DataFrame, sort: bool = True, signups: DataFrame | None = None) -> dict:
     """The nine answers, keyed q1, q2, q3a, q3b, q4 ... q8.
 
     With ``sort`` False the answers come unsorted, for callers that store or
-    combine them (a union keeps no order, so sorting there is wasted work).
+    combine them (a union keeps no order, so sorting there is wasted work). The
+    feeds may be folded by :func:`fold_copies`; then ``signups`` must be the clean
+    author records, as sign-ups also count those without a post id.
     """
     q3a = top_poster_by_country(pin, geo, sort)
     # One follower histogram serves the three medians.
@@ -281,7 +304,7 @@ def nine_answers(pin: DataFrame, geo: DataFrame, user: DataFrame, sort: bool = T
         "q3b": country_of_top_poster(q3a),
         "q4": top_category_by_age_group(pin, user, sort),
         "q5": lower_median_from_histogram(hist, ["age_groups"], "median_follower_count"),
-        "q6": users_joined_by_year(user),
+        "q6": users_joined_by_year(user if signups is None else signups),
         "q7": lower_median_from_histogram(hist, ["post_year"], "median_follower_count"),
         "q8": q8.orderBy(F.asc_nulls_first("age_groups"), F.desc("post_year")) if sort else q8,
     }

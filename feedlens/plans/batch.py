@@ -14,11 +14,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.operators.cleaning import clean_feed
-from feedlens.operators.insights import label_answers, nine_answers, top_category_by_country
+from feedlens.operators.insights import fold_copies, label_answers, nine_answers, top_category_by_country
 from feedlens.plans.feeds import ARCHIVED_FEEDS_SQL, topic_messages
 from feedlens.schemas import FEEDS
 from feedlens.sources.messages import topic_feed_raw
-from feedlens.sources.tables import new_run_dir, publish_views, scan_view, write_table
+from feedlens.sources.tables import new_run_dir, publish_views, scan_view, write_bucketed_table, write_table
 
 
 def clean_archived_feed(messages: DataFrame, feed: str, run_dir: str, table: str | None = None) -> DataFrame:
@@ -46,10 +46,25 @@ def batch_pipeline(spark: SparkSession, messages: DataFrame, run_dir: str) -> tu
     ``answers``.
     """
     clean = publish_clean_feeds(messages, run_dir)
-    answers = label_answers(nine_answers(clean["pin"], clean["geo"], clean["user"], sort=False))
+    answers = label_answers(answers_from_posts(clean, run_dir))
     return clean, write_table(answers, "answers", f"{run_dir}/answers")
 
 
+def answers_from_posts(clean: dict[str, DataFrame], run_dir: str) -> dict[str, DataFrame]:
+    """The nine answers, from tables in which each feed's records are folded per post.
+
+    The tables ``<feed>_by_post`` are bucketed by ``ind``: each feed is shuffled once,
+    after its copies are folded, and no join or grouping by post shuffles again.
+    """
+
+    def fold(feed: str) -> DataFrame:
+        return write_bucketed_table(fold_copies(feed, clean[feed]), f"{feed}_by_post", f"{run_dir}/{feed}_by_post", "ind")
+
+    with ThreadPoolExecutor(max_workers=len(FEEDS)) as pool:
+        posts = dict(zip(FEEDS, pool.map(fold, FEEDS)))
+    return nine_answers(posts["pin"], posts["geo"], posts["user"], sort=False, signups=clean["user"])
+
+
 def batch_archive_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily batch over ``<data_dir>/topic_messages.parquet``."""
     _, answers = batch_pipeline(spark, topic_messages(spark, data_dir), new_run_dir(spark, "batch"))

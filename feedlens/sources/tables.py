@@ -62,6 +62,22 @@ def write_table(df: DataFrame, name: str, path: str, fmt: str = "parquet", parti
     return point_table_at(df.sparkSession, name, path, df.schema, fmt)
 
 
+def write_bucketed_table(df: DataFrame, name: str, path: str, key: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` as table ``name``, one file per hash bucket of ``key``.
+
+    Later joins and groupings on ``key`` between such tables need no shuffle. There
+    are as many buckets as the session has shuffle partitions. The old table answers
+    until all files are written.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    new = f"{name}_{uuid.uuid4().hex[:10]}"
+    df.repartition(buckets, key).write.bucketBy(buckets, key).option("path", path).format("parquet").saveAsTable(new)
+    forget_table(spark, name)
+    spark.sql(f"ALTER TABLE `{new}` RENAME TO `{name}`")
+    return spark.table(f"`{name}`")
+
+
 def point_table_at(spark: SparkSession, name: str, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Make ``name`` the table stored at ``path``, which may still be empty."""
     forget_table(spark, name)
