@@ -168,9 +168,10 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"remove must be 'documents' or 'spans', not {remove!r}")
-    marked = mark_contamination(docs, benchmark, length)
+    # An input column of this name steps aside until the matches are gone.
+    marked = mark_contamination(docs.withColumnRenamed("quoted", "__quoted"), benchmark, length)
     if remove == "documents":
-        return marked.filter("quoted.n_hit = 0").drop("quoted")
+        return marked.filter("quoted.n_hit = 0").drop("quoted").withColumnRenamed("__quoted", "quoted")
 
     def cut(batches):
         for batch in batches:
@@ -187,4 +188,4 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10
             columns["text"] = pa.array(texts, batch.schema.field("text").type)
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-    return marked.mapInArrow(cut, marked.drop("quoted").schema)
+    return marked.mapInArrow(cut, marked.drop("quoted").schema).withColumnRenamed("__quoted", "quoted")
