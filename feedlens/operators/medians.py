@@ -98,7 +98,9 @@ def lower_median_from_histogram(hist: DataFrame, keys, alias: str) -> DataFrame:
            OR (_total = 0 AND _rank = 1)
     ),
     fine AS (
-        SELECT c._g, c._b, h._v, h._c, c._target,
+        -- A histogram can be far larger than the files it is made from, by whose
+        -- size Spark would choose to send it whole to every task.
+        SELECT /*+ MERGE(h) */ c._g, c._b, h._v, h._c, c._target,
                c._before + sum(h._c) OVER (PARTITION BY c._g ORDER BY h._v
                                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _cum
         FROM chosen c LEFT JOIN hist h ON c._g = h._g AND c._b = h._b

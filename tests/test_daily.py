@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from compare import norm_rows, spark_rows
 from feedlens.operators import activity
+from feedlens.operators.medians import lower_median_from_histogram
 from feedlens.plans import batch, trends
 from feedlens.plans.daily import answer_new_days
 from feedlens.plans.feeds import topic_messages
@@ -94,3 +95,13 @@ def test_merged_summaries_answer_any_range_of_days(spark):
     assert close(got.posters, inside.select("poster_name").distinct().count())
     rank = sum(c < got.median_followers for c in counts)
     assert abs(rank - len(counts) / 2) <= len(counts) / 200 + 1
+
+
+def test_histograms_are_never_broadcast(spark):
+    """A histogram spread over many dates is far larger than the small table it comes from."""
+    small = spark.range(1000).select(F.lit("x").alias("country"), F.col("id").alias("_v"), F.lit(1).alias("_c"))
+    hist = small.select("*", F.explode(F.sequence(F.lit(1), F.lit(28))).alias("date"))
+    medians = lower_median_from_histogram(hist, ["country", "date"], "median")
+    plan = medians._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan and "Broadcast" not in plan
+    assert sorted(map(tuple, medians.collect())) == [("x", date, 499) for date in range(1, 29)]
