@@ -26,6 +26,8 @@ LEAD_BITS = 16
 #: A container with more phrases is full.
 BURST = 1 << 15
 MAX_FILTER_BITS = 28
+#: Bits of a phrase's hash that stand for it where chance matches do no harm.
+KEY_BITS = 40
 _MAP_BITS = 1 << 15
 COUNTS = "lang string, phrase string, n long"
 
@@ -101,18 +103,24 @@ def _phrase_hashes(words, length: int, langs: pa.Array) -> np.ndarray:
     return mix(hashes + by_text[words.text_of_word()[: len(hashes)]])
 
 
-def _phrase_filter(frequent: DataFrame, length: int) -> np.ndarray:
-    """Bits for the hashes of all ``frequent`` phrases: 16 a phrase, 32 MB at most. More phrases let more others through."""
-    width = min(MAX_FILTER_BITS, max(15, (16 * frequent.count()).bit_length()))
+def _phrase_keys(phrases: DataFrame, length: int) -> DataFrame:
+    """The first ``KEY_BITS`` bits of each phrase's hash, as ``key``."""
 
-    def cells(batches):
+    def keys(batches):
         for batch in chunks(batches, "phrase"):
             words = split_words(batch.column("phrase"), _WORD)
             found = _phrase_hashes(words, length, batch.column("lang"))[window_starts(words, length)]
-            yield pa.RecordBatch.from_arrays([pa.array((found >> np.uint64(64 - width)).astype(np.int64) + 1)], ["cell"])
+            yield pa.RecordBatch.from_arrays([pa.array((found >> np.uint64(64 - KEY_BITS)).astype(np.int64))], ["key"])
 
+    return phrases.mapInArrow(keys, "key long")
+
+
+def _phrase_filter(keys: DataFrame) -> np.ndarray:
+    """Bits for all phrase ``keys``: 16 a phrase, 32 MB at most. More phrases let more others through."""
+    width = min(MAX_FILTER_BITS, max(15, (16 * keys.count()).bit_length()))
+    cell = F.shiftright("key", KEY_BITS - width) + 1
     maps = (
-        frequent.mapInArrow(cells, "cell long")
+        keys.select(cell.alias("cell"))
         .groupBy(F.bitmap_bucket_number("cell").alias("bucket"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits"))
     )
@@ -123,22 +131,72 @@ def _phrase_filter(frequent: DataFrame, length: int) -> np.ndarray:
     return bits
 
 
-def count_phrases(texts: DataFrame, length: int, shorter: DataFrame | None = None, most_held: int = 1_000_000) -> DataFrame:
-    """How often each phrase of ``length`` words occurs per language: (lang, phrase, n).
+def _known(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Which ``hashes`` may belong to phrases in the filter ``bits``."""
+    cells = hashes >> np.uint64(64 - (8 * len(bits)).bit_length() + 1)
+    return (bits[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def _starts(words, length: int, langs: pa.Array, shorter: np.ndarray | None) -> np.ndarray:
+    """Where phrases of ``length`` words begin whose parts of one word less may be in the filter ``shorter``."""
+    at = window_starts(words, length)
+    piece = np.cumsum(_BREAKS[words.data], dtype=np.int32)[words.start]
+    at = at[piece[at] == piece[at + length - 1]]
+    if shorter is not None:
+        parts = _known(_phrase_hashes(words, length - 1, langs), shorter)
+        at = at[parts[at] & parts[at + 1]]
+    return at
+
+
+def _frequent_keys(texts: DataFrame, length: int, shorter, least: int, most_held: int) -> DataFrame:
+    """The ``key`` of every phrase that occurs ``least`` times or more, and of few others.
+
+    Keys are far shorter than phrases. Phrases that share one are counted together, so none is missed.
+    """
+
+    def scan(batches):
+        held, size = [], 0
+        for batch in chunks(batches):
+            words = split_words(batch.column("text"), _WORD, lower=True)
+            at = _starts(words, length, batch.column("lang"), shorter.value if shorter else None)
+            found = _phrase_hashes(words, length, batch.column("lang"))[at] >> np.uint64(64 - KEY_BITS)
+            held.append(np.unique(found, return_counts=True))
+            size += len(held[-1][0])
+            if size > most_held:
+                yield _key_counts(held)
+                held, size = [], 0
+        if size:
+            yield _key_counts(held)
+
+    counts = texts.mapInArrow(scan, "key long, n long").repartition("key").groupBy("key").agg(F.sum("n").alias("n"))
+    return counts.filter(F.col("n") >= least).select("key")
+
+
+def _key_counts(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    keys, number = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
+    counts = np.bincount(number, np.concatenate([n for _, n in held])).astype(np.int64)
+    return pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(counts)], ["key", "n"])
+
+
+def count_phrases(
+    texts: DataFrame, length: int, shorter: DataFrame | None = None, most_held: int = 1_000_000, least: int = 1
+) -> DataFrame:
+    """How often each phrase of ``length`` words occurs per language, if ``least`` times or more: (lang, phrase, n).
 
     ``texts`` has the columns ``lang`` and ``text``. With ``shorter``, phrases are
     left out unless both phrases of one word less in them may be among its rows.
     Phrases of one word come with an empty one that counts all words. A task
     holds about ``most_held`` phrases and spills the rest.
+
+    Most pairs of frequent words are rare. They are counted by key first, so that
+    few of them are written out in words.
     """
-    shared = None
+    context = texts.sparkSession.sparkContext
+    shared, chosen = None, None
     if shorter is not None:
-        shared = texts.sparkSession.sparkContext.broadcast(_phrase_filter(shorter, length - 1))
-
-    def known(hashes: np.ndarray) -> np.ndarray:
-        bits = shared.value
-        cells = hashes >> np.uint64(64 - (8 * len(bits)).bit_length() + 1)
-        return (bits[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        shared = context.broadcast(_phrase_filter(_phrase_keys(shorter, length - 1)))
+    if length == 2 and least > 1:
+        chosen = context.broadcast(_phrase_filter(stored(_frequent_keys(texts, length, shared, least, 4 * most_held), "phrase_keys")))
 
     def scan(batches):
         trie = PhraseTrie()
@@ -147,13 +205,12 @@ def count_phrases(texts: DataFrame, length: int, shorter: DataFrame | None = Non
             langs, text = batch.column("lang"), words.text_of_word()
             if length == 1:
                 yield _rows(langs, [""] * len(langs), np.diff(words.first))
-            at = window_starts(words, length)
-            piece = np.cumsum(_BREAKS[words.data], dtype=np.int32)[words.start]
-            at = at[piece[at] == piece[at + length - 1]]
-            if shared:
-                parts = known(_phrase_hashes(words, length - 1, langs))
-                at = at[parts[at] & parts[at + 1]]
-            hashes = _phrase_hashes(words, length, langs)[at] >> np.uint64(LEAD_BITS)
+            at = _starts(words, length, langs, shared.value if shared else None)
+            hashes = _phrase_hashes(words, length, langs)[at]
+            if chosen:
+                frequent = _known(hashes, chosen.value)
+                at, hashes = at[frequent], hashes[frequent]
+            hashes = hashes >> np.uint64(LEAD_BITS)
             lead = words.hashes[at] >> np.uint64(64 - LEAD_BITS) << np.uint64(64 - LEAD_BITS)
             keys, first, count = np.unique(lead | hashes, return_index=True, return_counts=True)
             if not len(keys):
@@ -167,8 +224,11 @@ def count_phrases(texts: DataFrame, length: int, shorter: DataFrame | None = Non
                 yield from trie.spill(most_held // 2)
         yield from trie.spill(0)
 
-    runs = texts.mapInArrow(scan, COUNTS).withColumn("prefix", F.substring_index("phrase", " ", 2))
-    return runs.repartition("lang", "prefix").groupBy("lang", "prefix", "phrase").agg(F.sum("n").alias("n")).drop("prefix")
+    prefix = F.substring_index("phrase", " ", 2)
+    rest = F.substring("phrase", F.length(prefix) + 1, F.length("phrase"))
+    runs = texts.mapInArrow(scan, COUNTS).select("lang", prefix.alias("prefix"), rest.alias("rest"), "n")
+    counts = runs.repartition("lang", "prefix").groupBy("lang", "prefix", "rest").agg(F.sum("n").alias("n"))
+    return counts.filter(F.col("n") >= least).select("lang", F.concat("prefix", "rest").alias("phrase"), "n")
 
 
 def mine_phrases(
@@ -196,7 +256,7 @@ def mine_phrases(
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     frequent, shorter = None, None
     for length in range(1, longest + 1):
-        found = count_phrases(texts, length, shorter).filter(F.col("n") >= least)
+        found = count_phrases(texts, length, shorter, least=least)
         shorter = stored(found.withColumn("words", F.lit(length)), "phrases")
         frequent = shorter if frequent is None else frequent.unionByName(shorter)
         shorter = shorter.filter("phrase <> ''").select("lang", "phrase")

@@ -77,6 +77,15 @@ def test_a_full_trie_spills_and_loses_nothing(spark):
     assert sum(r.n for r in whole) == 19 * 299
 
 
+def test_rare_pairs_are_sorted_out_by_their_keys(spark):
+    docs = [(" ".join(f"w{i * j % 97}" for i in range(300)), "x" if j % 2 else "y") for j in range(1, 20)]
+    table = spark.createDataFrame(docs, "text string, lang string").repartition(3)
+    often = phrases.count_phrases(table, 2).filter("n >= 4").collect()
+    assert sorted(phrases.count_phrases(table, 2, least=4, most_held=50).collect()) == sorted(often)
+    keys = phrases._frequent_keys(table, 2, None, least=4, most_held=50)
+    assert 0 < keys.count() == len(often) < phrases.count_phrases(table, 2).count()
+
+
 def test_no_phrases_in_an_empty_table(spark):
     assert phrases.mine_phrases(spark.createDataFrame([], "text string, lang string")).collect() == []
 
