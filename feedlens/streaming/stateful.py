@@ -9,6 +9,8 @@ the RocksDB state store provider.
 
 from __future__ import annotations
 
+import json
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from feedlens.sources.messages import stream_feed_clean
 from feedlens.streaming.feeds import stream_clean
 
-#: A busy group is counted in this many parts, each with a state of its own.
+#: Groups are counted in this many parts, each with a state of its own, so that a busy one is spread.
 COUNT_PARTS = 32
 
 
@@ -66,21 +68,30 @@ def count_updates(rows: DataFrame, group: list[str], member: str) -> DataFrame:
 
     Every micro-batch emits the new ``count`` of each group ``part`` that it changed.
     A value counts the first time it is seen in its group; NULL only makes the group known.
+
+    One state holds the counts of all groups with the same first ``group`` column, as
+    calls and states cost far more than rows. The other columns must be texts or numbers
+    with few values for each of the first.
     """
     part = F.pmod(F.xxhash64(member), F.lit(COUNT_PARTS)).cast("int")
     seen_first = rows.dropDuplicates([*group, member]).withColumn("part", part)
-    keys = [*group, "part"]
+    first, *others = group
 
     def add(key, frames, state):
-        count = state.get[0] if state.exists else 0
-        count += sum(int(frame[member].notna().sum()) for frame in frames)
-        state.update((count,))
-        yield pd.DataFrame({**{name: [value] for name, value in zip(keys, key)}, "count": [count]})
-
-    return seen_first.groupBy(*keys).applyInPandasWithState(
+        counts = {tuple(values): count for *values, count in json.loads(state.get[0])} if state.exists else {}
+        changed = {}
+        for frame in frames:
+            for *values, known in zip(*(frame[name] for name in others), frame[member].notna()):
+                values = tuple(None if pd.isna(value) else value for value in values)
+                changed[values] = counts[values] = counts.get(values, 0) + int(known)
+        state.update((json.dumps([[*values, count] for values, count in counts.items()]),))
+        columns = {name: [values[i] for values in changed] for i, name in enumerate(others)}
+        yield pd.DataFrame({first: [key[0]] * len(changed), **columns, "part": key[1], "count": list(changed.values())})
+
+    return seen_first.groupBy(first, "part").applyInPandasWithState(
         add,
-        seen_first.select(*keys, F.lit(0).cast("long").alias("count")).schema,
-        "count long",
+        seen_first.select(*group, "part", F.lit(0).cast("long").alias("count")).schema,
+        "counts string",
         "append",
         GroupStateTimeout.NoTimeout,
     )

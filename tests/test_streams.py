@@ -166,6 +166,22 @@ def test_trending_hours_keep_their_clock_and_resume(spark):
     assert second == [(2, "a", 3, 3), (3, "a", 1, -2), (4, "b", 1, 1), (5, "b", 1, 0)]
 
 
+def test_running_counts_need_few_states(spark):
+    """Made-up posts in two deliveries: 40 categories a country, NULL among them, share the states of their country."""
+    source, run = tempfile.mkdtemp(prefix="feedlens-rows-"), new_run_dir(spark, "test_count_updates")
+    fields = pa.schema([("country", pa.string()), ("category", pa.string()), ("post", pa.int64())])
+    rows = [{"country": c, "category": f"k{i % 40}" if i % 40 else None, "post": i or None} for c in ("x", None) for i in range(2000)]
+    for n, part in enumerate((rows[::2], rows[::3] + rows[1::2])):
+        pq.write_table(pa.Table.from_pylist(part, fields), f"{source}/{n}.parquet")
+        updates = ST.count_updates(file_stream(spark, source, spark.read.parquet(source).schema), ["country", "category"], "post")
+        query = updates.writeStream.option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start(f"{run}/updates")
+        query.awaitTermination()
+    states = [s["numRowsTotal"] for s in query.lastProgress["stateOperators"] if "applyInPandasWithState" in s["operatorName"]]
+    assert states and max(states) <= 2 * ST.COUNT_PARTS
+    found = ST.latest_counts(spark.read.parquet(f"{run}/updates"), ["country", "category"], "posts").collect()
+    assert {tuple(r) for r in found} == {(c, f"k{i}" if i else None, 50 - (not i)) for c in ("x", None) for i in range(40)}
+
+
 def test_category_counts_of_an_empty_stream(spark, sf01):
     data_dir = tempfile.mkdtemp(prefix="feedlens-parts-")
     os.makedirs(os.path.join(data_dir, "stream_records.parquet"))
